@@ -1,0 +1,436 @@
+"""Streaming forms of the word, vote, balance and enrichment jobs.
+
+Each ``run_*`` function starts the job's stream writers under a
+:class:`~tidemark.streaming.jobs.StreamJob`, processes everything available,
+commits and stops; calling it again resumes from the checkpoint and adds only
+what arrived since.  The matching query function runs the job and returns its
+published output as a batch DataFrame, reduced as a reader of the changelog
+would reduce it (the last published value per key).
+
+Streams de-duplicate records by ``(partition, offset)`` with exact state, one
+small entry per record, kept in the state store under the checkpoint.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.functions.text import line_words
+from tidemark.functions.transactions import parse_transactions
+from tidemark.functions.votes import parse_votes
+from tidemark.plans.enrichment import enriched_value, user_profile_table
+from tidemark.plans.words import NULL_LINE
+from tidemark.sources.logs import ENVELOPE, RECORD_ID, read_log_stream
+from tidemark.streaming.jobs import (
+    StreamJob,
+    read_batches,
+    read_sink,
+    run_to_end,
+    use_rocksdb_state,
+    write_batch_once,
+)
+from tidemark.streaming.processors import BalanceFold, ProfileCarry, RegroupDeltas, RunningCount, RunningSum
+
+TS_US = "ts_us"
+LINE_REJECTS = T.StructType([*ENVELOPE.fields, T.StructField("reason", T.StringType())])
+WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+COLOUR_TOTALS = T.StructType([T.StructField("colour", T.StringType()), T.StructField("count", T.LongType())])
+OCCURRENCE_COUNTS = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("word", T.StringType()),
+        T.StructField("count", T.LongType()),
+    ]
+)
+VOTE_DELTAS = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("step", T.IntegerType()),
+        T.StructField("colour", T.StringType()),
+        T.StructField("delta", T.IntegerType()),
+    ]
+)
+VOTE_COUNTS = T.StructType([*VOTE_DELTAS.fields[:5], T.StructField("count", T.LongType())])
+CLEAN_VOTES = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("user", T.StringType()),
+        T.StructField("colour", T.StringType()),
+    ]
+)
+VOTE_REJECTS = T.StructType([*ENVELOPE.fields[:3], ENVELOPE.fields[4], T.StructField("reason", T.StringType())])
+BALANCE_UPDATES = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("balance", T.LongType()),
+        T.StructField("time_us", T.LongType()),
+    ]
+)
+TYPED_TRANSACTIONS = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("account", T.StringType()),
+        T.StructField("client", T.StringType()),
+        T.StructField("amount", T.LongType()),
+        T.StructField("time", T.TimestampType()),
+    ]
+)
+TRANSACTION_REJECTS = T.StructType([*ENVELOPE.fields, T.StructField("reason", T.StringType())])
+CARRIED_PROFILES = T.StructType(
+    [
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("profile", T.StringType()),
+    ]
+)
+ENRICHED = T.StructType([T.StructField("sink", T.StringType()), *ENVELOPE.fields])
+
+
+def _file_sink(df: DataFrame, job: StreamJob, part: str, partition_by: list[str] | None = None):
+    writer = (
+        df.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", job.folder(part))
+        .option("checkpointLocation", job.checkpoint(part))
+    )
+    return writer.partitionBy(*partition_by) if partition_by else writer
+
+
+def _batch_sink(df: DataFrame, job: StreamJob, part: str, mode: str = "update"):
+    folder = job.folder(part)
+    return (
+        df.writeStream.outputMode(mode)
+        .foreachBatch(lambda batch, batch_id: write_batch_once(batch, folder, batch_id))
+        .option("checkpointLocation", job.checkpoint(part))
+    )
+
+
+def _last_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    return df.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+
+
+# --------------------------------------------------------------------- words
+
+
+def _line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    return read_log_stream(spark, source, "text_lines", max_files_per_trigger).dropDuplicates(RECORD_ID)
+
+
+def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Running word totals as a changelog of updated totals per trigger.
+
+    Writes ``changelog`` (word, count per trigger, by ``batch_id``) and
+    ``rejects`` (null lines with a reason).  The count is Spark's streaming
+    aggregate in ``update`` mode: partial counts are combined map-side, and a
+    trigger publishes each changed word once with its new total.
+    """
+    spark = job.spark
+    lines = _line_stream(spark, job.source, max_files_per_trigger)
+    rejects = lines.where(F.col("value").isNull()).withColumn("reason", F.lit(NULL_LINE))
+    counts = (
+        lines.where(F.col("value").isNotNull())
+        .select(F.explode(line_words(F.col("value"))).alias("word"))
+        .groupBy("word")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
+    run_to_end(_file_sink(rejects, job, "rejects"), _batch_sink(counts, job, "changelog"))
+
+
+def word_totals_from_changelog(job: StreamJob) -> DataFrame:
+    """word, count: the last published total per word."""
+    return _last_per_key(read_batches(job.spark, job.folder("changelog"), WORD_TOTALS), "word", "count")
+
+
+def word_count_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """word, count: run the streaming word count and read back its latest totals."""
+    job = StreamJob(spark, "word_count_stream", source, output)
+    run_word_count_stream(job)
+    return word_totals_from_changelog(job)
+
+
+def word_count_restart(spark: SparkSession, source: str, output: str | None = None, runs: int = 3) -> DataFrame:
+    """word, count: the streaming word count stopped and resumed ``runs`` times.
+
+    Every run resumes from the committed offsets and totals of the previous
+    one, so the totals equal those of a single uninterrupted run.
+    """
+    job = StreamJob(spark, "word_count_restart", source, output)
+    for _ in range(runs):
+        run_word_count_stream(job, max_files_per_trigger=1)
+    return word_totals_from_changelog(job)
+
+
+def run_word_count_changelog_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """One row per word occurrence with the word's running total, appended exactly once."""
+    spark = job.spark
+    use_rocksdb_state(spark)
+    lines = _line_stream(spark, job.source, max_files_per_trigger).where(F.col("value").isNotNull())
+    occ = lines.select(
+        "partition", "offset", "ts", F.unix_micros("ts").alias(TS_US),
+        F.posexplode(line_words(F.col("value"))).alias("pos", "word"),
+    )
+    columns = ["partition", "offset", "ts", "pos", "word"]
+    counted = occ.groupBy("word").transformWithStateInPandas(
+        statefulProcessor=RunningCount(order=[TS_US, "partition", "offset", "pos"], columns=columns),
+        outputStructType=OCCURRENCE_COUNTS,
+        outputMode="Append",
+        timeMode="None",
+    )
+    run_to_end(_file_sink(counted, job, "changelog"))
+
+
+def word_count_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """partition, offset, ts, pos, word, count: every occurrence's running total."""
+    job = StreamJob(spark, "word_count_changelog_stream", source, output)
+    run_word_count_changelog_stream(job)
+    return read_sink(spark, job.folder("changelog"), OCCURRENCE_COUNTS)
+
+
+# --------------------------------------------------------------------- votes
+
+
+def _valid_vote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    votes = read_log_stream(spark, source, "colour_votes", max_files_per_trigger).dropDuplicates(RECORD_ID)
+    return parse_votes(votes)
+
+
+def _deltas(valid: DataFrame) -> DataFrame:
+    keyed = valid.select("partition", "offset", "ts", F.unix_micros("ts").alias(TS_US), "user", "colour")
+    return keyed.groupBy("user").transformWithStateInPandas(
+        statefulProcessor=RegroupDeltas(order=[TS_US, "partition", "offset"]),
+        outputStructType=VOTE_DELTAS,
+        outputMode="Append",
+        timeMode="None",
+    )
+
+
+def run_latest_vote_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Clean votes to an intermediate log, then count latest votes per colour from it.
+
+    The first stage appends valid votes to ``cleaned_votes`` and rejects to
+    ``rejects``.  The second reads ``cleaned_votes`` as a stream, turns each
+    vote into signed deltas per user (a retraction of the previous colour and
+    an addition of the new one), and sums them per colour in ``update`` mode,
+    so every trigger publishes the changed colours, zeros included.
+    """
+    spark = job.spark
+    use_rocksdb_state(spark)
+    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger)
+    valid = parsed.where(F.col("status") == "valid").select("partition", "offset", "ts", "user", "colour")
+    rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "value", "reason")
+    run_to_end(_file_sink(valid, job, "cleaned_votes"), _file_sink(rejects, job, "rejects"))
+    cleaned = spark.readStream.schema(CLEAN_VOTES).parquet(job.folder("cleaned_votes"))
+    counts = _deltas(cleaned).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
+    run_to_end(_batch_sink(counts, job, "changelog"))
+
+
+def latest_vote_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """colour, count: run the streaming vote count and read back the last count per colour."""
+    job = StreamJob(spark, "latest_vote_stream", source, output)
+    run_latest_vote_stream(job)
+    return _last_per_key(read_batches(spark, job.folder("changelog"), COLOUR_TOTALS), "colour", "count")
+
+
+def run_latest_vote_changelog_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Every retraction and addition with the colour's new count, appended exactly once.
+
+    Two chained stateful steps: per user, the previous colour (giving signed
+    deltas); per colour, the running sum of deltas in log order, then step.
+    """
+    spark = job.spark
+    use_rocksdb_state(spark)
+    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger)
+    valid = parsed.where(F.col("status") == "valid")
+    deltas = _deltas(valid).withColumn(TS_US, F.unix_micros("ts"))
+    counted = deltas.groupBy("colour").transformWithStateInPandas(
+        statefulProcessor=RunningSum(
+            value="delta",
+            order=[TS_US, "partition", "offset", "step"],
+            columns=["partition", "offset", "ts", "step", "colour"],
+        ),
+        outputStructType=VOTE_COUNTS,
+        outputMode="Append",
+        timeMode="None",
+    )
+    run_to_end(_file_sink(counted, job, "changelog"))
+
+
+def latest_vote_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """partition, offset, ts, step, colour, count: every published colour count."""
+    job = StreamJob(spark, "latest_vote_changelog_stream", source, output)
+    run_latest_vote_changelog_stream(job)
+    return read_sink(spark, job.folder("changelog"), VOTE_COUNTS)
+
+
+# ------------------------------------------------------------------ balances
+
+
+def _transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    txns = read_log_stream(spark, source, "bank_transactions", max_files_per_trigger).dropDuplicates(RECORD_ID)
+    return parse_transactions(txns)
+
+
+def _rejected(parsed: DataFrame) -> DataFrame:
+    return parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "key", "value", "reason")
+
+
+def run_account_balance_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Per accepted transaction, the account's count, balance and time, appended exactly once."""
+    spark = job.spark
+    use_rocksdb_state(spark)
+    parsed = _transaction_stream(spark, job.source, max_files_per_trigger)
+    accepted = parsed.where(F.col("status") == "accepted").select(
+        "partition", "offset", "ts", F.unix_micros("ts").alias(TS_US), "account", "amount",
+        F.unix_micros("time").alias("time_us"),
+    )
+    folded = accepted.groupBy("account").transformWithStateInPandas(
+        statefulProcessor=BalanceFold(order=[TS_US, "partition", "offset"]),
+        outputStructType=BALANCE_UPDATES,
+        outputMode="Append",
+        timeMode="None",
+    )
+    run_to_end(_file_sink(folded, job, "changelog"), _file_sink(_rejected(parsed), job, "rejects"))
+
+
+def account_balance_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """partition, offset, ts, account, count, balance, time: every published balance update."""
+    job = StreamJob(spark, "account_balance_stream", source, output)
+    run_account_balance_stream(job)
+    updates = read_sink(spark, job.folder("changelog"), BALANCE_UPDATES)
+    return updates.select(
+        "partition", "offset", "ts", "account", "count", "balance", F.timestamp_micros("time_us").alias("time")
+    )
+
+
+def run_transaction_ingest_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Typed accepted transactions and quarantined rejects, each landed exactly once."""
+    parsed = _transaction_stream(job.spark, job.source, max_files_per_trigger)
+    typed = parsed.where(F.col("status") == "accepted").select(*TYPED_TRANSACTIONS.fieldNames())
+    run_to_end(_file_sink(typed, job, "transactions"), _file_sink(_rejected(parsed), job, "rejects"))
+
+
+def transaction_ingest_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """partition, offset, ts, account, client, amount, time: the landed table."""
+    job = StreamJob(spark, "transaction_ingest_stream", source, output)
+    run_transaction_ingest_stream(job)
+    return read_sink(spark, job.folder("transactions"), TYPED_TRANSACTIONS)
+
+
+# ---------------------------------------------------------------- enrichment
+
+
+def run_enrich_purchases_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Enrich purchases from the changing user table; left and inner rows from one read.
+
+    Both logs stream into one union keyed by user.  A stateful step keeps each
+    user's current profile (upserts replace it, null values delete it) and
+    emits every purchase with the profile in force, in the combined order.
+    Both outputs go to one exactly-once file sink, partitioned by ``sink``.
+    """
+    spark = job.spark
+    use_rocksdb_state(spark)
+    profiles = read_log_stream(spark, job.source, "user_profiles", max_files_per_trigger).where(
+        F.col("key").isNotNull()
+    ).withColumn("source", F.lit(0))
+    purchases = read_log_stream(spark, job.source, "user_purchases", max_files_per_trigger).where(
+        F.col("key").isNotNull() & F.col("value").isNotNull()
+    ).withColumn("source", F.lit(1))
+    both = profiles.unionByName(purchases).dropDuplicates(["source", *RECORD_ID])
+    both = both.withColumn(TS_US, F.unix_micros("ts"))
+    carried = both.groupBy("key").transformWithStateInPandas(
+        statefulProcessor=ProfileCarry(order=[TS_US, "source", "partition", "offset"]),
+        outputStructType=CARRIED_PROFILES,
+        outputMode="Append",
+        timeMode="None",
+    )
+    sinks = F.when(F.col("profile").isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(
+        F.array(F.lit("left"))
+    )
+    enriched = carried.select(
+        F.explode(sinks).alias("sink"),
+        "partition",
+        "offset",
+        "ts",
+        "key",
+        enriched_value(F.col("value"), F.col("profile")).alias("value"),
+    )
+    run_to_end(_file_sink(enriched, job, "enriched", partition_by=["sink"]))
+
+
+def enrich_purchases_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """sink, partition, offset, ts, key, value: the left and inner enriched purchases."""
+    job = StreamJob(spark, "enrich_purchases_stream", source, output)
+    run_enrich_purchases_stream(job)
+    return read_sink(spark, job.folder("enriched"), ENRICHED).select(*ENRICHED.fieldNames())
+
+
+def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Enrich each micro-batch of purchases against the user table as it stands then.
+
+    The user table is rebuilt from the profile log at every trigger, so it
+    reflects whatever a separate writer has appended to that log meanwhile;
+    a purchase sees the table of the trigger it arrives in.
+    """
+    spark = job.spark
+    source = job.source
+    purchases = read_log_stream(spark, source, "user_purchases", max_files_per_trigger).where(
+        F.col("key").isNotNull() & F.col("value").isNotNull()
+    ).dropDuplicates(RECORD_ID)
+    folder = job.folder("enriched")
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        table = user_profile_table(batch.sparkSession, source).select("key", F.col("value").alias("profile"))
+        joined = batch.join(table, "key", "left")
+        sinks = F.when(F.col("profile").isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(
+            F.array(F.lit("left"))
+        )
+        out = joined.select(
+            F.explode(sinks).alias("sink"), "partition", "offset", "ts", "key",
+            enriched_value(F.col("value"), F.col("profile")).alias("value"),
+        )
+        write_batch_once(out, folder, batch_id)
+
+    run_to_end(
+        purchases.writeStream.foreachBatch(enrich).option("checkpointLocation", job.checkpoint("enriched"))
+    )
+
+
+def enrich_purchases_live(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """sink, partition, offset, ts, key, value: purchases enriched from the live user table."""
+    job = StreamJob(spark, "enrich_purchases_live", source, output)
+    run_enrich_purchases_live(job)
+    return read_batches(spark, job.folder("enriched"), ENRICHED).drop("batch_id")
+
+
+# ---------------------------------------------------------------------- logs
+
+
+def log_roundtrip(spark: SparkSession, source: str, log: str = "text_lines", output: str | None = None) -> DataFrame:
+    """partition, offset, ts, key, value: a log appended to a folder once, then read back.
+
+    The copy is a file sink with a commit log: a write retried after a failure
+    is recognised by its batch id and adds nothing, and readers see only
+    committed files.
+    """
+    job = StreamJob(spark, f"log_roundtrip_{log}", source, output)
+    records = read_log_stream(spark, source, log).dropDuplicates(RECORD_ID)
+    run_to_end(_file_sink(records, job, "log"))
+    return read_sink(spark, job.folder("log"), ENVELOPE)

@@ -1,0 +1,170 @@
+"""Stateful processors behind the per-record streaming changelogs.
+
+Spark's built-in streaming aggregates publish at most one update per key and
+micro-batch.  The changelogs here publish one row per input record in log
+order, and the vote count must pass retractions from one keyed step to the
+next.  Each processor keeps one small value per key in the state store and,
+within a micro-batch, sorts its key's rows by their order columns before
+folding them.  Times arrive as epoch microseconds (``*_us`` columns), so
+ordering and comparisons never depend on the session time zone.
+
+The rows of one key in one micro-batch are handled by one task, so bound the
+micro-batch size (``maxFilesPerTrigger``) for inputs with very hot keys.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+# The balance time starts at the epoch: 0 microseconds.
+EPOCH_US = 0
+
+
+def _rows(rows: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame:
+    pdf = pd.concat(list(rows), ignore_index=True)
+    return pdf.sort_values(order, kind="mergesort", ignore_index=True)
+
+
+class RunningCount(StatefulProcessor):
+    """Count of rows so far per key, emitted after every row."""
+
+    def __init__(self, order: list[str], columns: list[str]):
+        self.order = order
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", T.StructType([T.StructField("n", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        base = self.total.get()[0] if self.total.exists() else 0
+        pdf["count"] = np.arange(base + 1, base + len(pdf) + 1, dtype="int64")
+        self.total.update((int(pdf["count"].iloc[-1]),))
+        yield pdf[[*self.columns, "count"]]
+
+    def close(self) -> None:
+        pass
+
+
+class RunningSum(StatefulProcessor):
+    """Sum of ``value`` so far per key, emitted after every row as ``count``."""
+
+    def __init__(self, value: str, order: list[str], columns: list[str]):
+        self.value = value
+        self.order = order
+        self.columns = columns
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.total = handle.getValueState("total", T.StructType([T.StructField("s", T.LongType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        base = self.total.get()[0] if self.total.exists() else 0
+        pdf["count"] = base + pdf[self.value].astype("int64").cumsum()
+        self.total.update((int(pdf["count"].iloc[-1]),))
+        yield pdf[[*self.columns, "count"]]
+
+    def close(self) -> None:
+        pass
+
+
+class BalanceFold(StatefulProcessor):
+    """Per account: count, balance and latest time after every transaction.
+
+    The time starts at the epoch and never moves back.
+    """
+
+    def __init__(self, order: list[str]):
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        schema = T.StructType(
+            [
+                T.StructField("count", T.LongType()),
+                T.StructField("balance", T.LongType()),
+                T.StructField("latest_us", T.LongType()),
+            ]
+        )
+        self.acc = handle.getValueState("balance", schema)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        count, balance, latest = self.acc.get() if self.acc.exists() else (0, 0, EPOCH_US)
+        pdf["count"] = np.arange(count + 1, count + len(pdf) + 1, dtype="int64")
+        pdf["balance"] = balance + pdf["amount"].astype("int64").cumsum()
+        micros = pdf["time_us"].to_numpy(dtype="int64")
+        running = np.maximum.accumulate(np.maximum(micros, latest))
+        pdf["time_us"] = running
+        self.acc.update((int(pdf["count"].iloc[-1]), int(pdf["balance"].iloc[-1]), int(running[-1])))
+        yield pdf[["partition", "offset", "ts", "account", "count", "balance", "time_us"]]
+
+    def close(self) -> None:
+        pass
+
+
+class RegroupDeltas(StatefulProcessor):
+    """Per user: for every valid vote, -1 for the previous colour, +1 for the new one."""
+
+    def __init__(self, order: list[str]):
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.last = handle.getValueState("colour", T.StructType([T.StructField("colour", T.StringType())]))
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        before = self.last.get()[0] if self.last.exists() else None
+        previous = pdf["colour"].shift(1)
+        previous.iloc[0] = before
+        retract = pdf.assign(step=0, colour=previous, delta=-1)[previous.notna()]
+        add = pdf.assign(step=1, delta=1)
+        self.last.update((str(pdf["colour"].iloc[-1]),))
+        out = pd.concat([retract, add], ignore_index=True)
+        out["step"] = out["step"].astype("int32")
+        out["delta"] = out["delta"].astype("int32")
+        yield out[["partition", "offset", "ts", "step", "colour", "delta"]]
+
+    def close(self) -> None:
+        pass
+
+
+class ProfileCarry(StatefulProcessor):
+    """Per user: keep the current profile and enrich each purchase with it.
+
+    Profile rows (``source`` 0) replace the profile, a null value deletes it;
+    purchase rows (``source`` 1) are emitted with ``profile`` as it stands.
+    """
+
+    def __init__(self, order: list[str]):
+        self.order = order
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.profile = handle.getValueState(
+            "profile", T.StructType([T.StructField("value", T.StringType())])
+        )
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        pdf = _rows(rows, self.order)
+        current = self.profile.get()[0] if self.profile.exists() else None
+        is_profile = (pdf["source"] == 0).to_numpy()
+        values = pdf["value"].to_numpy(dtype=object)
+        # Position of the latest profile row at or before each row; -1 before the first.
+        latest = np.maximum.accumulate(np.where(is_profile, np.arange(len(pdf)), -1))
+        carried = np.where(latest >= 0, values[np.clip(latest, 0, None)], current)
+        pdf["profile"] = pd.Series(carried, dtype=object).where(pd.notna(carried), None)
+        last = carried[-1]
+        if last is None or (isinstance(last, float) and np.isnan(last)):
+            if self.profile.exists():
+                self.profile.clear()
+        else:
+            self.profile.update((last,))
+        purchases = pdf[pdf["source"] == 1]
+        yield purchases[["partition", "offset", "ts", "key", "value", "profile"]]
+
+    def close(self) -> None:
+        pass
