@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions.rows import parse_once
 from tidemark.functions.time import iso_millis
 
 # Reasons a transaction record is quarantined, in the order they are tested.
@@ -22,8 +23,6 @@ TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
 # A numeric string: optional sign, digits with an optional fraction, optional exponent.
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
-_INTEGRAL = ("TINYINT", "SMALLINT", "INT", "BIGINT")
-
 
 def parse_transactions(df: DataFrame) -> DataFrame:
     """Type the records of a transaction log.
@@ -33,26 +32,29 @@ def parse_transactions(df: DataFrame) -> DataFrame:
     ``account`` (the key), ``client`` (when a JSON string), ``amount`` (coerced)
     and ``time`` (cut to whole milliseconds, not floored).  Other columns are
     kept.
+
+    The payload is parsed once into a variant; fields are read with typed
+    ``try_variant_get`` calls.  A field holds a JSON string exactly when its
+    JSON text starts with a quote.
     """
-    doc = F.expr("try_parse_json(value)")
-    parsed = df.withColumn("_doc", doc)
-    is_object = F.expr("startswith(schema_of_variant(_doc), 'OBJECT')")
+    parsed = df.withColumn("_doc", F.expr("try_parse_json(value)"))
     parsed = parsed.withColumns(
         {
-            "_is_object": F.coalesce(is_object, F.lit(False)),
+            # A parsable document whose text opens with a brace is an object.
+            "_is_object": F.coalesce(
+                F.col("_doc").isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{"), F.lit(False)
+            ),
             "_amount_field": F.expr("variant_get(_doc, '$.amount')"),
             "_time_field": F.expr("variant_get(_doc, '$.time')"),
             "_client_field": F.expr("variant_get(_doc, '$.client')"),
         }
     )
-    time_is_text = F.expr("schema_of_variant(_time_field)") == "STRING"
-    time_text = F.expr("try_variant_get(_time_field, '$', 'string')")
-    parsed = parsed.withColumns(
-        {
-            "_time_text": F.when(time_is_text, time_text),
-            "_amount_text": F.trim(F.expr("try_variant_get(_amount_field, '$', 'string')")),
-        }
-    )
+
+    def is_text(field: str):
+        return F.to_json(F.col(field)).startswith('"')
+
+    time_text = F.when(is_text("_time_field"), F.expr("try_variant_get(_time_field, '$', 'string')"))
+    parsed = parsed.withColumn("_time_text", time_text)
     good_time = F.col("_time_text").rlike(TIME_PATTERN)
     fraction = F.rpad(F.coalesce(F.regexp_extract("_time_text", r"\.(\d+)Z$", 1), F.lit("")), 3, "0")
     millis_text = F.concat(F.substring("_time_text", 1, 19), F.lit("."), F.substring(fraction, 1, 3), F.lit("Z"))
@@ -66,23 +68,21 @@ def parse_transactions(df: DataFrame) -> DataFrame:
         .when(F.col("_time_field").isNull(), F.lit(MISSING_TIME))
         .when(F.col("_time").isNull(), F.lit(BAD_TIME))
     )
-    kind = F.expr("schema_of_variant(_amount_field)")
-    as_long = F.expr("try_variant_get(_amount_field, '$', 'bigint')")
-    from_text = F.coalesce(
-        F.expr("try_cast(try_cast(_amount_text as decimal(38, 10)) as bigint)"),
-        F.expr("try_cast(try_cast(_amount_text as double) as bigint)"),
-    )
-    amount = (
-        F.when(kind.isin(*_INTEGRAL) | (kind == "BOOLEAN"), F.coalesce(as_long, F.lit(0)))
-        .when(kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT"), F.coalesce(as_long, F.lit(0)))
-        .when((kind == "STRING") & F.col("_amount_text").rlike(NUMERIC_TEXT), F.coalesce(from_text, F.lit(0)))
-        .otherwise(F.lit(0))
-        .cast("bigint")
-    )
-    client = F.when(
-        F.expr("schema_of_variant(_client_field)") == "STRING",
-        F.expr("try_variant_get(_client_field, '$', 'string')"),
-    )
+    # Numbers, booleans and integer strings convert directly; fractional and
+    # exponent strings go through a decimal; anything else is 0.
+    amount_text = F.trim(F.expr("try_variant_get(_amount_field, '$', 'string')"))
+    amount = F.coalesce(
+        F.expr("try_variant_get(_amount_field, '$', 'bigint')"),
+        F.when(
+            is_text("_amount_field") & amount_text.rlike(NUMERIC_TEXT),
+            F.coalesce(
+                F.expr("try_cast(try_variant_get(_amount_field, '$', 'decimal(38, 10)') as bigint)"),
+                F.expr("try_cast(try_variant_get(_amount_field, '$', 'double') as bigint)"),
+            ),
+        ),
+        F.lit(0),
+    ).cast("bigint")
+    client = F.when(is_text("_client_field"), F.expr("try_variant_get(_client_field, '$', 'string')"))
     status = F.when(skipped, F.lit("skipped")).when(reason.isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted"))
     out = parsed.withColumns(
         {
@@ -94,7 +94,8 @@ def parse_transactions(df: DataFrame) -> DataFrame:
             "time": F.when(status == "accepted", F.col("_time")),
         }
     )
-    return out.drop("_doc", "_is_object", "_amount_field", "_time_field", "_client_field", "_time_text", "_amount_text", "_time")
+    out = out.drop("_doc", "_is_object", "_amount_field", "_time_field", "_client_field", "_time_text", "_time")
+    return parse_once(out)
 
 
 def transaction_json(account: Column, amount: Column, time: Column) -> Column:

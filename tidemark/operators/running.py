@@ -61,16 +61,20 @@ class Measure:
             raise ValueError(f"measure {self.name!r} needs a column")
 
 
-def time_slice(df: DataFrame, ts: str = "ts", rows_per_slice: int = 1_000_000) -> Column:
+def time_slice(
+    df: DataFrame, ts: str = "ts", rows_per_slice: int = 1_000_000, rows_per_record: float = 1.0
+) -> Column:
     """A slice number from ``ts`` whose width holds about ``rows_per_slice`` rows.
 
-    The width is ``span * rows_per_slice / rows`` milliseconds, at least one,
-    computed by a scalar subquery over ``df``.  Assuming roughly even arrival
+    The width is ``span * rows_per_slice / (rows * rows_per_record)``
+    milliseconds, at least one, computed by a scalar subquery over ``df``:
+    pass the raw log (only its ``ts`` column is read) and the number of rows
+    the sliced input holds per log record.  Assuming roughly even arrival
     over time, no slice of the whole log holds much more than
     ``rows_per_slice`` rows, so no ``(key, slice)`` group does either.
     """
     stats = df.agg(
-        F.count(F.lit(1)).alias("n"),
+        (F.count(F.lit(1)) * F.lit(rows_per_record)).alias("n"),
         (F.unix_millis(F.max(ts)) - F.unix_millis(F.min(ts)) + F.lit(1)).alias("span"),
     )
     width = stats.select(

@@ -91,7 +91,12 @@ def account_balance_as_of(spark: SparkSession, source: str, cutoff: str | dt.dat
     return fold_balances(txns)
 
 
-def balance_changelog(txns: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+def transaction_slices(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000):
+    """Time slices sized from the raw transaction log (see :func:`time_slice`)."""
+    return time_slice(read_log(spark, source, LOG, spread=False), rows_per_slice=rows_per_slice)
+
+
+def balance_changelog(txns: DataFrame, slices) -> DataFrame:
     """Accepted transactions with the account's count, balance and time after each.
 
     ``txns`` may hold repeated records; they are collapsed during the shuffle
@@ -106,7 +111,7 @@ def balance_changelog(txns: DataFrame, rows_per_slice: int = 1_000_000) -> DataF
             Measure("balance", "sum", "amount"),
             Measure("latest", "max", "time"),
         ],
-        slice_col=time_slice(txns, rows_per_slice=rows_per_slice),
+        slice_col=slices,
         distinct_on=["partition", "offset"],
     )
     return result.withColumns(
@@ -121,13 +126,13 @@ def _accepted_raw(spark: SparkSession, source: str) -> DataFrame:
 
 def account_balance_changelog(spark: SparkSession, source: str) -> DataFrame:
     """partition, offset, ts, account, count, balance, time after every accepted transaction."""
-    df = balance_changelog(_accepted_raw(spark, source).drop("value", "client"))
+    df = balance_changelog(_accepted_raw(spark, source).drop("value", "client"), transaction_slices(spark, source))
     return df.select("partition", "offset", "ts", "account", "count", "balance", "time")
 
 
 def account_balance_json_changelog(spark: SparkSession, source: str) -> DataFrame:
     """partition, offset, ts, key, value: balance updates as JSON keyed by account."""
-    df = balance_changelog(_accepted_raw(spark, source).drop("value", "client"))
+    df = balance_changelog(_accepted_raw(spark, source).drop("value", "client"), transaction_slices(spark, source))
     return df.select(
         "partition",
         "offset",
@@ -139,7 +144,7 @@ def account_balance_json_changelog(spark: SparkSession, source: str) -> DataFram
 
 def account_min_balance(spark: SparkSession, source: str) -> DataFrame:
     """account, min_balance, at_partition, at_offset: lowest running balance and where first reached."""
-    df = balance_changelog(_accepted_raw(spark, source).drop("value", "client"))
+    df = balance_changelog(_accepted_raw(spark, source).drop("value", "client"), transaction_slices(spark, source))
     low = df.groupBy("account").agg(F.min(F.struct("balance", "ts", "partition", "offset")).alias("low"))
     return low.select(
         "account",
@@ -149,7 +154,7 @@ def account_min_balance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def late_transactions(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> DataFrame:
+def late_transactions(spark: SparkSession, source: str) -> DataFrame:
     """partition, offset, account, time, behind_ms: transactions older than their account has seen."""
     txns = _accepted_raw(spark, source).select("partition", "offset", "ts", "account", "time")
     seen = running(
@@ -157,7 +162,7 @@ def late_transactions(spark: SparkSession, source: str, rows_per_slice: int = 1_
         keys=["account"],
         order=LOG_ORDER,
         measures=[Measure("earlier", "count", frame="before"), Measure("seen", "max", "time", "before")],
-        slice_col=time_slice(txns, rows_per_slice=rows_per_slice),
+        slice_col=transaction_slices(spark, source),
         distinct_on=["partition", "offset"],
     ).withColumn("seen", F.greatest(F.col("seen"), F.lit(EPOCH)))
     late = seen.where((F.col("earlier") > 0) & (F.col("time") < F.col("seen")))

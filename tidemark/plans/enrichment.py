@@ -88,7 +88,12 @@ def user_profile_table_as_of(
     return latest_profiles(profile_records(spark, source, cutoff)).where(F.col("value").isNotNull())
 
 
-def with_neighbours(profiles: DataFrame, rows_per_slice: int = 1_000_000) -> DataFrame:
+def profile_slices(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000):
+    """Time slices sized from the raw profile log (see :func:`time_slice`)."""
+    return time_slice(read_log(spark, source, PROFILES, spread=False), rows_per_slice=rows_per_slice)
+
+
+def with_neighbours(profiles: DataFrame, slices) -> DataFrame:
     """Distinct profile records with the key's previous record state and next time.
 
     Adds ``was_live`` (the key's latest earlier record had a value; null when
@@ -100,14 +105,14 @@ def with_neighbours(profiles: DataFrame, rows_per_slice: int = 1_000_000) -> Dat
         keys=["key"],
         order=LOG_ORDER,
         measures=[Measure("prev", "last", "state", "before"), Measure("next_ts", "first", "ts", "after")],
-        slice_col=time_slice(marked, rows_per_slice=rows_per_slice),
+        slice_col=slices,
         distinct_on=["partition", "offset"],
     ).withColumn("was_live", F.col("prev.live"))
 
 
 def user_profile_history(spark: SparkSession, source: str) -> DataFrame:
     """partition, offset, key, value, is_delete, valid_from, valid_to: versions per user."""
-    df = with_neighbours(profile_records(spark, source))
+    df = with_neighbours(profile_records(spark, source), profile_slices(spark, source))
     return df.select(
         "partition",
         "offset",
@@ -133,20 +138,20 @@ def change_kind(df: DataFrame) -> Column:
 
 def profile_change_counts(spark: SparkSession, source: str) -> DataFrame:
     """day, kind, changes: user-table changes per UTC day and kind."""
-    df = with_neighbours(profile_records(spark, source))
+    df = with_neighbours(profile_records(spark, source), profile_slices(spark, source))
     return df.groupBy(utc_day(F.col("ts")).alias("day"), change_kind(df).alias("kind")).agg(
         F.count(F.lit(1)).alias("changes")
     )
 
 
-def live_user_count_changelog(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> DataFrame:
+def live_user_count_changelog(spark: SparkSession, source: str) -> DataFrame:
     """partition, offset, ts, live_users: live keys after every profile record.
 
     Each record's change to the number of live keys (+1 create, -1 delete, 0
     otherwise) is summed over the whole log in order; the sum runs per time
     slice and is offset by the totals of earlier slices.
     """
-    df = with_neighbours(profile_records(spark, source))
+    df = with_neighbours(profile_records(spark, source), profile_slices(spark, source))
     kind = change_kind(df)
     delta = F.when(kind == "create", 1).when(kind == "delete", -1).otherwise(0)
     deltas = df.select("partition", "offset", "ts", delta.alias("delta"))
@@ -155,7 +160,7 @@ def live_user_count_changelog(spark: SparkSession, source: str, rows_per_slice:
         keys=[],
         order=LOG_ORDER,
         measures=[Measure("live_users", "sum", "delta")],
-        slice_col=time_slice(deltas, rows_per_slice=rows_per_slice),
+        slice_col=profile_slices(spark, source),
     )
     return total.select("partition", "offset", "ts", F.col("live_users").cast("bigint").alias("live_users"))
 
@@ -204,7 +209,12 @@ def as_of_profiles(spark: SparkSession, source: str, rows_per_slice: int = 1_000
             Measure("before", "last", "record", "through"),
             Measure("later_profile", "first", "is_profile", "after"),
         ],
-        slice_col=time_slice(marked, rows_per_slice=rows_per_slice),
+        slice_col=time_slice(
+            read_log(spark, source, PROFILES, spread=False).unionByName(
+                read_log(spark, source, PURCHASES, spread=False)
+            ),
+            rows_per_slice=rows_per_slice,
+        ),
         distinct_on=["source", "partition", "offset"],
     )
     return carried.where(F.col("source") == PURCHASE_SOURCE).select(

@@ -39,9 +39,23 @@ def log_path(source: str, log: str) -> str:
     return os.path.join(source, f"{log}.parquet")
 
 
-def read_log(spark: SparkSession, source: str, log: str) -> DataFrame:
-    """Read every stored row of a log with the fixed envelope schema."""
-    return spark.read.schema(ENVELOPE).parquet(log_path(source, log))
+def read_log(spark: SparkSession, source: str, log: str, spread: bool = True) -> DataFrame:
+    """Read every stored row of a log with the fixed envelope schema.
+
+    A large log arrives in many files and row groups, and its scan already
+    runs as many tasks.  A log stored in fewer splits than the cluster has
+    cores is hash-partitioned by record id right after the scan, so parsing
+    and tokenizing use every core; copies of a record then share a task, so
+    de-duplication needs no further exchange.  ``spread=False`` skips that,
+    for scans that only summarize a column.
+    """
+    df = spark.read.schema(ENVELOPE).parquet(log_path(source, log))
+    if not spread:
+        return df
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores, *RECORD_ID)
+    return df
 
 
 def read_log_stream(
