@@ -41,13 +41,18 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Measure:
-    """One running aggregate: output name, kind, input column and frame."""
+    """One running aggregate: output name, kind, input (a column name or expression) and frame."""
 
     name: str
     kind: str
-    column: str | None = None
+    column: str | Column | None = None
     frame: str = "through"
 
+    def input(self) -> Column | None:
+        if self.column is None:
+            return None
+        return F.col(self.column) if isinstance(self.column, str) else self.column
+
     def __post_init__(self):
         if self.kind not in ("count", "sum", "max", "min", "last", "first"):
             raise ValueError(f"unknown measure kind {self.kind!r}")
@@ -97,7 +102,7 @@ def _frame(window, frame: str):
 
 def _local(m: Measure, window) -> Column:
     w = _frame(window, m.frame)
-    c = F.col(m.column) if m.column else None
+    c = m.input()
     if m.kind == "count":
         return (F.count(c) if c is not None else F.count(F.lit(1))).over(w)
     if m.kind == "sum":
@@ -112,7 +117,7 @@ def _local(m: Measure, window) -> Column:
 
 
 def _total(m: Measure, order: Column) -> Column:
-    c = F.col(m.column) if m.column else None
+    c = m.input()
     if m.kind == "count":
         return F.count(c) if c is not None else F.count(F.lit(1))
     if m.kind == "sum":
@@ -175,20 +180,32 @@ def running(
     """
     keys = list(keys)
     part = [*keys, SLICE]
-    base = df.withColumn(SLICE, slice_col).repartition(*[F.col(c) for c in part])
+    # A slice that is never null keeps the optimizer from adding a not-null
+    # filter to one join side only, which would stop the shuffle being shared.
+    slice_id = F.coalesce(slice_col, F.lit(0).cast("bigint"))
+    base = df.withColumn(SLICE, slice_id).repartition(*[F.col(c) for c in part])
     if distinct_on:
         base = base.dropDuplicates([*part, *distinct_on])
     within = Window.partitionBy(*part).orderBy(*order)
     locals_ = {f"_loc_{m.name}": _local(m, within) for m in measures}
     detail = base.withColumns(locals_)
 
+    # The totals also keep each slice's greatest row, used only to break ties
+    # when ordering slices.  It makes the totals read every column the detail
+    # rows read, so both branches share one shuffle of ``base`` instead of two.
     order_struct = F.struct(*[F.col(c) for c in order])
-    totals = base.groupBy(*part).agg(*[_total(m, order_struct).alias(f"_tot_{m.name}") for m in measures])
-    slices = Window.partitionBy(*keys).orderBy(SLICE) if keys else Window.orderBy(SLICE)
+    totals = base.groupBy(*part).agg(
+        F.max(F.struct(*[F.col(c) for c in base.columns if c not in part])).alias("_slice_greatest_row"),
+        *[_total(m, order_struct).alias(f"_tot_{m.name}") for m in measures],
+    )
+    slices = (Window.partitionBy(*keys) if keys else Window).orderBy(SLICE, "_slice_greatest_row")
     across = totals.select(
         *part, *[_across(m, f"_tot_{m.name}", slices).alias(f"_acr_{m.name}") for m in measures]
     )
-    joined = detail.join(across, on=part, how="left")
+    # Every row's (key, slice) has a totals row, so an inner join keeps every
+    # row; it also gives both sides the same inferred not-null filters, which
+    # lets them share the shuffle of ``base``.
+    joined = detail.join(across, on=part, how="inner")
     result = joined.withColumns(
         {m.name: _combine(m, F.col(f"_loc_{m.name}"), F.col(f"_acr_{m.name}")) for m in measures}
     )

@@ -114,12 +114,13 @@ def word_count_changelog(spark: SparkSession, source: str, rows_per_slice: int =
     tasks.
     """
     occ = occurrences(read_log(spark, source, LOG))
+    sizing = occurrences(read_log(spark, source, LOG, spread=False)).select("ts")
     result = running(
         occ,
         keys=["word"],
         order=["ts", "partition", "offset", "pos"],
         measures=[Measure("count", "count")],
-        slice_col=time_slice(occ, rows_per_slice=rows_per_slice),
+        slice_col=time_slice(sizing, rows_per_slice=rows_per_slice),
         distinct_on=["partition", "offset", "pos"],
     )
     return result.select("partition", "offset", "ts", "pos", "word", "count")
