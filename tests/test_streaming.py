@@ -139,3 +139,20 @@ def test_log_roundtrip_retry_adds_nothing(spark, data_dir, tmp_path):
     again = pipelines.log_roundtrip(spark, src, "user_profiles", output=str(tmp_path)).count()
     want = read_log(spark, src, "user_profiles").dropDuplicates(["partition", "offset"]).count()
     assert first == again == want
+
+
+def test_commit_once_survives_a_partial_attempt(spark, tmp_path):
+    from tidemark.streaming.jobs import commit_once, read_batches, write_batch_once
+    from pyspark.sql import types as T
+
+    folder = str(tmp_path / "out")
+    partial = tmp_path / "out" / "batch_id=0" / "attempt=0"
+    partial.mkdir(parents=True)
+    (partial / "part-00000.parquet").write_bytes(b"not a committed file")  # made up: a crash before commit
+    df = spark.createDataFrame([("a", 1)], "word string, count bigint")
+    write_batch_once(df, folder, 0)
+    write_batch_once(df, folder, 0)  # a retry of a committed batch adds nothing
+    commit_once(df, folder, "batch_id", 1)
+    schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+    rows = sorted(tuple(r) for r in read_batches(spark, folder, schema).collect())
+    assert rows == [("a", 1, 0), ("a", 1, 1)]

@@ -104,29 +104,67 @@ def run_to_end(*writers) -> None:
         q.awaitTermination()
 
 
-def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
-    """Write one micro-batch to ``<folder>/batch_id=<n>`` exactly once.
-
-    A batch whose folder already holds a commit marker was written before
-    (this is a retry after a failure) and is skipped.  A folder without the
-    marker means an earlier attempt died while committing; the job stops
-    rather than delete or duplicate anything.
+def _committed_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """For each ``<prefix>=<n>`` folder, the path of its first committed attempt."""
+    if not path_exists(spark, folder):
+        return {}
+    fs, root = _hadoop_fs(spark, folder)
+    found = {}
+    for entry in fs.listStatus(root):
+        name = entry.getPath().getName()
+        if not (entry.isDirectory() and name.startswith(prefix + "=")):
+            continue
+        attempts = []
+        for attempt in fs.listStatus(entry.getPath()):
+            aname = attempt.getPath().getName()
+            if attempt.isDirectory() and aname.startswith("attempt="):
+                if path_exists(spark, f"{folder}/{name}/{aname}/_SUCCESS"):
+                    attempts.append(int(aname.split("=", 1)[1]))
+        if attempts:
+            found[int(name.split("=", 1)[1])] = f"{folder}/{name}/attempt={min(attempts)}"
+    return found
+
+
+def commit_once(df: DataFrame, folder: str, prefix: str, number: int) -> None:
+    """Write ``df`` as ``<folder>/<prefix>=<number>`` unless that is already committed.
+
+    Each try writes a new ``attempt=<k>`` sub-folder, and the writer's commit
+    marker makes it count.  A retry after a crash finds the committed attempt
+    and skips the write, or, if the crash came before the commit, writes a
+    fresh attempt next to the partial one.  Nothing is deleted or replaced;
+    readers take the first committed attempt.
     """
     spark = df.sparkSession
-    target = f"{folder}/batch_id={batch_id}"
-    if path_exists(spark, f"{target}/_SUCCESS"):
+    target = f"{folder}/{prefix}={number}"
+    if number in _committed_attempts(spark, folder, prefix):
         return
+    attempt = 0
     if path_exists(spark, target):
-        raise RuntimeError(f"{target} exists without a commit marker; inspect it before resuming")
-    df.write.parquet(target)
+        fs, root = _hadoop_fs(spark, target)
+        attempt = len(fs.listStatus(root))
+    df.write.parquet(f"{target}/attempt={attempt}")
+
+
+def committed_paths(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """Committed ``<prefix>=<n>`` outputs of :func:`commit_once`, by number."""
+    return _committed_attempts(spark, folder, prefix)
+
+
+def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
+    """Write one micro-batch to ``<folder>/batch_id=<n>`` exactly once (see :func:`commit_once`)."""
+    commit_once(df, folder, "batch_id", batch_id)
 
 
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Every committed batch of a ``write_batch_once`` folder, with ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
-    if not path_exists(spark, folder):
+    paths = committed_paths(spark, folder, "batch_id")
+    if not paths:
         return spark.createDataFrame([], full)
-    return spark.read.schema(full).parquet(folder)
+    df = spark.read.option("basePath", folder).schema(
+        T.StructType([*schema.fields, T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.IntegerType())])
+    ).parquet(*paths.values())
+    return df.select(*schema.fieldNames(), "batch_id")
 
 
 def read_sink(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

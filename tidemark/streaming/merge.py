@@ -1,11 +1,12 @@
 """Tables maintained by merging each micro-batch into the previous version.
 
 Without a transactional table format, a merge writes a new version of the
-table for every micro-batch: ``<table>/version=<batch id>``, computed from
+table for every micro-batch: ``<table>/version=<batch id>/attempt=<k>``, computed from
 the latest committed version and the batch.  A version holds a commit marker
 once complete, so:
 
-* a retried batch finds its version committed and changes nothing;
+* a retried batch finds its version committed and changes nothing (see
+  :func:`~tidemark.streaming.jobs.commit_once`);
 * a reader takes the highest committed version, and never sees a half-written
   one;
 * each version depends only on files, so lineage never grows across batches.
@@ -21,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.time import EPOCH
 from tidemark.sources.logs import LOG_ORDER, RECORD_ID, read_log_stream
-from tidemark.streaming.jobs import StreamJob, _hadoop_fs, path_exists, run_to_end
+from tidemark.streaming.jobs import StreamJob, commit_once, committed_paths, run_to_end
 from tidemark.streaming.pipelines import _transaction_stream
 
 BALANCES = T.StructType(
@@ -36,34 +37,21 @@ USERS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value
 
 
 def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` whose commit marker exists, ascending."""
-    if not path_exists(spark, table):
-        return []
-    fs, root = _hadoop_fs(spark, table)
-    versions = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("version="):
-            if path_exists(spark, f"{table}/{name}/_SUCCESS"):
-                versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+    """Version numbers of ``table`` that hold a committed attempt, ascending."""
+    return sorted(committed_paths(spark, table, "version"))
 
 
 def read_version(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
     """The latest committed version of ``table`` (below ``before`` if given); empty if none."""
-    versions = [v for v in committed_versions(spark, table) if before is None or v < before]
+    paths = committed_paths(spark, table, "version")
+    versions = [v for v in sorted(paths) if before is None or v < before]
     if not versions:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table}/version={versions[-1]}")
+    return spark.read.schema(schema).parquet(paths[versions[-1]])
 
 
 def _commit_version(merged: DataFrame, table: str, batch_id: int) -> None:
-    target = f"{table}/version={batch_id}"
-    if path_exists(merged.sparkSession, f"{target}/_SUCCESS"):
-        return
-    if path_exists(merged.sparkSession, target):
-        raise RuntimeError(f"{target} exists without a commit marker; inspect it before resuming")
-    merged.write.parquet(target)
+    commit_once(merged, table, "version", batch_id)
 
 
 def merge_balances(previous: DataFrame, batch: DataFrame) -> DataFrame:
