@@ -156,3 +156,14 @@ def test_commit_once_survives_a_partial_attempt(spark, tmp_path):
     schema = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
     rows = sorted(tuple(r) for r in read_batches(spark, folder, schema).collect())
     assert rows == [("a", 1, 0), ("a", 1, 1)]
+
+
+def test_bounded_dedupe_state_matches_batch_on_ordered_input(spark, split_source, tmp_path):
+    single, split = split_source
+    job = StreamJob(spark, "bounded", split, str(tmp_path), dedupe_horizon="1 day")
+    pipelines.run_account_balance_stream(job, max_files_per_trigger=1)
+    got = pipelines.read_sink(spark, job.folder("changelog"), pipelines.BALANCE_UPDATES).withColumn(
+        "time", F.timestamp_micros("time_us")
+    )
+    want = balances.account_balance_changelog(spark, single)
+    assert _rows(got, want.columns) == _rows(want, want.columns)

@@ -38,11 +38,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for results (and, streaming, checkpoints)")
     parser.add_argument("--stream", action="store_true", help="run a streaming job until caught up")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument(
+        "--dedupe-horizon", default=None, help="bound repeat detection to this much log time, e.g. '2 hours'"
+    )
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     if args.stream or args.job in STREAMS:
-        job = StreamJob(spark, args.job, args.source, args.output)
+        job = StreamJob(spark, args.job, args.source, args.output, args.dedupe_horizon)
         STREAMS[args.job](job, args.max_files_per_trigger)
         print(f"{args.job}: caught up; outputs and checkpoints under {job.root}")
     else:

@@ -63,17 +63,22 @@ def read_log_stream(
 ) -> DataFrame:
     """Read a log as a stream, from its first record.
 
-    The path is given as a glob so that a log stored as one file and a log
-    stored as a folder of files stream alike; files are picked up oldest first.
+    A log stored as a folder of files streams from the folder; a log stored as
+    one file is given as a glob, which the file source accepts.  Files are
+    picked up oldest first.
     """
     path = log_path(source, log)
-    glob = path if os.path.isdir(path) else path + "*"
     reader = spark.readStream.schema(ENVELOPE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.parquet(glob)
+    return reader.parquet(path if _is_folder(spark, path) else path + "*")
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system holds it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
@@ -88,13 +93,24 @@ def log_scan(spark: SparkSession, source: str, log: str = "text_lines") -> DataF
     return distinct_records(read_log(spark, source, log))
 
 
-def log_scan_stream(spark: SparkSession, source: str, log: str = "text_lines") -> DataFrame:
-    """A log read as a stream from its first record, repeats dropped.
+def distinct_stream(df: DataFrame, id_columns=RECORD_ID, horizon: str | None = None) -> DataFrame:
+    """Drop repeated records from a stream.
 
-    The de-duplication state holds one entry per record id; it is exact and
-    lives in the state store under the query's checkpoint.
+    By default the state holds one entry per record id for good: exact, but
+    it grows with the log.  With ``horizon`` (such as ``"2 hours"``), a record
+    id is remembered until the stream's stored time has moved ``horizon``
+    past it, which bounds the state; copies arriving within the horizon are
+    still dropped, and records stored more than ``horizon`` before the latest
+    one seen are dropped as late.
     """
+    if horizon is None:
+        return df.dropDuplicates(list(id_columns))
+    return df.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(list(id_columns))
+
+
+def log_scan_stream(spark: SparkSession, source: str, log: str = "text_lines", horizon: str | None = None) -> DataFrame:
+    """A log read as a stream from its first record, repeats dropped (see :func:`distinct_stream`)."""
     if log not in LOGS:
         raise ValueError(f"unknown log {log!r}; expected one of {LOGS}")
-    return read_log_stream(spark, source, log).dropDuplicates(RECORD_ID)
+    return distinct_stream(read_log_stream(spark, source, log), horizon=horizon)
 

@@ -64,6 +64,8 @@ class StreamJob:
     name: str
     source: str
     output: str | None = None
+    # Bound on de-duplication state, e.g. "2 hours"; None keeps it exact.
+    dedupe_horizon: str | None = None
 
     @property
     def job_id(self) -> str:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.time import EPOCH
-from tidemark.sources.logs import LOG_ORDER, RECORD_ID, read_log_stream
+from tidemark.sources.logs import LOG_ORDER, distinct_stream, read_log_stream
 from tidemark.streaming.jobs import StreamJob, commit_once, committed_paths, run_to_end
 from tidemark.streaming.pipelines import _transaction_stream
 
@@ -71,7 +71,7 @@ def merge_balances(previous: DataFrame, batch: DataFrame) -> DataFrame:
 def run_balance_table_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Upsert each micro-batch of accepted transactions into the balance table."""
     spark = job.spark
-    parsed = _transaction_stream(spark, job.source, max_files_per_trigger)
+    parsed = _transaction_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     accepted = parsed.where(F.col("status") == "accepted").select("account", "amount", "time")
     rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "key", "value", "reason")
     table = job.folder("balances")
@@ -106,10 +106,9 @@ def merge_users(previous: DataFrame, batch: DataFrame) -> DataFrame:
 def run_user_profile_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Upsert and delete each micro-batch of profile records into the user table."""
     spark = job.spark
-    records = (
-        read_log_stream(spark, job.source, "user_profiles", max_files_per_trigger)
-        .where(F.col("key").isNotNull())
-        .dropDuplicates(RECORD_ID)
+    records = distinct_stream(
+        read_log_stream(spark, job.source, "user_profiles", max_files_per_trigger).where(F.col("key").isNotNull()),
+        horizon=job.dedupe_horizon,
     )
     table = job.folder("users")
 

@@ -7,8 +7,10 @@ what arrived since.  The matching query function runs the job and returns its
 published output as a batch DataFrame, reduced as a reader of the changelog
 would reduce it (the last published value per key).
 
-Streams de-duplicate records by ``(partition, offset)`` with exact state, one
-small entry per record, kept in the state store under the checkpoint.
+Streams de-duplicate records by ``(partition, offset)``: exactly by default,
+with one small state entry per record, or within ``StreamJob.dedupe_horizon``
+of log time to bound that state (see
+:func:`~tidemark.sources.logs.distinct_stream`).
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from tidemark.functions.transactions import parse_transactions
 from tidemark.functions.votes import parse_votes
 from tidemark.plans.enrichment import enriched_value, user_profile_table
 from tidemark.plans.words import NULL_LINE
-from tidemark.sources.logs import ENVELOPE, RECORD_ID, read_log_stream
+from tidemark.sources.logs import ENVELOPE, RECORD_ID, distinct_stream, read_log_stream
 from tidemark.streaming.jobs import (
     StreamJob,
     read_batches,
@@ -130,8 +132,10 @@ def _last_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 # --------------------------------------------------------------------- words
 
 
-def _line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    return read_log_stream(spark, source, "text_lines", max_files_per_trigger).dropDuplicates(RECORD_ID)
+def _line_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None, horizon: str | None = None
+) -> DataFrame:
+    return distinct_stream(read_log_stream(spark, source, "text_lines", max_files_per_trigger), horizon=horizon)
 
 
 def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
@@ -143,7 +147,7 @@ def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = No
     trigger publishes each changed word once with its new total.
     """
     spark = job.spark
-    lines = _line_stream(spark, job.source, max_files_per_trigger)
+    lines = _line_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     rejects = lines.where(F.col("value").isNull()).withColumn("reason", F.lit(NULL_LINE))
     counts = (
         lines.where(F.col("value").isNotNull())
@@ -182,7 +186,7 @@ def run_word_count_changelog_stream(job: StreamJob, max_files_per_trigger: int |
     """One row per word occurrence with the word's running total, appended exactly once."""
     spark = job.spark
     use_rocksdb_state(spark)
-    lines = _line_stream(spark, job.source, max_files_per_trigger).where(F.col("value").isNotNull())
+    lines = _line_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon).where(F.col("value").isNotNull())
     occ = lines.select(
         "partition", "offset", "ts", F.unix_micros("ts").alias(TS_US),
         F.posexplode(line_words(F.col("value"))).alias("pos", "word"),
@@ -207,8 +211,10 @@ def word_count_changelog_stream(spark: SparkSession, source: str, output: str |
 # --------------------------------------------------------------------- votes
 
 
-def _valid_vote_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    votes = read_log_stream(spark, source, "colour_votes", max_files_per_trigger).dropDuplicates(RECORD_ID)
+def _valid_vote_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None, horizon: str | None = None
+) -> DataFrame:
+    votes = distinct_stream(read_log_stream(spark, source, "colour_votes", max_files_per_trigger), horizon=horizon)
     return parse_votes(votes)
 
 
@@ -233,7 +239,7 @@ def run_latest_vote_stream(job: StreamJob, max_files_per_trigger: int | None = N
     """
     spark = job.spark
     use_rocksdb_state(spark)
-    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger)
+    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     valid = parsed.where(F.col("status") == "valid").select("partition", "offset", "ts", "user", "colour")
     rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "value", "reason")
     run_to_end(_file_sink(valid, job, "cleaned_votes"), _file_sink(rejects, job, "rejects"))
@@ -257,7 +263,7 @@ def run_latest_vote_changelog_stream(job: StreamJob, max_files_per_trigger: int
     """
     spark = job.spark
     use_rocksdb_state(spark)
-    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger)
+    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     valid = parsed.where(F.col("status") == "valid")
     deltas = _deltas(valid).withColumn(TS_US, F.unix_micros("ts"))
     counted = deltas.groupBy("colour").transformWithStateInPandas(
@@ -283,8 +289,12 @@ def latest_vote_changelog_stream(spark: SparkSession, source: str, output: str |
 # ------------------------------------------------------------------ balances
 
 
-def _transaction_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    txns = read_log_stream(spark, source, "bank_transactions", max_files_per_trigger).dropDuplicates(RECORD_ID)
+def _transaction_stream(
+    spark: SparkSession, source: str, max_files_per_trigger: int | None, horizon: str | None = None
+) -> DataFrame:
+    txns = distinct_stream(
+        read_log_stream(spark, source, "bank_transactions", max_files_per_trigger), horizon=horizon
+    )
     return parse_transactions(txns)
 
 
@@ -296,7 +306,7 @@ def run_account_balance_stream(job: StreamJob, max_files_per_trigger: int | None
     """Per accepted transaction, the account's count, balance and time, appended exactly once."""
     spark = job.spark
     use_rocksdb_state(spark)
-    parsed = _transaction_stream(spark, job.source, max_files_per_trigger)
+    parsed = _transaction_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     accepted = parsed.where(F.col("status") == "accepted").select(
         "partition", "offset", "ts", F.unix_micros("ts").alias(TS_US), "account", "amount",
         F.unix_micros("time").alias("time_us"),
@@ -322,7 +332,7 @@ def account_balance_stream(spark: SparkSession, source: str, output: str | None
 
 def run_transaction_ingest_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Typed accepted transactions and quarantined rejects, each landed exactly once."""
-    parsed = _transaction_stream(job.spark, job.source, max_files_per_trigger)
+    parsed = _transaction_stream(job.spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     typed = parsed.where(F.col("status") == "accepted").select(*TYPED_TRANSACTIONS.fieldNames())
     run_to_end(_file_sink(typed, job, "transactions"), _file_sink(_rejected(parsed), job, "rejects"))
 
@@ -353,7 +363,7 @@ def run_enrich_purchases_stream(job: StreamJob, max_files_per_trigger: int | Non
     purchases = read_log_stream(spark, job.source, "user_purchases", max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     ).withColumn("source", F.lit(1))
-    both = profiles.unionByName(purchases).dropDuplicates(["source", *RECORD_ID])
+    both = distinct_stream(profiles.unionByName(purchases), ["source", *RECORD_ID], job.dedupe_horizon)
     both = both.withColumn(TS_US, F.unix_micros("ts"))
     carried = both.groupBy("key").transformWithStateInPandas(
         statefulProcessor=ProfileCarry(order=[TS_US, "source", "partition", "offset"]),
@@ -393,7 +403,8 @@ def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None
     source = job.source
     purchases = read_log_stream(spark, source, "user_purchases", max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
-    ).dropDuplicates(RECORD_ID)
+    )
+    purchases = distinct_stream(purchases, horizon=job.dedupe_horizon)
     folder = job.folder("enriched")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
@@ -431,6 +442,6 @@ def log_roundtrip(spark: SparkSession, source: str, log: str = "text_lines", out
     committed files.
     """
     job = StreamJob(spark, f"log_roundtrip_{log}", source, output)
-    records = read_log_stream(spark, source, log).dropDuplicates(RECORD_ID)
+    records = distinct_stream(read_log_stream(spark, source, log))
     run_to_end(_file_sink(records, job, "log"))
     return read_sink(spark, job.folder("log"), ENVELOPE)
