@@ -99,12 +99,12 @@ def with_neighbours(profiles: DataFrame, slices) -> DataFrame:
     Adds ``was_live`` (the key's latest earlier record had a value; null when
     there is none) and ``next_ts`` (time of the key's next record).
     """
-    marked = profiles.withColumn("state", F.struct(F.col("value").isNotNull().alias("live")))
+    state = F.struct(F.col("value").isNotNull().alias("live"))
     return running(
-        marked,
+        profiles.select("partition", "offset", "ts", "key", "value"),
         keys=["key"],
         order=LOG_ORDER,
-        measures=[Measure("prev", "last", "state", "before"), Measure("next_ts", "first", "ts", "after")],
+        measures=[Measure("prev", "last", state, "before"), Measure("next_ts", "first", "ts", "after")],
         slice_col=slices,
         distinct_on=["partition", "offset"],
     ).withColumn("was_live", F.col("prev.live"))
@@ -149,12 +149,13 @@ def live_user_count_changelog(spark: SparkSession, source: str) -> DataFrame:
 
     Each record's change to the number of live keys (+1 create, -1 delete, 0
     otherwise) is summed over the whole log in order; the sum runs per time
-    slice and is offset by the totals of earlier slices.
+    slice and is offset by the totals of earlier slices.  The changes are
+    checkpointed between the per-key and the global pass.
     """
     df = with_neighbours(profile_records(spark, source), profile_slices(spark, source))
     kind = change_kind(df)
     delta = F.when(kind == "create", 1).when(kind == "delete", -1).otherwise(0)
-    deltas = df.select("partition", "offset", "ts", delta.alias("delta"))
+    deltas = df.select("partition", "offset", "ts", delta.alias("delta")).checkpoint()
     total = running(
         deltas,
         keys=[],
@@ -182,32 +183,20 @@ def as_of_profiles(spark: SparkSession, source: str, rows_per_slice: int = 1_000
     none) and ``later_profile`` (whether a profile record of the key follows).
     """
     profiles = profile_records(spark, source).select(
-        "partition",
-        "offset",
-        "ts",
-        "key",
-        F.lit(PROFILE_SOURCE).alias("source"),
-        F.lit(None).cast("string").alias("purchase"),
-        F.struct(F.col("value").alias("value")).alias("record"),
+        "partition", "offset", "ts", "key", "value", F.lit(PROFILE_SOURCE).alias("source")
     )
     purchases = purchase_records(spark, source).select(
-        "partition",
-        "offset",
-        "ts",
-        "key",
-        F.lit(PURCHASE_SOURCE).alias("source"),
-        F.col("value").alias("purchase"),
-        F.lit(None).cast("struct<value:string>").alias("record"),
+        "partition", "offset", "ts", "key", "value", F.lit(PURCHASE_SOURCE).alias("source")
     )
-    both = profiles.unionByName(purchases)
-    marked = both.withColumn("is_profile", F.when(F.col("source") == PROFILE_SOURCE, F.lit(True)))
+    is_profile = F.col("source") == PROFILE_SOURCE
+    record = F.when(is_profile, F.struct(F.col("value").alias("value")))
     carried = running(
-        marked,
+        profiles.unionByName(purchases),
         keys=["key"],
         order=COMBINED_ORDER,
         measures=[
-            Measure("before", "last", "record", "through"),
-            Measure("later_profile", "first", "is_profile", "after"),
+            Measure("before", "last", record, "through"),
+            Measure("later_profile", "first", F.when(is_profile, F.lit(True)), "after"),
         ],
         slice_col=time_slice(
             read_log(spark, source, PROFILES, spread=False).unionByName(
@@ -222,7 +211,7 @@ def as_of_profiles(spark: SparkSession, source: str, rows_per_slice: int = 1_000
         "offset",
         "ts",
         "key",
-        "purchase",
+        F.col("value").alias("purchase"),
         "before",
         F.col("before.value").alias("profile"),
         F.coalesce(F.col("later_profile"), F.lit(False)).alias("later_profile"),
