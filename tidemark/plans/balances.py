@@ -17,7 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.time import EPOCH, instant_lit, utc_day
+from tidemark.functions.time import EPOCH, instant_lit, utc_day, utc_hour
 from tidemark.functions.transactions import balance_json, parse_transactions, transaction_json
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.sources.logs import LOG_ORDER, read_log
@@ -202,6 +202,27 @@ def daily_account_balance(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def account_balance_hourly_updates(spark: SparkSession, source: str) -> DataFrame:
+    """hour, account, count, balance, time: an account's totals at the end of each active UTC hour.
+
+    A transaction belongs to the hour of its ``ts``.  Totals are summed per
+    (account, hour) with map-side combining, then accumulated over hours; an
+    account's window holds one row per active hour, however busy it is.
+    """
+    txns = accepted(parsed_transactions(spark, source), ["partition", "offset", "ts", "account", "amount", "time"])
+    hourly = txns.groupBy("account", utc_hour(F.col("ts")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"), F.max("time").alias("latest")
+    )
+    upto = Window.partitionBy("account").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hourly.select(
+        "hour",
+        "account",
+        F.sum("n").over(upto).cast("bigint").alias("count"),
+        F.sum("amount").over(upto).cast("bigint").alias("balance"),
+        F.greatest(F.max("latest").over(upto), F.lit(EPOCH)).alias("time"),
+    )
+
+
 def client_key_mismatch(spark: SparkSession, source: str) -> DataFrame:
     """partition, offset, account, client: accepted transactions whose client is not the key."""
     df = transaction_ingest(spark, source)

@@ -147,3 +147,15 @@ TOP_BALANCES_SQL = _TYPED + """
 SELECT row_number() OVER (ORDER BY balance DESC, account ASC)::INTEGER AS rank, account, balance
 FROM b ORDER BY balance DESC, account ASC LIMIT 10
 """
+
+ACCOUNT_HOURLY_TOTALS_SQL = _TYPED + f"""
+, h AS (
+  SELECT account, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hh, count(*) AS n, sum(amount) AS amt, max(time) AS latest
+  FROM acc GROUP BY ALL
+)
+SELECT (hh AT TIME ZONE 'UTC') AS hour, account,
+       sum(n) OVER w::BIGINT AS count, sum(amt) OVER w::BIGINT AS balance,
+       greatest(max(latest) OVER w, {_EPOCH}) AS time
+FROM h
+WINDOW w AS (PARTITION BY account ORDER BY hh ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
