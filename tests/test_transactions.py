@@ -45,14 +45,14 @@ def test_balance_changelog_and_json(spark, scratch):
     assert late == [(2, 3_600_000)]
 
 
-AMOUNTS = ["7.9", '"7"', '"7.9"', "-7.9", "true", "false", "null", '"x"', "[1]", '{"v":1}', '" 12 "', "1e3"]
+AMOUNTS = ["7.9", '"7"', '"7.9"', "-7.9", "true", "false", "null", '"x"', "[1]", '{"v":1}', '" 12 "', "1e3", '"5\\n"']
 
 
 def test_amount_coercion(spark, scratch):
     rows = records([("k", _tx("k", a, "2024-01-01T00:00:00Z")) for a in AMOUNTS], key="pairs")
     src = write_logs(spark, scratch, {"bank_transactions": rows})
     got = [r.amount for r in balances.transaction_ingest(spark, src).orderBy("offset").collect()]
-    assert got == [7, 7, 7, -7, 1, 0, 0, 0, 0, 0, 12, 1000]
+    assert got == [7, 7, 7, -7, 1, 0, 0, 0, 0, 0, 12, 1000, 5]
 
 
 REJECTS = [
@@ -65,6 +65,7 @@ REJECTS = [
     ("k", _tx("k", 1, "2024-01-01")),
     ("k", _tx("k", 1, "2024-01-01T00:00:00+01:00")),
     ("k", '{"amount":1,"time":12}'),
+    ("k", _tx("k", 1, "2024-01-01T00:00:00Z\\n")),
     ("k", None),
     (None, "not json"),
 ]
@@ -75,7 +76,7 @@ def test_rejects_first_reason(spark, scratch):
     got = [(r.offset, r.reason) for r in balances.transaction_rejects(spark, src).orderBy("offset").collect()]
     assert got == [
         (0, "invalid_json"), (1, "invalid_json"), (2, "invalid_json"), (3, "missing_amount"),
-        (4, "missing_time"), (5, "bad_time"), (6, "bad_time"), (7, "bad_time"), (8, "bad_time"),
+        (4, "missing_time"), (5, "bad_time"), (6, "bad_time"), (7, "bad_time"), (8, "bad_time"), (9, "bad_time"),
     ]
 
 

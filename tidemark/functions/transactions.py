@@ -19,9 +19,10 @@ MISSING_TIME = "missing_time"
 BAD_TIME = "bad_time"
 
 # Accepted time text: seconds precision, optional 1-9 fraction digits, then Z.
-TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z$"
+# (``\z`` ends the text; ``$`` would also accept a trailing line break.)
+TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 # A numeric string: optional sign, digits with an optional fraction, optional exponent.
-NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
 def parse_transactions(df: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def parse_transactions(df: DataFrame) -> DataFrame:
     time_text = F.when(is_text("_time_field"), F.expr("try_variant_get(_time_field, '$', 'string')"))
     parsed = parsed.withColumn("_time_text", time_text)
     good_time = F.col("_time_text").rlike(TIME_PATTERN)
-    fraction = F.rpad(F.coalesce(F.regexp_extract("_time_text", r"\.(\d+)Z$", 1), F.lit("")), 3, "0")
+    fraction = F.rpad(F.coalesce(F.regexp_extract("_time_text", r"\.(\d+)Z\z", 1), F.lit("")), 3, "0")
     millis_text = F.concat(F.substring("_time_text", 1, 19), F.lit("."), F.substring(fraction, 1, 3), F.lit("Z"))
     time = F.try_to_timestamp(millis_text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))
     parsed = parsed.withColumn("_time", F.when(good_time, time))
@@ -70,14 +71,18 @@ def parse_transactions(df: DataFrame) -> DataFrame:
     )
     # Numbers, booleans and integer strings convert directly; fractional and
     # exponent strings go through a decimal; anything else is 0.
-    amount_text = F.trim(F.expr("try_variant_get(_amount_field, '$', 'string')"))
+    # Surrounding spaces and control characters (U+0000 to U+0020) are trimmed.
+    amount_text = F.regexp_replace(
+        F.expr("try_variant_get(_amount_field, '$', 'string')"), r"^[\x00-\x20]+|[\x00-\x20]+\z", ""
+    )
+    parsed = parsed.withColumn("_amount_text", amount_text)
     amount = F.coalesce(
         F.expr("try_variant_get(_amount_field, '$', 'bigint')"),
         F.when(
-            is_text("_amount_field") & amount_text.rlike(NUMERIC_TEXT),
+            is_text("_amount_field") & F.col("_amount_text").rlike(NUMERIC_TEXT),
             F.coalesce(
-                F.expr("try_cast(try_variant_get(_amount_field, '$', 'decimal(38, 10)') as bigint)"),
-                F.expr("try_cast(try_variant_get(_amount_field, '$', 'double') as bigint)"),
+                F.expr("try_cast(try_cast(_amount_text as decimal(38, 10)) as bigint)"),
+                F.expr("try_cast(try_cast(_amount_text as double) as bigint)"),
             ),
         ),
         F.lit(0),
@@ -94,7 +99,7 @@ def parse_transactions(df: DataFrame) -> DataFrame:
             "time": F.when(status == "accepted", F.col("_time")),
         }
     )
-    out = out.drop("_doc", "_is_object", "_amount_field", "_time_field", "_client_field", "_time_text", "_time")
+    out = out.drop("_doc", "_is_object", "_amount_field", "_time_field", "_client_field", "_time_text", "_time", "_amount_text")
     return parse_once(out)
 
 

@@ -19,7 +19,9 @@ f AS (
               THEN try(json_extract_string(value, '$.time')) END AS time_text,
          CASE WHEN is_object AND try(json_type(value, '$.client')) = 'VARCHAR'
               THEN try(json_extract_string(value, '$.client')) END AS client,
-         CASE WHEN is_object THEN trim(json_extract_string(value, '$.amount')) END AS amount_text
+         CASE WHEN is_object
+              THEN regexp_replace(json_extract_string(value, '$.amount'), '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+              END AS amount_text
   FROM j
 ),
 t AS (
