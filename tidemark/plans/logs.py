@@ -15,16 +15,16 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.time import instant_lit
 from tidemark.operators.running import Measure, running
-from tidemark.sources.logs import LOGS, distinct_records, log_scan, read_log
+from tidemark.sources.logs import LOGS, log_scan, read_log
 
 # Time span the logs are expected to cover: [start, end).
 SPAN_START = "2026-02-01T00:00:00Z"
 SPAN_END = "2026-03-03T00:00:00Z"
 
 
-def _all_logs(spark: SparkSession, source: str, logs=LOGS) -> DataFrame:
+def _all_logs(spark: SparkSession, source: str, logs=LOGS, spread: bool = True) -> DataFrame:
     """Stored rows of several logs, tagged with the log name."""
-    parts = [read_log(spark, source, name).withColumn("log", F.lit(name)) for name in logs]
+    parts = [read_log(spark, source, name, spread).withColumn("log", F.lit(name)) for name in logs]
     return functools.reduce(DataFrame.unionByName, parts)
 
 
@@ -102,48 +102,52 @@ def log_validation(
 ) -> DataFrame:
     """log, rows, null_envelope, conflicting_repeats, ts_regressions, out_of_span.
 
-    A time regression compares a record with the one before it by offset in
-    its partition.  Partitions are few and large, so that comparison is a
-    running ``last`` over offset slices rather than a window per partition.
+    The logs are read once.  A first aggregation by record id counts stored
+    rows, rows with a null envelope field, and distinct versions of each id;
+    its output, one row per record, feeds the per-log totals and the time
+    regression check.  A time regression compares a record with the one
+    before it by offset in its partition.  Partitions are few and large, so
+    that comparison is a running ``last`` over offset slices rather than a
+    window per partition.
     """
-    df = _all_logs(spark, source)
-    envelope_ok = F.col("partition").isNotNull() & F.col("offset").isNotNull() & F.col("ts").isNotNull()
-    totals = df.groupBy("log").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(envelope_ok, 0).otherwise(1)).cast("bigint").alias("null_envelope"),
+    df = _all_logs(spark, source).select("log", "partition", "offset", "ts", "key", "value")
+    null_field = F.col("partition").isNull() | F.col("offset").isNull() | F.col("ts").isNull()
+    per_id = df.groupBy("log", "partition", "offset").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.when(null_field, 1).otherwise(0)).alias("null_rows"),
+        F.count_distinct(F.struct("key", "value", "ts")).alias("versions"),
+        F.min("ts").alias("ts"),
     )
-    keyed = df.where(F.col("partition").isNotNull() & F.col("offset").isNotNull())
-    repeats = (
-        keyed.groupBy("log", "partition", "offset")
-        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct(F.struct("key", "value", "ts")).alias("versions"))
-        .where((F.col("n") > 1) & (F.col("versions") > 1))
-        .groupBy("log")
-        .agg(F.count(F.lit(1)).alias("conflicting_repeats"))
+    keyed = F.col("partition").isNotNull() & F.col("offset").isNotNull()
+    start, end = instant_lit(span_start), instant_lit(span_end)
+    totals = per_id.groupBy("log").agg(
+        F.sum("n").cast("bigint").alias("rows"),
+        F.sum("null_rows").cast("bigint").alias("null_envelope"),
+        F.sum(F.when(keyed & (F.col("n") > 1) & (F.col("versions") > 1), 1).otherwise(0))
+        .cast("bigint")
+        .alias("conflicting_repeats"),
+        F.sum(F.when(keyed & F.col("ts").isNotNull() & ((F.col("ts") < start) | (F.col("ts") >= end)), 1).otherwise(0))
+        .cast("bigint")
+        .alias("out_of_span"),
     )
-    records = keyed.where(F.col("ts").isNotNull()).select("log", "partition", "offset", "ts")
+    records = per_id.where(keyed & F.col("ts").isNotNull()).select("log", "partition", "offset", "ts")
     with_prev = running(
         records,
         keys=["log", "partition"],
         order=["offset"],
         measures=[Measure("prev_ts", "last", "ts", "before")],
-        slice_col=offset_slice(records),
-        distinct_on=["offset"],
+        slice_col=offset_slice(_all_logs(spark, source, spread=False).select("offset")),
     )
-    start, end = instant_lit(span_start), instant_lit(span_end)
-    per_record = with_prev.groupBy("log").agg(
-        F.sum(F.when(F.col("ts") < F.col("prev_ts"), 1).otherwise(0)).cast("bigint").alias("ts_regressions"),
-        F.sum(F.when((F.col("ts") < start) | (F.col("ts") >= end), 1).otherwise(0)).cast("bigint").alias("out_of_span"),
+    regressions = with_prev.groupBy("log").agg(
+        F.sum(F.when(F.col("ts") < F.col("prev_ts"), 1).otherwise(0)).cast("bigint").alias("ts_regressions")
     )
-    out = totals.join(repeats, "log", "left").join(per_record, "log", "left")
+    out = totals.join(regressions, "log", "left")
     return out.select(
         "log",
         "rows",
         "null_envelope",
-        F.coalesce(F.col("conflicting_repeats"), F.lit(0)).cast("bigint").alias("conflicting_repeats"),
+        "conflicting_repeats",
         F.coalesce(F.col("ts_regressions"), F.lit(0)).cast("bigint").alias("ts_regressions"),
-        F.coalesce(F.col("out_of_span"), F.lit(0)).cast("bigint").alias("out_of_span"),
+        "out_of_span",
     )
 
-
-def distinct_log(spark: SparkSession, source: str, log: str) -> DataFrame:
-    return distinct_records(read_log(spark, source, log))
