@@ -36,7 +36,7 @@ def vote_model(value):
     return ("valid" if colour in ALLOWED_COLOURS else "dropped", user, colour, None)
 
 
-LINE_ALPHABET = st.sampled_from([" ", " ", "a", "B", "\t", "\n", "é", ",", "!", "Kafka"])
+LINE_ALPHABET = st.sampled_from([" ", " ", "a", "B", "\t", "\n", "é", ",", "!", "Tide"])
 lines = st.lists(st.lists(LINE_ALPHABET, max_size=12).map("".join), min_size=1, max_size=60)
 VOTE_ALPHABET = st.sampled_from([",", ",", "Red", "blue", "GREEN", "u", " ", "x", "\t"])
 votes = st.lists(st.one_of(st.none(), st.lists(VOTE_ALPHABET, max_size=8).map("".join)), min_size=1, max_size=60)

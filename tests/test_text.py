@@ -25,19 +25,19 @@ def test_lower_is_locale_free_unicode(spark):
 
 
 def test_golden_counts_and_changelog(spark, scratch):
-    src = write_logs(spark, scratch, {"text_lines": records(["testing Kafka Streams", "testing Kafka again"])})
+    src = write_logs(spark, scratch, {"text_lines": records(["testing Tide Streams", "testing Tide again"])})
     got = {r.word: r["count"] for r in words.word_count(spark, src).collect()}
-    assert got == {"testing": 2, "kafka": 2, "streams": 1, "again": 1}
+    assert got == {"testing": 2, "tide": 2, "streams": 1, "again": 1}
     log = words.word_count_changelog(spark, src).orderBy("offset", "pos").collect()
     assert [(r.word, r["count"]) for r in log] == [
-        ("testing", 1), ("kafka", 1), ("streams", 1), ("testing", 2), ("kafka", 2), ("again", 1)
+        ("testing", 1), ("tide", 1), ("streams", 1), ("testing", 2), ("tide", 2), ("again", 1)
     ]
 
 
 def test_repeated_word_in_one_line_counts_up(spark, scratch):
-    src = write_logs(spark, scratch, {"text_lines": records(["KAFKA kafka Kafka"])})
+    src = write_logs(spark, scratch, {"text_lines": records(["TIDE tide Tide"])})
     log = words.word_count_changelog(spark, src).orderBy("pos").collect()
-    assert [(r.word, r["count"]) for r in log] == [("kafka", 1), ("kafka", 2), ("kafka", 3)]
+    assert [(r.word, r["count"]) for r in log] == [("tide", 1), ("tide", 2), ("tide", 3)]
 
 
 def test_repeats_nulls_and_empty_lines(spark, scratch):

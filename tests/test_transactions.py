@@ -14,6 +14,7 @@ def _tx(client, amount, time):
     return '{"client":"%s","amount":%s,"time":"%s"}' % (client, amount, time)
 
 
+# Transactions made up for the test: repeats, a late one, a pre-epoch time, a 32-bit overflow.
 FOLD = [
     ("a", _tx("a", 10, "2024-01-01T10:00:00Z")),
     ("a", _tx("a", 10, "2024-01-01T10:00:00Z")),
@@ -45,6 +46,7 @@ def test_balance_changelog_and_json(spark, scratch):
     assert late == [(2, 3_600_000)]
 
 
+# Amount texts, some deliberately malformed, made up for the test.
 AMOUNTS = ["7.9", '"7"', '"7.9"', "-7.9", "true", "false", "null", '"x"', "[1]", '{"v":1}', '" 12 "', "1e3", '"5\\n"']
 
 
@@ -55,6 +57,7 @@ def test_amount_coercion(spark, scratch):
     assert got == [7, 7, 7, -7, 1, 0, 0, 0, 0, 0, 12, 1000, 5]
 
 
+# Unreadable payloads, deliberately corrupted and made up for the test.
 REJECTS = [
     ("k", "not json"),
     ("k", "[1, 2]"),
