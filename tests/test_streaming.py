@@ -167,3 +167,26 @@ def test_bounded_dedupe_state_matches_batch_on_ordered_input(spark, split_source
     )
     want = balances.account_balance_changelog(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+@pytest.mark.parametrize(
+    "stream,batch",
+    [
+        (pipelines.word_count_stream, words.word_count),
+        (pipelines.latest_vote_stream, votes.latest_vote_count),
+        (pipelines.account_balance_stream, balances.account_balance_changelog),
+        (pipelines.transaction_ingest_stream, balances.transaction_ingest),
+        (merge.user_profile_merge, None),
+    ],
+    ids=lambda f: getattr(f, "__name__", "table"),
+)
+def test_streams_equal_batch_on_odd_rows(spark, data_dir, tmp_path, stream, batch):
+    source = os.path.join(data_dir, "odd")
+    if not os.path.isdir(source):
+        pytest.skip("no odd-rows folder")
+    got = stream(spark, source, output=str(tmp_path))
+    if batch is None:
+        want = enrichment.user_profile_table(spark, source).select("key", "value")
+    else:
+        want = batch(spark, source)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
