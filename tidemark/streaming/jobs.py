@@ -106,24 +106,31 @@ def run_to_end(*writers) -> None:
         q.awaitTermination()
 
 
-def _committed_attempts(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """For each ``<prefix>=<n>`` folder, the path of its first committed attempt."""
+def committed_attempt(spark: SparkSession, target: str) -> str | None:
+    """The first committed ``attempt=<k>`` under ``target``, or None."""
+    if not path_exists(spark, target):
+        return None
+    fs, root = _hadoop_fs(spark, target)
+    attempts = []
+    for entry in fs.listStatus(root):
+        name = entry.getPath().getName()
+        if entry.isDirectory() and name.startswith("attempt=") and path_exists(spark, f"{target}/{name}/_SUCCESS"):
+            attempts.append(int(name.split("=", 1)[1]))
+    return f"{target}/attempt={min(attempts)}" if attempts else None
+
+
+def committed_paths(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
+    """For each ``<prefix>=<n>`` folder written by :func:`commit_once`, its committed attempt."""
     if not path_exists(spark, folder):
         return {}
     fs, root = _hadoop_fs(spark, folder)
     found = {}
     for entry in fs.listStatus(root):
         name = entry.getPath().getName()
-        if not (entry.isDirectory() and name.startswith(prefix + "=")):
-            continue
-        attempts = []
-        for attempt in fs.listStatus(entry.getPath()):
-            aname = attempt.getPath().getName()
-            if attempt.isDirectory() and aname.startswith("attempt="):
-                if path_exists(spark, f"{folder}/{name}/{aname}/_SUCCESS"):
-                    attempts.append(int(aname.split("=", 1)[1]))
-        if attempts:
-            found[int(name.split("=", 1)[1])] = f"{folder}/{name}/attempt={min(attempts)}"
+        if entry.isDirectory() and name.startswith(prefix + "="):
+            attempt = committed_attempt(spark, f"{folder}/{name}")
+            if attempt:
+                found[int(name.split("=", 1)[1])] = attempt
     return found
 
 
@@ -134,11 +141,12 @@ def commit_once(df: DataFrame, folder: str, prefix: str, number: int) -> None:
     marker makes it count.  A retry after a crash finds the committed attempt
     and skips the write, or, if the crash came before the commit, writes a
     fresh attempt next to the partial one.  Nothing is deleted or replaced;
-    readers take the first committed attempt.
+    readers take the first committed attempt.  Only this number's folder is
+    listed, so the cost of a commit does not grow with the job's history.
     """
     spark = df.sparkSession
     target = f"{folder}/{prefix}={number}"
-    if number in _committed_attempts(spark, folder, prefix):
+    if committed_attempt(spark, target):
         return
     attempt = 0
     if path_exists(spark, target):
@@ -147,11 +155,6 @@ def commit_once(df: DataFrame, folder: str, prefix: str, number: int) -> None:
     df.write.parquet(f"{target}/attempt={attempt}")
 
 
-def committed_paths(spark: SparkSession, folder: str, prefix: str) -> dict[int, str]:
-    """Committed ``<prefix>=<n>`` outputs of :func:`commit_once`, by number."""
-    return _committed_attempts(spark, folder, prefix)
-
-
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch to ``<folder>/batch_id=<n>`` exactly once (see :func:`commit_once`)."""
     commit_once(df, folder, "batch_id", batch_id)

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.time import EPOCH
 from tidemark.sources.logs import LOG_ORDER, distinct_stream, read_log_stream
-from tidemark.streaming.jobs import StreamJob, commit_once, committed_paths, run_to_end
+from tidemark.streaming.jobs import StreamJob, commit_once, committed_attempt, committed_paths, run_to_end
 from tidemark.streaming.pipelines import _transaction_stream
 
 BALANCES = T.StructType(
@@ -42,7 +42,15 @@ def committed_versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_version(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The latest committed version of ``table`` (below ``before`` if given); empty if none."""
+    """The latest committed version of ``table`` (below ``before`` if given); empty if none.
+
+    While merging batch ``n``, the previous version is normally ``n - 1``, which
+    is checked first, so a merge does not list the table's whole history.
+    """
+    if before is not None and before > 0:
+        previous = committed_attempt(spark, f"{table}/version={before - 1}")
+        if previous:
+            return spark.read.schema(schema).parquet(previous)
     paths = committed_paths(spark, table, "version")
     versions = [v for v in sorted(paths) if before is None or v < before]
     if not versions:
