@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from tidemark.functions.text import line_words
 from tidemark.functions.transactions import parse_transactions
 from tidemark.functions.votes import parse_votes
-from tidemark.plans.enrichment import enriched_value, user_profile_table
+from tidemark.plans.enrichment import enriched_value
 from tidemark.plans.words import NULL_LINE
 from tidemark.sources.logs import ENVELOPE, RECORD_ID, distinct_stream, read_log_stream
 from tidemark.streaming.jobs import (
@@ -392,23 +392,38 @@ def enrich_purchases_stream(spark: SparkSession, source: str, output: str | None
     return read_sink(spark, job.folder("enriched"), ENRICHED).select(*ENRICHED.fieldNames())
 
 
+def user_table_job(job: StreamJob) -> StreamJob:
+    """The job that keeps the live user table for ``job``, under the same root."""
+    return StreamJob(job.spark, "user_table", job.source, f"{job.root}/user_table", job.dedupe_horizon)
+
+
 def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Enrich each micro-batch of purchases against the user table as it stands then.
 
-    The user table is rebuilt from the profile log at every trigger, so it
-    reflects whatever a separate writer has appended to that log meanwhile;
-    a purchase sees the table of the trigger it arrives in.
+    The user table is kept by its own stream (the merge job of
+    :mod:`tidemark.streaming.merge`, under ``<root>/user_table``), which
+    upserts and deletes per micro-batch; each purchase batch reads its latest
+    committed version, as a lookup against a table replicated from its own
+    reader.  A purchase sees the table as of the trigger it arrives in.  In a
+    long-running deployment the two streams run side by side; here the table
+    is first brought up to date, then the purchases are enriched.
     """
+    from tidemark.streaming.merge import USERS, read_version, run_user_profile_merge
+
     spark = job.spark
-    source = job.source
-    purchases = read_log_stream(spark, source, "user_purchases", max_files_per_trigger).where(
+    users = user_table_job(job)
+    run_user_profile_merge(users, max_files_per_trigger)
+    table_folder = users.folder("users")
+    purchases = read_log_stream(spark, job.source, "user_purchases", max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
     purchases = distinct_stream(purchases, horizon=job.dedupe_horizon)
     folder = job.folder("enriched")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        table = user_profile_table(batch.sparkSession, source).select("key", F.col("value").alias("profile"))
+        table = read_version(batch.sparkSession, table_folder, USERS).select(
+            "key", F.col("value").alias("profile")
+        )
         joined = batch.join(table, "key", "left")
         sinks = F.when(F.col("profile").isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(
             F.array(F.lit("left"))
