@@ -96,3 +96,14 @@ def test_daily_balance_carries_quiet_days(spark, scratch):
         ("a", "2026-02-01", 1, 5), ("a", "2026-02-02", 1, 5), ("a", "2026-02-03", 2, 12),
         ("a", "2026-02-04", 2, 12), ("b", "2026-02-04", 1, 1),
     ]
+
+
+def test_strict_parsing_fails_on_a_reject(spark, scratch):
+    import pytest
+
+    from tidemark.functions.transactions import parse_transactions
+    from tidemark.sources.logs import read_log
+
+    src = write_logs(spark, scratch, {"bank_transactions": records(REJECTS[:1], key="pairs")})
+    with pytest.raises(Exception, match="invalid_json"):
+        parse_transactions(read_log(spark, src, "bank_transactions"), strict=True).collect()

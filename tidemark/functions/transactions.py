@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.rows import parse_once
+from tidemark.functions.rows import fail_on_reason, parse_once
 from tidemark.functions.time import iso_millis
 
 # Reasons a transaction record is quarantined, in the order they are tested.
@@ -25,7 +25,7 @@ TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?Z\z"
 NUMERIC_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 
-def parse_transactions(df: DataFrame) -> DataFrame:
+def parse_transactions(df: DataFrame, strict: bool = False) -> DataFrame:
     """Type the records of a transaction log.
 
     Adds ``status`` (``skipped`` for a null key or value, ``rejected`` or
@@ -36,7 +36,8 @@ def parse_transactions(df: DataFrame) -> DataFrame:
 
     The payload is parsed once into a variant; fields are read with typed
     ``try_variant_get`` calls.  A field holds a JSON string exactly when its
-    JSON text starts with a quote.
+    JSON text starts with a quote.  With ``strict``, the first unreadable
+    record fails the job instead of being quarantined.
     """
     parsed = df.withColumn("_doc", F.expr("try_parse_json(value)"))
     parsed = parsed.withColumns(
@@ -100,6 +101,8 @@ def parse_transactions(df: DataFrame) -> DataFrame:
         }
     )
     out = out.drop("_doc", "_is_object", "_amount_field", "_time_field", "_client_field", "_time_text", "_time", "_amount_text")
+    if strict:
+        out = fail_on_reason(out)
     return parse_once(out)
 
 
