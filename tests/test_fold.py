@@ -71,7 +71,7 @@ def test_custom_fold_batch(spark, data_dir):
 def test_custom_fold_stream(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
     use_rocksdb_state(spark)
-    from tidemark.streaming.pipelines import _transaction_stream
+    from tidemark.streaming.streams import _transaction_stream
 
     parsed = _transaction_stream(spark, source, None)
     accepted = parsed.where(F.col("status") == "accepted").select(

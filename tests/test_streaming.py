@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import balances, enrichment, votes, words
 from tidemark.sources.logs import read_log
-from tidemark.streaming import merge, pipelines
+from tidemark.streaming import merge, streams
 from tidemark.streaming.jobs import StreamJob
 
 CHUNKS = 3
@@ -56,8 +56,8 @@ def split_source(spark, data_dir, tmp_path_factory):
 def test_word_changelog_stream_equals_batch(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "t", split, str(tmp_path))
-    pipelines.run_word_count_changelog_stream(job, max_files_per_trigger=1)
-    got = pipelines.read_sink(spark, job.folder("changelog"), pipelines.OCCURRENCE_COUNTS)
+    streams.run_word_count_changelog_stream(job, max_files_per_trigger=1)
+    got = streams.read_sink(spark, job.folder("changelog"), streams.OCCURRENCE_COUNTS)
     want = words.word_count_changelog(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
@@ -65,14 +65,14 @@ def test_word_changelog_stream_equals_batch(spark, split_source, tmp_path):
 def test_vote_changelog_stream_equals_batch(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "t", split, str(tmp_path))
-    pipelines.run_latest_vote_changelog_stream(job, max_files_per_trigger=1)
-    got = pipelines.read_sink(spark, job.folder("changelog"), pipelines.VOTE_COUNTS)
+    streams.run_latest_vote_changelog_stream(job, max_files_per_trigger=1)
+    got = streams.read_sink(spark, job.folder("changelog"), streams.VOTE_COUNTS)
     want = votes.latest_vote_changelog(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
     job2 = StreamJob(spark, "t2", split, str(tmp_path / "counts"))
-    pipelines.run_latest_vote_stream(job2, max_files_per_trigger=1)
-    last = pipelines._last_per_key(
-        pipelines.read_batches(spark, job2.folder("changelog"), pipelines.COLOUR_TOTALS), "colour", "count"
+    streams.run_latest_vote_stream(job2, max_files_per_trigger=1)
+    last = streams._last_per_key(
+        streams.read_batches(spark, job2.folder("changelog"), streams.COLOUR_TOTALS), "colour", "count"
     )
     final = votes.latest_vote_count(spark, single)
     assert _rows(last, final.columns) == _rows(final, final.columns)
@@ -81,8 +81,8 @@ def test_vote_changelog_stream_equals_batch(spark, split_source, tmp_path):
 def test_balance_stream_and_merge_equal_batch(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "t", split, str(tmp_path / "fold"))
-    pipelines.run_account_balance_stream(job, max_files_per_trigger=1)
-    got = pipelines.read_sink(spark, job.folder("changelog"), pipelines.BALANCE_UPDATES).withColumn(
+    streams.run_account_balance_stream(job, max_files_per_trigger=1)
+    got = streams.read_sink(spark, job.folder("changelog"), streams.BALANCE_UPDATES).withColumn(
         "time", F.timestamp_micros("time_us")
     )
     want = balances.account_balance_changelog(spark, single)
@@ -98,8 +98,8 @@ def test_balance_stream_and_merge_equal_batch(spark, split_source, tmp_path):
 def test_enrichment_stream_and_user_merge_equal_batch(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "t", split, str(tmp_path / "enrich"))
-    pipelines.run_enrich_purchases_stream(job, max_files_per_trigger=1)
-    got = pipelines.read_sink(spark, job.folder("enriched"), pipelines.ENRICHED)
+    streams.run_enrich_purchases_stream(job, max_files_per_trigger=1)
+    got = streams.read_sink(spark, job.folder("enriched"), streams.ENRICHED)
     left = enrichment.enrich_purchases_asof_left(spark, single).withColumn("sink", F.lit("left"))
     inner = enrichment.enrich_purchases_asof_inner(spark, single).withColumn("sink", F.lit("inner"))
     want = left.unionByName(inner)
@@ -114,29 +114,29 @@ def test_enrichment_stream_and_user_merge_equal_batch(spark, split_source, tmp_p
 def test_word_count_resumes_after_stop(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "restart", split, str(tmp_path))
-    lines = pipelines._line_stream(spark, split, 1)
+    lines = streams._line_stream(spark, split, 1)
     counts = (
         lines.where(F.col("value").isNotNull())
-        .select(F.explode(pipelines.line_words(F.col("value"))).alias("word"))
+        .select(F.explode(streams.line_words(F.col("value"))).alias("word"))
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    query = pipelines._batch_sink(counts, job, "changelog").trigger(processingTime="1 second").start()
+    query = streams._batch_sink(counts, job, "changelog").trigger(processingTime="1 second").start()
     deadline = time.time() + 120
     while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
         time.sleep(0.2)
     query.stop()  # stopped part-way through the input
     for _ in range(2):
-        pipelines.run_word_count_stream(job, max_files_per_trigger=1)
-    got = pipelines.word_totals_from_changelog(job)
+        streams.run_word_count_stream(job, max_files_per_trigger=1)
+    got = streams.word_totals_from_changelog(job)
     want = words.word_count(spark, single)
     assert _rows(got, ["word", "count"]) == _rows(want, ["word", "count"])
 
 
 def test_log_roundtrip_retry_adds_nothing(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.001")
-    first = pipelines.log_roundtrip(spark, src, "user_profiles", output=str(tmp_path)).count()
-    again = pipelines.log_roundtrip(spark, src, "user_profiles", output=str(tmp_path)).count()
+    first = streams.log_roundtrip(spark, src, "user_profiles", output=str(tmp_path)).count()
+    again = streams.log_roundtrip(spark, src, "user_profiles", output=str(tmp_path)).count()
     want = read_log(spark, src, "user_profiles").dropDuplicates(["partition", "offset"]).count()
     assert first == again == want
 
@@ -161,8 +161,8 @@ def test_commit_once_survives_a_partial_attempt(spark, tmp_path):
 def test_bounded_dedupe_state_matches_batch_on_ordered_input(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "bounded", split, str(tmp_path), dedupe_horizon="1 day")
-    pipelines.run_account_balance_stream(job, max_files_per_trigger=1)
-    got = pipelines.read_sink(spark, job.folder("changelog"), pipelines.BALANCE_UPDATES).withColumn(
+    streams.run_account_balance_stream(job, max_files_per_trigger=1)
+    got = streams.read_sink(spark, job.folder("changelog"), streams.BALANCE_UPDATES).withColumn(
         "time", F.timestamp_micros("time_us")
     )
     want = balances.account_balance_changelog(spark, single)
@@ -172,10 +172,10 @@ def test_bounded_dedupe_state_matches_batch_on_ordered_input(spark, split_source
 @pytest.mark.parametrize(
     "stream,batch",
     [
-        (pipelines.word_count_stream, words.word_count),
-        (pipelines.latest_vote_stream, votes.latest_vote_count),
-        (pipelines.account_balance_stream, balances.account_balance_changelog),
-        (pipelines.transaction_ingest_stream, balances.transaction_ingest),
+        (streams.word_count_stream, words.word_count),
+        (streams.latest_vote_stream, votes.latest_vote_count),
+        (streams.account_balance_stream, balances.account_balance_changelog),
+        (streams.transaction_ingest_stream, balances.transaction_ingest),
         (merge.user_profile_merge, None),
     ],
     ids=lambda f: getattr(f, "__name__", "table"),

@@ -14,18 +14,18 @@ import argparse
 from pyspark.sql import SparkSession
 
 from tidemark.plans.jobs import JOBS, run_job
-from tidemark.streaming import merge, pipelines
+from tidemark.streaming import merge, streams
 from tidemark.streaming.jobs import StreamJob
 
 STREAMS = {
-    "word_count_stream": pipelines.run_word_count_stream,
-    "word_count_changelog_stream": pipelines.run_word_count_changelog_stream,
-    "latest_vote_stream": pipelines.run_latest_vote_stream,
-    "latest_vote_changelog_stream": pipelines.run_latest_vote_changelog_stream,
-    "account_balance_stream": pipelines.run_account_balance_stream,
-    "transaction_ingest_stream": pipelines.run_transaction_ingest_stream,
-    "enrich_purchases_stream": pipelines.run_enrich_purchases_stream,
-    "enrich_purchases_live": pipelines.run_enrich_purchases_live,
+    "word_count_stream": streams.run_word_count_stream,
+    "word_count_changelog_stream": streams.run_word_count_changelog_stream,
+    "latest_vote_stream": streams.run_latest_vote_stream,
+    "latest_vote_changelog_stream": streams.run_latest_vote_changelog_stream,
+    "account_balance_stream": streams.run_account_balance_stream,
+    "transaction_ingest_stream": streams.run_transaction_ingest_stream,
+    "enrich_purchases_stream": streams.run_enrich_purchases_stream,
+    "enrich_purchases_live": streams.run_enrich_purchases_live,
     "balance_table_merge": merge.run_balance_table_merge,
     "user_profile_merge": merge.run_user_profile_merge,
 }

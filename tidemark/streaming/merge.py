@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tidemark.functions.time import EPOCH
 from tidemark.sources.logs import LOG_ORDER, distinct_stream, read_log_stream
 from tidemark.streaming.jobs import StreamJob, commit_once, committed_attempt, committed_paths, run_to_end
-from tidemark.streaming.pipelines import _transaction_stream
+from tidemark.streaming.streams import _transaction_stream
 
 BALANCES = T.StructType(
     [
