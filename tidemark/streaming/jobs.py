@@ -82,6 +82,26 @@ class StreamJob:
     def checkpoint(self, part: str) -> str:
         return f"{self.root}/_checkpoints/{part}"
 
+    def state_partitions(self, logs: tuple[str, ...], bytes_per_partition: int = 256 << 20) -> int:
+        """Shuffle partitions for the job's stateful operators, sized from its input.
+
+        One partition per ``bytes_per_partition`` of the logs it reads, at
+        least the cluster's default parallelism and at most the session's
+        ``spark.sql.shuffle.partitions``.  Streaming queries cannot coalesce
+        partitions at run time and keep the count of their first start, so
+        it is chosen here.
+        """
+        spark = self.spark
+        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        size = 0
+        for log in logs:
+            path = os.path.join(self.source, f"{log}.parquet")
+            if path_exists(spark, path):
+                fs, p = _hadoop_fs(spark, path)
+                size += int(fs.getContentSummary(p).getLength())
+        wanted = max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_partition))
+        return max(1, min(cap, wanted))
+
     def folder(self, part: str) -> str:
         return f"{self.root}/{part}"
 
@@ -95,13 +115,24 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
 
 
-def run_to_end(*writers) -> None:
+def run_to_end(*writers, partitions: int | None = None) -> None:
     """Start stream writers with an ``availableNow`` trigger and wait for them.
 
     Each processes everything available at start in one or more micro-batches,
-    commits, and stops; a later run resumes from its checkpoint.
+    commits, and stops; a later run resumes from its checkpoint.  With
+    ``partitions``, the queries start with that many shuffle partitions (a
+    query that resumes keeps the count recorded in its checkpoint); the
+    session setting is restored once they have started.
     """
-    queries = [w.trigger(availableNow=True).start() for w in writers]
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions") if partitions and spark else None
+    if previous is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        queries = [w.trigger(availableNow=True).start() for w in writers]
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     for q in queries:
         q.awaitTermination()
 

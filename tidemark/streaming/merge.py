@@ -93,6 +93,7 @@ def run_balance_table_merge(job: StreamJob, max_files_per_trigger: int | None =
         rejects.writeStream.format("parquet")
         .option("path", job.folder("rejects"))
         .option("checkpointLocation", job.checkpoint("rejects")),
+        partitions=job.state_partitions(("bank_transactions",)),
     )
 
 
@@ -124,7 +125,10 @@ def run_user_profile_merge(job: StreamJob, max_files_per_trigger: int | None = N
         previous = read_version(batch.sparkSession, table, USERS, before=batch_id)
         _commit_version(merge_users(previous, batch), table, batch_id)
 
-    run_to_end(records.writeStream.foreachBatch(upsert).option("checkpointLocation", job.checkpoint("users")))
+    run_to_end(
+        records.writeStream.foreachBatch(upsert).option("checkpointLocation", job.checkpoint("users")),
+        partitions=job.state_partitions(("user_profiles",)),
+    )
 
 
 def user_profile_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

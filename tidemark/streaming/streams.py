@@ -155,7 +155,11 @@ def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = No
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    run_to_end(_file_sink(rejects, job, "rejects"), _batch_sink(counts, job, "changelog"))
+    run_to_end(
+        _file_sink(rejects, job, "rejects"),
+        _batch_sink(counts, job, "changelog"),
+        partitions=job.state_partitions(("text_lines",)),
+    )
 
 
 def word_totals_from_changelog(job: StreamJob) -> DataFrame:
@@ -198,7 +202,7 @@ def run_word_count_changelog_stream(job: StreamJob, max_files_per_trigger: int |
         outputMode="Append",
         timeMode="None",
     )
-    run_to_end(_file_sink(counted, job, "changelog"))
+    run_to_end(_file_sink(counted, job, "changelog"), partitions=job.state_partitions(("text_lines",)))
 
 
 def word_count_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -242,10 +246,11 @@ def run_latest_vote_stream(job: StreamJob, max_files_per_trigger: int | None = N
     parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     valid = parsed.where(F.col("status") == "valid").select("partition", "offset", "ts", "user", "colour")
     rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "value", "reason")
-    run_to_end(_file_sink(valid, job, "cleaned_votes"), _file_sink(rejects, job, "rejects"))
+    partitions = job.state_partitions(("colour_votes",))
+    run_to_end(_file_sink(valid, job, "cleaned_votes"), _file_sink(rejects, job, "rejects"), partitions=partitions)
     cleaned = spark.readStream.schema(CLEAN_VOTES).parquet(job.folder("cleaned_votes"))
     counts = _deltas(cleaned).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
-    run_to_end(_batch_sink(counts, job, "changelog"))
+    run_to_end(_batch_sink(counts, job, "changelog"), partitions=partitions)
 
 
 def latest_vote_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -276,7 +281,7 @@ def run_latest_vote_changelog_stream(job: StreamJob, max_files_per_trigger: int
         outputMode="Append",
         timeMode="None",
     )
-    run_to_end(_file_sink(counted, job, "changelog"))
+    run_to_end(_file_sink(counted, job, "changelog"), partitions=job.state_partitions(("colour_votes",)))
 
 
 def latest_vote_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -317,7 +322,11 @@ def run_account_balance_stream(job: StreamJob, max_files_per_trigger: int | None
         outputMode="Append",
         timeMode="None",
     )
-    run_to_end(_file_sink(folded, job, "changelog"), _file_sink(_rejected(parsed), job, "rejects"))
+    run_to_end(
+        _file_sink(folded, job, "changelog"),
+        _file_sink(_rejected(parsed), job, "rejects"),
+        partitions=job.state_partitions(("bank_transactions",)),
+    )
 
 
 def account_balance_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -334,7 +343,11 @@ def run_transaction_ingest_stream(job: StreamJob, max_files_per_trigger: int | N
     """Typed accepted transactions and quarantined rejects, each landed exactly once."""
     parsed = _transaction_stream(job.spark, job.source, max_files_per_trigger, job.dedupe_horizon)
     typed = parsed.where(F.col("status") == "accepted").select(*TYPED_TRANSACTIONS.fieldNames())
-    run_to_end(_file_sink(typed, job, "transactions"), _file_sink(_rejected(parsed), job, "rejects"))
+    run_to_end(
+        _file_sink(typed, job, "transactions"),
+        _file_sink(_rejected(parsed), job, "rejects"),
+        partitions=job.state_partitions(("bank_transactions",)),
+    )
 
 
 def transaction_ingest_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -382,7 +395,10 @@ def run_enrich_purchases_stream(job: StreamJob, max_files_per_trigger: int | Non
         "key",
         enriched_value(F.col("value"), F.col("profile")).alias("value"),
     )
-    run_to_end(_file_sink(enriched, job, "enriched", partition_by=["sink"]))
+    run_to_end(
+        _file_sink(enriched, job, "enriched", partition_by=["sink"]),
+        partitions=job.state_partitions(("user_profiles", "user_purchases")),
+    )
 
 
 def enrich_purchases_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -435,7 +451,8 @@ def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None
         write_batch_once(out, folder, batch_id)
 
     run_to_end(
-        purchases.writeStream.foreachBatch(enrich).option("checkpointLocation", job.checkpoint("enriched"))
+        purchases.writeStream.foreachBatch(enrich).option("checkpointLocation", job.checkpoint("enriched")),
+        partitions=job.state_partitions(("user_purchases",)),
     )
 
 
@@ -458,5 +475,5 @@ def log_roundtrip(spark: SparkSession, source: str, log: str = "text_lines", out
     """
     job = StreamJob(spark, f"log_roundtrip_{log}", source, output)
     records = distinct_stream(read_log_stream(spark, source, log))
-    run_to_end(_file_sink(records, job, "log"))
+    run_to_end(_file_sink(records, job, "log"), partitions=job.state_partitions((log,)))
     return read_sink(spark, job.folder("log"), ENVELOPE)
