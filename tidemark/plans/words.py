@@ -85,9 +85,10 @@ def approx_distinct_words(spark: SparkSession, source: str, rsd: float = 0.005)
     """distinct_words: HyperLogLog++ estimate of the number of distinct words.
 
     With ``rsd=0.005`` the estimate is within 3% with overwhelming probability;
-    the sketch is merged map-side, so only sketches cross the network.
+    the sketch is merged map-side, so only sketches cross the network.  A
+    repeated line cannot change the set of words, so repeats are not removed.
     """
-    words = occurrences(lines(spark, source))
+    words = occurrences(read_log(spark, source, LOG, spread=False))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
