@@ -1,4 +1,4 @@
-"""Keyed logs stored as Parquet: schema, batch and stream readers, writers.
+"""Keyed logs stored as Parquet: the envelope schema and batch and stream readers.
 
 A keyed log is an export of a message topic.  Every row carries the same
 envelope: ``partition`` and ``offset`` identify the record, ``ts`` is the time
@@ -11,8 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 ENVELOPE = T.StructType(
