@@ -51,8 +51,13 @@ def read_log(spark: SparkSession, source: str, log: str, spread: bool = True) ->
     df = spark.read.schema(ENVELOPE).parquet(log_path(source, log))
     if not spread:
         return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) plan the scan remotely.
+        return df
+    if splits < cores:
         df = df.repartition(cores, *RECORD_ID)
     return df
 
