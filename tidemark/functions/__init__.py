@@ -1,0 +1 @@
+"""Column expressions: word splitting, vote parsing, transaction typing and UTC time helpers."""

@@ -1,0 +1 @@
+"""Operators beyond the built-ins: skew-safe running aggregates and caller-defined folds."""

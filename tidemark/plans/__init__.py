@@ -1,0 +1 @@
+"""Batch queries per pipeline, their reference SQL, and batch jobs."""
