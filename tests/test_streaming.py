@@ -190,3 +190,34 @@ def test_streams_equal_batch_on_odd_rows(spark, data_dir, tmp_path, stream, batc
     else:
         want = batch(spark, source)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+
+
+def test_balance_stream_resumes_without_lost_or_repeated_updates(spark, split_source, tmp_path):
+    single, split = split_source
+    job = StreamJob(spark, "balance-restart", split, str(tmp_path))
+    use = streams._transaction_stream(spark, split, 1)
+    from tidemark.streaming.jobs import use_rocksdb_state
+    from tidemark.streaming.processors import BalanceFold
+
+    use_rocksdb_state(spark)
+    accepted = use.where(F.col("status") == "accepted").select(
+        "partition", "offset", "ts", F.unix_micros("ts").alias(streams.TS_US), "account", "amount",
+        F.unix_micros("time").alias("time_us"),
+    )
+    folded = accepted.groupBy("account").transformWithStateInPandas(
+        statefulProcessor=BalanceFold(order=[streams.TS_US, "partition", "offset"]),
+        outputStructType=streams.BALANCE_UPDATES,
+        outputMode="Append",
+        timeMode="None",
+    )
+    query = streams._file_sink(folded, job, "changelog").trigger(processingTime="1 second").start()
+    deadline = time.time() + 120
+    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
+        time.sleep(0.2)
+    query.stop()  # stopped after the first micro-batch, before the rest of the input
+    streams.run_account_balance_stream(job, max_files_per_trigger=1)
+    got = streams.read_sink(spark, job.folder("changelog"), streams.BALANCE_UPDATES).withColumn(
+        "time", F.timestamp_micros("time_us")
+    )
+    want = balances.account_balance_changelog(spark, single)
+    assert _rows(got, want.columns) == _rows(want, want.columns)
