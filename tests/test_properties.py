@@ -96,3 +96,52 @@ def test_running_matches_window(spark, data, rows_per_slice):
     assert sorted(tuple(r) for r in got.select("offset", "n", "s", "prev").collect()) == sorted(
         tuple(r) for r in want.collect()
     )
+
+
+# Interleaved profile records and purchases for a few users, made up for the test.
+events = st.lists(
+    st.tuples(
+        st.sampled_from(["profile", "profile", "purchase", "purchase", "purchase"]),
+        st.sampled_from(["u1", "u2", "guest"]),
+        st.one_of(st.none(), st.sampled_from(["A", "B", "C"])),
+        st.integers(min_value=0, max_value=20),
+    ),
+    min_size=1,
+    max_size=40,
+)
+
+
+def asof_model(rows):
+    """Per purchase, the latest profile record at or before it (profiles first at equal times)."""
+    ordered = sorted(rows, key=lambda r: (r[3], 0 if r[0] == "profile" else 1, r[4]))
+    current, out = {}, {}
+    for kind, user, value, _, offset in ordered:
+        if kind == "profile":
+            current[user] = value
+        elif value is not None:
+            profile = current.get(user)
+            out[offset] = f"Purchase={value},UserInfo=[{profile}]" if profile is not None else f"Purchase={value},UserInfo=null"
+    return out
+
+
+@settings(max_examples=6, deadline=None)
+@given(events)
+def test_asof_enrichment_matches_model(spark, tmp_path_factory, data):
+    import os
+
+    from tests.conftest import BASE, write_logs
+    from tidemark.plans.enrichment import enrich_purchases_asof_left
+
+    rows = [(kind, user, value, second, i) for i, (kind, user, value, second) in enumerate(data)]
+    logs = {"user_profiles": [], "user_purchases": []}
+    for kind, user, value, second, offset in rows:
+        name = "user_profiles" if kind == "profile" else "user_purchases"
+        logs[name].append((0, offset, BASE + dt.timedelta(seconds=second), user, value))
+    folder = str(tmp_path_factory.mktemp("asof"))
+    for name in logs:
+        if not logs[name]:
+            logs[name].append((9, 10_000, BASE, None, None))  # a keyless record, ignored by the join
+    src = write_logs(spark, folder, logs)
+    got = {r.offset: r.value for r in enrich_purchases_asof_left(spark, src).collect()}
+    assert got == asof_model(rows)
+    assert os.path.isdir(src)
