@@ -16,7 +16,9 @@ sum of two parts, both computed in parallel:
 The slice width is chosen from the data: the input's row count and time span
 give a width that holds about ``rows_per_slice`` rows of the whole log, so no
 slice of any key can exceed it.  The width is a scalar subquery, evaluated once
-when the query runs.
+when the query runs.  Both parts read one hash partitioning of the input by
+``(key, slice)``, which also removes repeated records; the per-slice totals
+are joined back to their rows.
 
 Supported measures, each over rows strictly before (``before``), up to and
 including (``through``) or strictly after (``after``) the current row:
@@ -177,6 +179,13 @@ def running(
     and those columns are collapsed to one first; exact copies always share a
     slice, so this costs no extra shuffle.  Pass ``keys=[]`` for one running
     aggregate over the whole input.
+
+    Key columns must not be null.  Select only the columns needed before
+    calling, since every input column travels through the shuffle, and give
+    derived measure inputs as expressions (a ``Measure`` column may be any
+    ``Column``) rather than as precomputed columns: the detail rows and the
+    slice totals then read the same shuffled data, and Spark runs that
+    shuffle once.
     """
     keys = list(keys)
     part = [*keys, SLICE]
