@@ -11,7 +11,9 @@ signatures that two unrelated sets share are few, since each covers many shingle
 Equal sets are one node from the start, however many documents have them.  All
 sets with a common signature are first compared with one of them, which joins
 nearly every group of copies by a number of comparisons in proportion to its
-size.  Only sets that are still in different components are then compared with each other.
+size.  Sets that are then still in different components, though they share a signature,
+are compared if they also share one of their rarest shingles.  Similar sets always
+do: they lack too few of each other's shingles to miss all of the rarest ones.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ from tidemark.llm.wordscan import BASE, NOT_SPACE, U64, grams, mix, slices, text
 
 CELLS = 3
 SUBSETS = list(combinations(range(CELLS), 2))
+# Counters for how frequent shingles are.
+BUCKETS = 1 << 18
 
 
 def most_different(size_a: int, size_b: int, percent: int) -> int:
@@ -93,43 +97,76 @@ def signatures(marks: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(found)
 
 
-def _sketches(k: int, percent: int):
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
-            for begin, end in slices(offsets):
-                own = offsets[begin : end + 1]
-                marks, first = shingle_sets(data[own[0] : own[-1]], own - own[0], k)
-                sums = np.append(np.zeros(1, U64), np.cumsum(mix(marks)))
-                each = [signatures(marks[a:b], percent) for a, b in zip(first[:-1], first[1:], strict=True)]
-                ends = np.append(0, np.cumsum([len(x) for x in each])).astype(np.int32)
-                part = batch.slice(begin, end - begin)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": part["doc_id"],
-                        "copy": part["copy"],
-                        "n_shingles": pa.array(np.diff(first), pa.int64()),
-                        "node": pa.array(mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)),
-                        "signatures": pa.ListArray.from_arrays(ends, np.concatenate(each).view(np.int64)),
-                    }
-                )
-
-    return sketch
+def _by_slice(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of batches, with the shingle sets of their texts end to end, their bounds, and a hash of each set."""
+    for batch in batches:
+        data, offsets = text_bytes(batch["text"])
+        for begin, end in slices(offsets):
+            own = offsets[begin : end + 1]
+            marks, first = shingle_sets(data[own[0] : own[-1]], own - own[0], k)
+            sums = np.append(np.zeros(1, U64), np.cumsum(mix(marks)))
+            yield batch.slice(begin, end - begin), marks, first, mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+
+
+def _nodes(k: int):
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, _, first, nodes in _by_slice(batches, k):
+            sizes = {"n_shingles": pa.array(np.diff(first), pa.int64()), "node": pa.array(nodes)}
+            yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "copy": part["copy"]} | sizes)
+
+    return measure
+
+
+def _signatures(k: int, percent: int):
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, marks, first, nodes in _by_slice(batches, k):
+            _, once = np.unique(nodes, return_index=True)  # copies in a row sign once
+            each = [signatures(marks[first[i] : first[i + 1]], percent) for i in once.tolist()]
+            found = np.concatenate([np.zeros(0, U64), *each]).view(np.int64)
+            owner = np.repeat(nodes[once], [len(x) for x in each])
+            yield pa.RecordBatch.from_pydict({"signature": pa.array(found), "node": pa.array(owner)})
+
+    return sign
 
 
 def _sets(k: int):
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = text_bytes(batch["text"])
-            for begin, end in slices(offsets):
-                own = offsets[begin : end + 1]
-                marks, first = shingle_sets(data[own[0] : own[-1]], own - own[0], k)
-                shingles = pa.ListArray.from_arrays(first.astype(np.int32), marks.view(np.int64))
-                yield pa.RecordBatch.from_pydict({"node": batch["node"].slice(begin, end - begin), "shingles": shingles})
+        for part, marks, first, _ in _by_slice(batches, k):
+            shingles = pa.ListArray.from_arrays(first.astype(np.int32), marks.view(np.int64))
+            yield pa.RecordBatch.from_pydict({"node": part["node"], "shingles": shingles})
 
     return build
 
 
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """node, group, size, shingle, short: the rarest shingles of each set, as many as a similar set can lack and one more.
+
+    ``short`` marks those that a set shares with any similar set at least as large.
+    How frequent shingles are is counted in a table of fixed size.  Its errors
+    change which shingles are chosen, but not that similar sets share one.
+    """
+    bucket = F.pmod("shingle", F.lit(BUCKETS)).cast("int").alias("bucket")
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket).count().toArrow()
+    counts = np.zeros(BUCKETS, np.int64)
+    counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
+    shared = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.zeros((5, 0), np.int64)]
+            for node, group, marks in zip(batch["node"].to_pylist(), batch["group"].to_pylist(), batch["shingles"], strict=True):
+                marks = marks.values.to_numpy()
+                n = len(marks)
+                lacking = n - -(-n * percent // 100) + 1
+                short = n - -(-2 * n * percent // (100 + percent)) + 1
+                marks = marks[np.lexsort((marks, shared.value[marks % BUCKETS]))[:lacking]]
+                rows.append(np.stack([np.full(lacking, node), np.full(lacking, group), np.full(lacking, n), marks, np.arange(lacking) < short]))
+            node, group, size, shingle, short = np.concatenate(rows, axis=1)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, (node, group, size, shingle, short.astype(bool)))], ["node", "group", "size", "shingle", "short"])
+
+    return sets.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, short boolean")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -151,47 +188,44 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     are kept apart by them.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
-    found = texts.mapInArrow(
-        _sketches(k, percent), "doc_id bigint, copy bigint, n_shingles bigint, node bigint, signatures array<bigint>"
-    )
-    found = saved(found)
-    nodes = found.where("n_shingles > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "copy")).alias("pick"), F.min_by("signatures", F.struct("doc_id", "copy")).alias("signatures")
-    )
+    found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint"))
+    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy")).alias("pick"))
     by_signature = Window.partitionBy("signature")
-    live = (
-        nodes.select("node", F.explode("signatures").alias("signature"))
+    live = saved(
+        texts.select("text")
+        .mapInArrow(_signatures(k, percent), "signature bigint, node bigint")
         .withColumns({"first": F.min("node").over(by_signature), "last": F.max("node").over(by_signature)})
         .where("first != last")
         .select("signature", "node", "first")
     )
-    live = saved(live)
     picks = nodes.join(live.select("node").distinct(), "node").select("node", "pick.*")
     sets = saved(texts.join(picks, ["doc_id", "copy"]).select("node", "text").mapInArrow(_sets(k), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
 
     tried = saved(live.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     links = saved(_similar(tried, sets, percent))
     groups = components(links)
-    # What is left: sets with a common signature that are in different components so far.
+    # What is left: sets that share a signature with a set of another component.
     rest = (
         live.join(groups, "node", "left")
         .withColumn("group", F.coalesce("component", "node"))
         .withColumns({"low": F.min("group").over(by_signature), "high": F.max("group").over(by_signature)})
         .where("low != high")
-        .select("signature", "node", "group")
+        .select("node", "group")
+        .distinct()
     )
-    rest = saved(rest)
+    rare = saved(_rarest(saved(sets.join(rest, "node")), percent))
+    smaller = F.struct("x.size", "x.node") < F.struct("y.size", "y.node")
     pairs = (
-        rest.alias("x")
-        .join(rest.alias("y"), "signature")
-        .where("x.node < y.node AND x.group != y.group")
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+        rare.where("short").alias("x")
+        .join(rare.alias("y"), "shingle")
+        .where(smaller & (F.col("x.group") != F.col("y.group")))
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
     more = saved(_similar(pairs, sets, percent))
     groups = components(links.union(more))
-    grouped = found.drop("signatures").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    grouped = found.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.where("component IS NOT NULL OR n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
         "doc_id", "copy", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
