@@ -139,9 +139,8 @@ def _sets(k: int):
 
 
 def _rarest(sets: DataFrame, percent: int) -> DataFrame:
-    """node, group, size, shingle, short: the rarest shingles of each set, as many as a similar set can lack and one more.
+    """node, group, size, shingle, rank: the rarest shingles of each set, as many as a similar set can lack and one more.
 
-    ``short`` marks those that a set shares with any similar set at least as large.
     How frequent shingles are is counted in a table of fixed size.  Its errors
     change which shingles are chosen, but not that similar sets share one.
     """
@@ -157,14 +156,13 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
             for node, group, marks in zip(batch["node"].to_pylist(), batch["group"].to_pylist(), batch["shingles"], strict=True):
                 marks = marks.values.to_numpy()
                 n = len(marks)
-                lacking = n - -(-n * percent // 100) + 1
-                short = n - -(-2 * n * percent // (100 + percent)) + 1
-                marks = marks[np.lexsort((marks, shared.value[marks % BUCKETS]))[:lacking]]
-                rows.append(np.stack([np.full(lacking, node), np.full(lacking, group), np.full(lacking, n), marks, np.arange(lacking) < short]))
-            node, group, size, shingle, short = np.concatenate(rows, axis=1)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, (node, group, size, shingle, short.astype(bool)))], ["node", "group", "size", "shingle", "short"])
+                most = n - -(-n * percent // 100) + 1
+                marks = marks[np.lexsort((marks, shared.value[marks % BUCKETS]))[:most]]
+                rows.append(np.stack([np.full(most, node), np.full(most, group), np.full(most, n), marks, np.arange(most)]))
+            columns = np.concatenate(rows, axis=1)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["node", "group", "size", "shingle", "rank"])
 
-    return sets.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, short boolean")
+    return sets.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, rank bigint")
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -214,12 +212,14 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         .distinct()
     )
     rare = saved(_rarest(saved(sets.join(rest, "node")), percent))
-    smaller = F.struct("x.size", "x.node") < F.struct("y.size", "y.node")
+    # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
+    common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
+    early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
     pairs = (
-        rare.where("short").alias("x")
+        rare.alias("x")
         .join(rare.alias("y"), "shingle")
-        .where(smaller & (F.col("x.group") != F.col("y.group")))
-        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .where(early & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group")))
+        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
