@@ -171,6 +171,20 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     )
 
 
+def mix_documents(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The rows of ``docs`` as often as the mix takes them: not at all, once or twice.
+
+    A document that the mix takes in part stays whole if that is at least half of it.
+    """
+    copies = F.round(F.col("taken") / F.greatest("size", F.lit(1))).cast("int")
+    turns = mixed(docs, block_words).groupBy("doc_id", "digest").agg(F.sum(copies).cast("int").alias("turns"))
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest")
+    ).dropDuplicates(["doc_id", "digest"])
+    both = rows.alias("x").join(turns.alias("y"), F.expr("x.doc_id <=> y.doc_id AND x.digest = y.digest"))
+    return both.select(F.explode(F.array_repeat("row", F.col("turns"))).alias("row")).select("row.*")
+
+
 def document_mix(spark: SparkSession, source: str) -> DataFrame:
     """doc_id, size, source_size, target, taken: the words that the mix takes from every document."""
     return mixed(read_table(spark, source, "documents")).drop("digest")

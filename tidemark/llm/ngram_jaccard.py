@@ -175,15 +175,15 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, copy, n_shingles, node, component_id: the group of similar documents that each row of ``docs`` is in.
+    """doc_id, copy, n_shingles, group, component_id: the group of similar documents that each row of ``docs`` is in.
 
     ``docs`` needs doc_id and text.  Texts are lower-cased (A-Z) and cut into
     words at spaces; a set holds the distinct ``k``-word shingles, or all words of a
     shorter text as one.  Documents link when their sets' Jaccard similarity is
     at least ``percent`` hundredths.  ``component_id`` is the smallest doc_id that
     links lead to.  A null text, or one without words, links with nothing.
-    ``copy`` is a hash of the text, and ``node`` one of its set; repeated rows and ids
-    are kept apart by them.
+    ``copy`` is a hash of the text, and ``group`` a number of the group, which tells groups
+    apart where ids repeat.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
     found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint"))
@@ -228,10 +228,24 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     grouped = found.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.where("component IS NOT NULL OR n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return grouped.join(smallest, "group", "left").select(
-        "doc_id", "copy", "n_shingles", "node", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
+        "doc_id", "copy", "n_shingles", "group", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
     )
 
 
 def document_groups(spark: SparkSession, source: str) -> DataFrame:
     """doc_id, n_shingles, component_id: documents linked by 90% of their three-word shingles."""
     return similar_groups(read_table(spark, source, "documents"), k=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def one_of_each(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` with the smallest doc_id of each group of similar documents.
+
+    See :func:`similar_groups` for what is similar.  Rows with the same id and text count as
+    one document.  Documents without words all stay.
+    """
+    groups = similar_groups(docs, k, percent)
+    first = groups.where("n_shingles > 0").groupBy("group").agg(F.min(F.struct("doc_id", "copy")).alias("first")).select("first.*")
+    first = first.union(groups.where("n_shingles = 0").select("doc_id", "copy").distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id", F.xxhash64("text").alias("copy"))
+    kept = rows.alias("x").join(first.alias("y"), F.expr("x.doc_id <=> y.doc_id AND x.copy = y.copy"), "left_semi")
+    return kept.dropDuplicates(["doc_id", "copy"]).select("row.*")
