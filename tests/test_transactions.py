@@ -47,14 +47,15 @@ def test_balance_changelog_and_json(spark, scratch):
 
 
 # Amount texts, some deliberately malformed, made up for the test.
-AMOUNTS = ["7.9", '"7"', '"7.9"', "-7.9", "true", "false", "null", '"x"', "[1]", '{"v":1}', '" 12 "', "1e3", '"5\\n"']
+AMOUNTS = ["7.9", '"7"', '"7.9"', "-7.9", "true", "false", "null", '"x"', "[1]", '{"v":1}', '" 12 "', "1e3", '"5\\n"',
+           '"0.99999999999"', '"-0.99999999999"', '".5"', '"12345678901234567.99999"', '"1.5e1"', '"99999999999999999999"']
 
 
 def test_amount_coercion(spark, scratch):
     rows = records([("k", _tx("k", a, "2024-01-01T00:00:00Z")) for a in AMOUNTS], key="pairs")
     src = write_logs(spark, scratch, {"bank_transactions": rows})
     got = [r.amount for r in balances.transaction_ingest(spark, src).orderBy("offset").collect()]
-    assert got == [7, 7, 7, -7, 1, 0, 0, 0, 0, 0, 12, 1000, 5]
+    assert got == [7, 7, 7, -7, 1, 0, 0, 0, 0, 0, 12, 1000, 5, 0, 0, 0, 12345678901234567, 15, 0]
 
 
 # Unreadable payloads, deliberately corrupted and made up for the test.
@@ -71,6 +72,11 @@ REJECTS = [
     ("k", _tx("k", 1, "2024-01-01T00:00:00Z\\n")),
     ("k", None),
     (None, "not json"),
+    ("k", _tx("k", 1, "2024-01-01T00:00:00Z") + " trailing"),
+    ("k", _tx("k", 1, "2024-01-01T00:00:00Z") + "}"),
+    ("k", _tx("k", 1, "2024-01-01T00:00:00Z") + "] ["),
+    ("k", _tx("k", 1, "2024-01-01T00:00:00Z") + ',"w":1'),
+    ("k", '{"amount":1,"amount":2,"time":"2024-01-01T00:00:00Z"}'),
 ]
 
 
@@ -80,6 +86,7 @@ def test_rejects_first_reason(spark, scratch):
     assert got == [
         (0, "invalid_json"), (1, "invalid_json"), (2, "invalid_json"), (3, "missing_amount"),
         (4, "missing_time"), (5, "bad_time"), (6, "bad_time"), (7, "bad_time"), (8, "bad_time"), (9, "bad_time"),
+        *[(i, "invalid_json") for i in range(12, 17)],
     ]
 
 
@@ -107,3 +114,22 @@ def test_strict_parsing_fails_on_a_reject(spark, scratch):
     src = write_logs(spark, scratch, {"bank_transactions": records(REJECTS[:1], key="pairs")})
     with pytest.raises(Exception, match="invalid_json"):
         parse_transactions(read_log(spark, src, "bank_transactions"), strict=True).collect()
+
+
+def test_times_print_in_utc_whatever_the_session_zone(spark):
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.time import iso_millis
+
+    # Both clock changes in New York, a fraction, and a time before the epoch.
+    wanted = {
+        "2026-11-01T05:30:00Z", "2026-11-01T06:30:00Z", "2026-03-08T02:30:00.007Z", "1969-12-31T23:59:59.999Z", "2024-02-29T00:00:00Z"
+    }
+    df = spark.createDataFrame([(t,) for t in wanted], "text string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = df.select(iso_millis(F.col("text").cast("timestamp"))).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert {r[0] for r in rows} == wanted

@@ -46,6 +46,10 @@ def iso_millis(ts: Column) -> Column:
     ``2024-01-01T10:00:00Z`` and ``2024-01-01T10:00:00.120Z``, as Java's
     ``Instant.toString`` prints millisecond instants.
     """
-    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), ts.cast("timestamp_ntz"))
-    text = F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss.SSS")
-    return F.concat(F.regexp_replace(text, r"\.000$", ""), F.lit("Z"))
+    ms = F.unix_millis(ts)
+    rest = F.pmod(ms, F.lit(DAY_MS))
+    day = F.date_from_unix_date(((ms - rest) / F.lit(DAY_MS)).cast("int"))
+    digits = lambda value, width: F.lpad(F.floor(value).cast("string"), width, "0")
+    clock = F.concat_ws(":", digits(rest / HOUR_MS, 2), digits(rest / 60_000 % 60, 2), digits(rest / 1000 % 60, 2))
+    fraction = F.when(rest % 1000 == 0, F.lit("")).otherwise(F.concat(F.lit("."), digits(rest % 1000, 3)))
+    return F.concat(day.cast("string"), F.lit("T"), clock, fraction, F.lit("Z"))

@@ -34,21 +34,24 @@ def parse_transactions(df: DataFrame, strict: bool = False) -> DataFrame:
     and ``time`` (cut to whole milliseconds, not floored).  Other columns are
     kept.
 
-    The payload is parsed once into a variant; fields are read with typed
+    The payload is parsed into a variant; fields are read with typed
     ``try_variant_get`` calls.  A field holds a JSON string exactly when its
-    JSON text starts with a quote.  With ``strict``, the first unreadable
+    JSON text starts with a quote.  The parser ignores text after a document, so
+    a payload counts only if it is also valid inside an object and inside an
+    array.  An object that names a field twice is ambiguous and rejected.  With ``strict``, the first unreadable
     record fails the job instead of being quarantined.
     """
-    parsed = df.withColumn("_doc", F.expr("try_parse_json(value)"))
+    inside = F.expr("""try_parse_json(concat('{"v":', value, '}'))""")
+    parsed = df.withColumn("_doc", F.when(F.expr("try_parse_json(concat('[', value, ']'))").isNotNull(), inside))
     parsed = parsed.withColumns(
         {
             # A parsable document whose text opens with a brace is an object.
             "_is_object": F.coalesce(
                 F.col("_doc").isNotNull() & F.col("value").rlike(r"^[ \t\n\r]*\{"), F.lit(False)
             ),
-            "_amount_field": F.expr("variant_get(_doc, '$.amount')"),
-            "_time_field": F.expr("variant_get(_doc, '$.time')"),
-            "_client_field": F.expr("variant_get(_doc, '$.client')"),
+            "_amount_field": F.expr("try_variant_get(_doc, '$.v.amount')"),
+            "_time_field": F.expr("try_variant_get(_doc, '$.v.time')"),
+            "_client_field": F.expr("try_variant_get(_doc, '$.v.client')"),
         }
     )
 
@@ -70,8 +73,8 @@ def parse_transactions(df: DataFrame, strict: bool = False) -> DataFrame:
         .when(F.col("_time_field").isNull(), F.lit(MISSING_TIME))
         .when(F.col("_time").isNull(), F.lit(BAD_TIME))
     )
-    # Numbers, booleans and integer strings convert directly; fractional and
-    # exponent strings go through a decimal; anything else is 0.
+    # Numbers, booleans and integer strings convert directly; of other numeric
+    # strings, the digits before the point count; anything else is 0.
     # Surrounding spaces and control characters (U+0000 to U+0020) are trimmed.
     amount_text = F.regexp_replace(
         F.expr("try_variant_get(_amount_field, '$', 'string')"), r"^[\x00-\x20]+|[\x00-\x20]+\z", ""
@@ -81,10 +84,8 @@ def parse_transactions(df: DataFrame, strict: bool = False) -> DataFrame:
         F.expr("try_variant_get(_amount_field, '$', 'bigint')"),
         F.when(
             is_text("_amount_field") & F.col("_amount_text").rlike(NUMERIC_TEXT),
-            F.coalesce(
-                F.expr("try_cast(try_cast(_amount_text as decimal(38, 10)) as bigint)"),
-                F.expr("try_cast(try_cast(_amount_text as double) as bigint)"),
-            ),
+            F.when(F.col("_amount_text").rlike("[eE]"), F.expr("try_cast(try_cast(_amount_text as double) as bigint)"))
+            .otherwise(F.expr("try_cast(regexp_extract(_amount_text, '^([+-]?[0-9]*)', 1) as bigint)")),
         ),
         F.lit(0),
     ).cast("bigint")
