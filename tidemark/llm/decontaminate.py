@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,12 +148,14 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], span:
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), F.col("text").alias("text"))
     for i in range(n_blocks):
         part = items.where(block == i).toArrow()
-        passages = spark.sparkContext.broadcast(Passages(part["item_id"].to_pylist(), part["text"].combine_chunks(), span))
+        passages = Passages(part["item_id"].to_pylist(), part["text"].combine_chunks(), span)
+        shared = spark.sparkContext.broadcast(cloudpickle.dumps(passages))
         last = i == n_blocks - 1
 
-        def scan(batches: Iterator[pa.RecordBatch], passages=passages, again=i > 0, last=last) -> Iterator[pa.RecordBatch]:
+        def scan(batches: Iterator[pa.RecordBatch], shared=shared, again=i > 0, last=last) -> Iterator[pa.RecordBatch]:
+            passages = cloudpickle.loads(shared.value)
             for batch in batches:
-                counts, hits, names = _scan(batch["text"], passages.value)
+                counts, hits, names = _scan(batch["text"], passages)
                 if again:
                     hits, names = _with_earlier(hits, names, batch)
                 columns = {"row": batch["row"]} | ({} if last else {"text": batch["text"]})

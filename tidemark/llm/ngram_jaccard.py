@@ -19,7 +19,6 @@ do: they lack too few of each other's shingles to miss all of the rarest ones.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +29,7 @@ from pyspark.sql import functions as F
 from tidemark.checkpoints import saved
 from tidemark.llm.components import components
 from tidemark.llm.tables import read_table
-from tidemark.llm.wordscan import BASE, NOT_SPACE, U64, grams, mix, slices, text_bytes, words_in
+from tidemark.llm.wordscan import BASE, NOT_SPACE, U64, Computed, grams, mix, slices, text_bytes, words_in
 
 CELLS = 3
 SUBSETS = list(combinations(range(CELLS), 2))
@@ -43,13 +42,17 @@ def most_different(size_a: int, size_b: int, percent: int) -> int:
     return (size_a + size_b) * (100 - percent) // (100 + percent)
 
 
-@cache
+_bands = Computed()
+
+
 def bands(percent: int) -> np.ndarray:
     """First sizes of the bands: each about (100 / percent)**2 times the one before."""
-    edges = [1]
-    while edges[-1] < 1 << 40:
-        edges.append(max(edges[-1] + 1, -(-edges[-1] * 10_000 // percent**2)))
-    return np.array(edges)
+    if percent not in _bands:
+        edges = [1]
+        while edges[-1] < 1 << 40:
+            edges.append(max(edges[-1] + 1, -(-edges[-1] * 10_000 // percent**2)))
+        _bands[percent] = np.array(edges)
+    return _bands[percent]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

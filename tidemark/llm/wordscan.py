@@ -43,7 +43,16 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 BYTE_VALUE = mix(np.arange(1, 257, dtype=U64) * U64(BASE))
-_powers = {}
+
+
+class Computed(dict):
+    """Values that each process computes for itself: none are sent along with a function."""
+
+    def __reduce__(self):
+        return Computed, ()
+
+
+_powers = Computed()
 
 
 def powers(base: int, n: int) -> np.ndarray:
