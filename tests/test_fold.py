@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from tidemark.functions.time import EPOCH
 from tidemark.operators.fold import custom_fold, custom_fold_stream
 from tidemark.plans import balances
-from tidemark.streaming.jobs import run_to_end, use_rocksdb_state
+from tidemark.streaming.jobs import StreamJob
 
 OUT = T.StructType(
     [
@@ -70,10 +70,10 @@ def test_custom_fold_batch(spark, data_dir):
 
 def test_custom_fold_stream(spark, data_dir, tmp_path):
     source = os.path.join(data_dir, "sf0.001")
-    use_rocksdb_state(spark)
+    job = StreamJob(spark, "fold", source, str(tmp_path / "job"), partitions=4)
     from tidemark.streaming.streams import _transaction_stream
 
-    parsed = _transaction_stream(spark, source, None)
+    parsed = _transaction_stream(job, None)
     accepted = parsed.where(F.col("status") == "accepted").select(
         "partition", "offset", F.unix_micros("ts").alias("ts_us"), "account", "amount",
         F.unix_micros("time").alias("time_us"),
@@ -82,7 +82,7 @@ def test_custom_fold_stream(spark, data_dir, tmp_path):
         accepted, ["account"], ["ts_us", "partition", "offset"], _balance_step, lambda: (0, 0, 0), STATE, OUT
     )
     out = str(tmp_path / "out")
-    run_to_end(
+    job.run(
         folded.writeStream.format("parquet").option("path", out).option("checkpointLocation", str(tmp_path / "cp"))
     )
     got = sorted(tuple(r) for r in spark.read.schema(OUT).parquet(out).collect())

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import time
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,27 +13,20 @@ from pyspark.sql import functions as F
 from tidemark.plans import balances, enrichment, votes, words
 from tidemark.sources.logs import read_log
 from tidemark.streaming import merge, streams
-from tidemark.streaming.jobs import StreamJob
+from tidemark.streaming.jobs import StreamJob, read_version, read_versions
 
 CHUNKS = 3
+LOGS = ["text_lines", "colour_votes", "bank_transactions", "user_profiles", "user_purchases"]
 
 
 def _split_logs(spark, source: str, folder: str, names) -> str:
-    """Copy logs as folders of ``CHUNKS`` files cut at the same times, written in time order.
+    """Copy logs as folders with a file for each log partition, written one after the other.
 
-    All logs share the cut points, so each micro-batch holds the same span of
-    log time from every log, as a time-ordered export lands.
+    The files overlap in log time, so records arrive far out of order.
     """
-    base = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
-    cuts = [base + dt.timedelta(days=30 * i / CHUNKS) for i in range(1, CHUNKS)]
-    edges = [None, *cuts, None]
-    for lo, hi in zip(edges, edges[1:]):
+    for i in range(CHUNKS):
         for name in names:
-            part = read_log(spark, source, name)
-            if lo is not None:
-                part = part.where(F.col("ts") >= F.lit(lo))
-            if hi is not None:
-                part = part.where(F.col("ts") < F.lit(hi))
+            part = read_log(spark, source, name).where(F.col("partition") % CHUNKS == i)
             part.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
         time.sleep(1.1)
     return folder
@@ -48,91 +41,118 @@ def split_source(spark, data_dir, tmp_path_factory):
     """The sf0.001 logs, and a copy of them split into time-ordered files."""
     folder = str(tmp_path_factory.mktemp("split-logs"))
     single = os.path.join(data_dir, "sf0.001")
-    return single, _split_logs(
-        spark, single, folder, ["text_lines", "colour_votes", "bank_transactions", "user_profiles", "user_purchases"]
-    )
+    return single, _split_logs(spark, single, folder, LOGS)
+
+
+CHANGELOGS = {
+    "words": (streams.run_word_count_changelog_stream, streams.OCCURRENCE_COUNTS, words.word_count_changelog),
+    "votes": (streams.run_latest_vote_changelog_stream, streams.VOTE_COUNTS, votes.latest_vote_changelog),
+    "balances": (streams.run_account_balance_stream, streams.BALANCE_UPDATES, balances.account_balance_changelog),
+}
+
+
+def _enriched(spark, source):
+    left = enrichment.enrich_purchases_asof_left(spark, source).withColumn("sink", F.lit("left"))
+    return left.unionByName(enrichment.enrich_purchases_asof_inner(spark, source).withColumn("sink", F.lit("inner")))
 
 
-def test_word_changelog_stream_equals_batch(spark, split_source, tmp_path):
+@pytest.mark.parametrize("name", CHANGELOGS)
+def test_changelog_streams_equal_batch_when_files_arrive_out_of_order(spark, split_source, tmp_path, name):
     single, split = split_source
-    job = StreamJob(spark, "t", split, str(tmp_path))
-    streams.run_word_count_changelog_stream(job, max_files_per_trigger=1)
-    got = streams.read_sink(spark, job.folder("changelog"), streams.OCCURRENCE_COUNTS)
-    want = words.word_count_changelog(spark, single)
+    run, schema, batch = CHANGELOGS[name]
+    job = StreamJob(spark, name, split, str(tmp_path), partitions=4)
+    run(job, max_files_per_trigger=1)
+    run(job, max_files_per_trigger=1)  # nothing new: nothing more is published
+    got, want = read_versions(spark, job.folder("changelog"), schema), batch(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
-def test_vote_changelog_stream_equals_batch(spark, split_source, tmp_path):
+def test_enrichment_stream_equals_batch_when_files_arrive_out_of_order(spark, split_source, tmp_path):
     single, split = split_source
-    job = StreamJob(spark, "t", split, str(tmp_path))
-    streams.run_latest_vote_changelog_stream(job, max_files_per_trigger=1)
-    got = streams.read_sink(spark, job.folder("changelog"), streams.VOTE_COUNTS)
-    want = votes.latest_vote_changelog(spark, single)
+    job = StreamJob(spark, "enrich", split, str(tmp_path), partitions=4)
+    streams.run_enrich_purchases_stream(job, max_files_per_trigger=1)
+    got, want = read_versions(spark, job.folder("changelog"), streams.ENRICHED), _enriched(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
-    job2 = StreamJob(spark, "t2", split, str(tmp_path / "counts"))
-    streams.run_latest_vote_stream(job2, max_files_per_trigger=1)
-    last = streams._last_per_key(
-        streams.read_batches(spark, job2.folder("changelog"), streams.COLOUR_TOTALS), "colour", "count"
-    )
-    final = votes.latest_vote_count(spark, single)
-    assert _rows(last, final.columns) == _rows(final, final.columns)
 
 
-def test_balance_stream_and_merge_equal_batch(spark, split_source, tmp_path):
-    single, split = split_source
-    job = StreamJob(spark, "t", split, str(tmp_path / "fold"))
-    streams.run_account_balance_stream(job, max_files_per_trigger=1)
-    got = streams.read_sink(spark, job.folder("changelog"), streams.BALANCE_UPDATES).withColumn(
-        "time", F.timestamp_micros("time_us")
+def _in_time_order(spark, source, folder, name):
+    """A log as a folder of files that follow one another in log time."""
+    log = read_log(spark, source, name)
+    cuts = [None, "2026-02-10T00:00:00Z", "2026-02-20T00:00:00Z", None]
+    for low, high in zip(cuts, cuts[1:]):
+        part = log.where(F.lit(True) if low is None else F.col("ts") >= F.lit(low).cast("timestamp"))
+        part = part.where(F.lit(True) if high is None else F.col("ts") < F.lit(high).cast("timestamp"))
+        part.coalesce(1).write.mode("append").parquet(os.path.join(folder, f"{name}.parquet"))
+        time.sleep(1.1)
+    return folder
+
+
+def test_running_job_publishes_as_partitions_catch_up(spark, split_source, tmp_path):
+    """Fed by a stream of the caller, stopped part-way, and then run to the end."""
+    single, _ = split_source
+    folder = _in_time_order(spark, single, str(tmp_path / "logs"), "colour_votes")
+    job = StreamJob(spark, "votes", folder, str(tmp_path / "job"), partitions=4)
+    stream = job.records("colour_votes", 1)
+    partitions = read_log(spark, single, "colour_votes").select("partition").distinct().count()
+    live = replace(
+        job, source=None, inputs={"colour_votes": stream}, trigger={"processingTime": "1 second"}, log_partitions=partitions, stop_after=2
     )
-    want = balances.account_balance_changelog(spark, single)
+    streams.run_latest_vote_changelog_stream(live)
+    assert read_versions(spark, job.folder("changelog"), streams.VOTE_COUNTS).count() > 0
+    streams.run_latest_vote_changelog_stream(job, max_files_per_trigger=1)
+    got, want = read_versions(spark, job.folder("changelog"), streams.VOTE_COUNTS), votes.latest_vote_changelog(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
-    merged = StreamJob(spark, "m", split, str(tmp_path / "merge"))
-    merge.run_balance_table_merge(merged, max_files_per_trigger=1)
-    table = merge.read_version(spark, merged.folder("balances"), merge.BALANCES)
-    final = balances.account_balance(spark, single)
-    assert _rows(table, final.columns) == _rows(final, final.columns)
-    assert len(merge.committed_versions(spark, merged.folder("balances"))) >= CHUNKS
 
 
-def test_enrichment_stream_and_user_merge_equal_batch(spark, split_source, tmp_path):
+def test_merged_tables_equal_batch(spark, split_source, tmp_path):
     single, split = split_source
-    job = StreamJob(spark, "t", split, str(tmp_path / "enrich"))
-    streams.run_enrich_purchases_stream(job, max_files_per_trigger=1)
-    got = streams.read_sink(spark, job.folder("enriched"), streams.ENRICHED)
-    left = enrichment.enrich_purchases_asof_left(spark, single).withColumn("sink", F.lit("left"))
-    inner = enrichment.enrich_purchases_asof_inner(spark, single).withColumn("sink", F.lit("inner"))
-    want = left.unionByName(inner)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
-    users = StreamJob(spark, "u", split, str(tmp_path / "users"))
+    merged = StreamJob(spark, "m", split, str(tmp_path / "merge"), partitions=4)
+    merge.run_balance_table_merge(merged, max_files_per_trigger=1)
+    table = read_version(spark, merged.folder("balances"), merge.BALANCES)
+    final = balances.account_balance(spark, single)
+    assert _rows(table, final.columns) == _rows(final, final.columns)
+    users = StreamJob(spark, "u", split, str(tmp_path / "users"), partitions=4)
     merge.run_user_profile_merge(users, max_files_per_trigger=1)
-    table = merge.read_version(spark, users.folder("users"), merge.USERS)
     final = enrichment.user_profile_table(spark, single).select("key", "value")
-    assert _rows(table, ["key", "value"]) == _rows(final, ["key", "value"])
+    assert _rows(merge.current_users(spark, users.folder("users")), ["key", "value"]) == _rows(final, ["key", "value"])
+
 
+def test_live_enrichment_uses_the_current_table(spark, data_dir, tmp_path):
+    source = os.path.join(data_dir, "sf0.001")
+    got = streams.enrich_purchases_live(spark, source, str(tmp_path))
+    want = enrichment.enrich_purchases_final_left(spark, source)
+    assert _rows(got.where("sink = 'left'"), want.columns) == _rows(want, want.columns)
 
-def test_word_count_resumes_after_stop(spark, split_source, tmp_path):
+
+def test_word_count_stops_part_way_and_resumes(spark, split_source, tmp_path):
     single, split = split_source
-    job = StreamJob(spark, "restart", split, str(tmp_path))
-    lines = streams._line_stream(spark, split, 1)
-    counts = (
-        lines.where(F.col("value").isNotNull())
-        .select(F.explode(streams.line_words(F.col("value"))).alias("word"))
-        .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    query = streams._batch_sink(counts, job, "changelog").trigger(processingTime="1 second").start()
-    deadline = time.time() + 120
-    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
-        time.sleep(0.2)
-    query.stop()  # stopped part-way through the input
-    for _ in range(2):
-        streams.run_word_count_stream(job, max_files_per_trigger=1)
-    got = streams.word_totals_from_changelog(job)
+    job = StreamJob(spark, "restart", split, str(tmp_path / "once"), partitions=4, stop_after=1)
+    streams.run_word_count_stream(job, max_files_per_trigger=1)
+    total = lambda df: df.agg(F.sum("count")).first()[0]
     want = words.word_count(spark, single)
+    assert 0 < total(streams.word_totals_from_changelog(job)) < total(want)
+    got = streams.word_count_restart(spark, split, str(tmp_path / "often"), runs=2)
     assert _rows(got, ["word", "count"]) == _rows(want, ["word", "count"])
 
 
+def test_streams_read_exactly_the_named_log_and_start_afresh(spark, tmp_path):
+    from tests.conftest import records, write_logs
+
+    folder = write_logs(spark, str(tmp_path / "a"), {"text_lines": records(["one two"])})
+    written = next(f for f in os.listdir(f"{folder}/text_lines.parquet") if f.endswith(".parquet"))
+    logs = tmp_path / "logs [1]"
+    logs.mkdir()
+    data = open(f"{folder}/text_lines.parquet/{written}", "rb").read()
+    (logs / "text_lines.parquet").write_bytes(data)
+    (logs / "text_lines.parquet.bak").write_bytes(data)
+    got = streams.word_count_stream(spark, str(logs))
+    assert _rows(got, ["word", "count"]) == {("one", 1): 1, ("two", 1): 1}
+    other = write_logs(spark, str(tmp_path / "b"), {"text_lines": records(["three"])})
+    written = next(f for f in os.listdir(f"{other}/text_lines.parquet") if f.endswith(".parquet"))
+    (logs / "text_lines.parquet").write_bytes(open(f"{other}/text_lines.parquet/{written}", "rb").read())
+    assert _rows(streams.word_count_stream(spark, str(logs)), ["word", "count"]) == {("three", 1): 1}
+
+
 def test_log_roundtrip_retry_adds_nothing(spark, data_dir, tmp_path):
     src = os.path.join(data_dir, "sf0.001")
     first = streams.log_roundtrip(spark, src, "user_profiles", output=str(tmp_path)).count()
@@ -158,17 +178,6 @@ def test_commit_once_survives_a_partial_attempt(spark, tmp_path):
     assert rows == [("a", 1, 0), ("a", 1, 1)]
 
 
-def test_bounded_dedupe_state_matches_batch_on_ordered_input(spark, split_source, tmp_path):
-    single, split = split_source
-    job = StreamJob(spark, "bounded", split, str(tmp_path), dedupe_horizon="1 day")
-    streams.run_account_balance_stream(job, max_files_per_trigger=1)
-    got = streams.read_sink(spark, job.folder("changelog"), streams.BALANCE_UPDATES).withColumn(
-        "time", F.timestamp_micros("time_us")
-    )
-    want = balances.account_balance_changelog(spark, single)
-    assert _rows(got, want.columns) == _rows(want, want.columns)
-
-
 @pytest.mark.parametrize(
     "stream,batch",
     [
@@ -190,34 +199,3 @@ def test_streams_equal_batch_on_odd_rows(spark, data_dir, tmp_path, stream, batc
     else:
         want = batch(spark, source)
     assert _rows(got, want.columns) == _rows(want, want.columns)
-
-
-def test_balance_stream_resumes_without_lost_or_repeated_updates(spark, split_source, tmp_path):
-    single, split = split_source
-    job = StreamJob(spark, "balance-restart", split, str(tmp_path))
-    use = streams._transaction_stream(spark, split, 1)
-    from tidemark.streaming.jobs import use_rocksdb_state
-    from tidemark.streaming.processors import BalanceFold
-
-    use_rocksdb_state(spark)
-    accepted = use.where(F.col("status") == "accepted").select(
-        "partition", "offset", "ts", F.unix_micros("ts").alias(streams.TS_US), "account", "amount",
-        F.unix_micros("time").alias("time_us"),
-    )
-    folded = accepted.groupBy("account").transformWithStateInPandas(
-        statefulProcessor=BalanceFold(order=[streams.TS_US, "partition", "offset"]),
-        outputStructType=streams.BALANCE_UPDATES,
-        outputMode="Append",
-        timeMode="None",
-    )
-    query = streams._file_sink(folded, job, "changelog").trigger(processingTime="1 second").start()
-    deadline = time.time() + 120
-    while (query.lastProgress is None or query.lastProgress["batchId"] < 0) and time.time() < deadline:
-        time.sleep(0.2)
-    query.stop()  # stopped after the first micro-batch, before the rest of the input
-    streams.run_account_balance_stream(job, max_files_per_trigger=1)
-    got = streams.read_sink(spark, job.folder("changelog"), streams.BALANCE_UPDATES).withColumn(
-        "time", F.timestamp_micros("time_us")
-    )
-    want = balances.account_balance_changelog(spark, single)
-    assert _rows(got, want.columns) == _rows(want, want.columns)

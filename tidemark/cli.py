@@ -20,7 +20,7 @@ from tidemark.streaming.jobs import StreamJob
 STREAMS = {
     "word_count_stream": streams.run_word_count_stream,
     "word_count_changelog_stream": streams.run_word_count_changelog_stream,
-    "latest_vote_stream": streams.run_latest_vote_stream,
+    "latest_vote_stream": streams.run_latest_vote_changelog_stream,
     "latest_vote_changelog_stream": streams.run_latest_vote_changelog_stream,
     "account_balance_stream": streams.run_account_balance_stream,
     "transaction_ingest_stream": streams.run_transaction_ingest_stream,
@@ -38,14 +38,14 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", required=True, help="folder for results (and, streaming, checkpoints)")
     parser.add_argument("--stream", action="store_true", help="run a streaming job until caught up")
     parser.add_argument("--max-files-per-trigger", type=int, default=None)
-    parser.add_argument(
-        "--dedupe-horizon", default=None, help="bound repeat detection to this much log time, e.g. '2 hours'"
-    )
+    parser.add_argument("--every", default=None, help="keep running, with a micro-batch this often, e.g. '1 minute'")
+    parser.add_argument("--log-partitions", type=int, default=None, help="partitions of all logs; changelogs need it with --every")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"tidemark-{args.job}").getOrCreate()
     if args.stream or args.job in STREAMS:
-        job = StreamJob(spark, args.job, args.source, args.output, args.dedupe_horizon)
+        trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+        job = StreamJob(spark, args.job, args.source, args.output, trigger=trigger, log_partitions=args.log_partitions)
         STREAMS[args.job](job, args.max_files_per_trigger)
         print(f"{args.job}: caught up; outputs and checkpoints under {job.root}")
     else:

@@ -93,7 +93,7 @@ def account_balance_as_of(spark: SparkSession, source: str, cutoff: str | dt.dat
 
 def transaction_slices(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000):
     """Time slices sized from the raw transaction log (see :func:`time_slice`)."""
-    return time_slice(read_log(spark, source, LOG, spread=False), rows_per_slice=rows_per_slice)
+    return time_slice(read_log(spark, source, LOG), rows_per_slice=rows_per_slice)
 
 
 def balance_changelog(txns: DataFrame, slices) -> DataFrame:

@@ -90,7 +90,7 @@ def user_profile_table_as_of(
 
 def profile_slices(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000):
     """Time slices sized from the raw profile log (see :func:`time_slice`)."""
-    return time_slice(read_log(spark, source, PROFILES, spread=False), rows_per_slice=rows_per_slice)
+    return time_slice(read_log(spark, source, PROFILES), rows_per_slice=rows_per_slice)
 
 
 def with_neighbours(profiles: DataFrame, slices) -> DataFrame:
@@ -175,38 +175,39 @@ def purchase_count_by_user(spark: SparkSession, source: str) -> DataFrame:
     return df.groupBy("key").agg(F.count(F.lit(1)).alias("purchases"))
 
 
-def as_of_profiles(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> DataFrame:
-    """Distinct purchases with the profile in force when each arrived.
+def with_profiles(records: DataFrame, slices: Column) -> DataFrame:
+    """The purchases among ``records`` with the profile records around them; repeats collapse.
 
-    Adds ``profile`` (null without one), ``before`` (the latest profile record
-    at or before the purchase, as a struct with its value, null when there is
-    none) and ``later_profile`` (whether a profile record of the key follows).
+    ``records`` holds both logs, told apart by ``source``.  Adds ``before`` (the latest
+    profile record at or before the purchase, as a struct with its value, null when
+    there is none) and ``later_profile`` (true if a profile record of the key follows).
     """
-    profiles = profile_records(spark, source).select(
-        "partition", "offset", "ts", "key", "value", F.lit(PROFILE_SOURCE).alias("source")
-    )
-    purchases = purchase_records(spark, source).select(
-        "partition", "offset", "ts", "key", "value", F.lit(PURCHASE_SOURCE).alias("source")
-    )
     is_profile = F.col("source") == PROFILE_SOURCE
-    record = F.when(is_profile, F.struct(F.col("value").alias("value")))
     carried = running(
-        profiles.unionByName(purchases),
+        records,
         keys=["key"],
         order=COMBINED_ORDER,
         measures=[
-            Measure("before", "last", record, "through"),
+            Measure("before", "last", F.when(is_profile, F.struct(F.col("value").alias("value"))), "through"),
             Measure("later_profile", "first", F.when(is_profile, F.lit(True)), "after"),
         ],
-        slice_col=time_slice(
-            read_log(spark, source, PROFILES, spread=False).unionByName(
-                read_log(spark, source, PURCHASES, spread=False)
-            ),
-            rows_per_slice=rows_per_slice,
-        ),
+        slice_col=slices,
         distinct_on=["source", "partition", "offset"],
     )
-    return carried.where(F.col("source") == PURCHASE_SOURCE).select(
+    return carried.where(F.col("source") == PURCHASE_SOURCE)
+
+
+def as_of_profiles(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> DataFrame:
+    """Distinct purchases with the profile in force when each arrived.
+
+    Adds ``profile`` (null without one) to what :func:`with_profiles` adds.
+    """
+    columns = ["partition", "offset", "ts", "key", "value"]
+    profiles = profile_records(spark, source).select(*columns, F.lit(PROFILE_SOURCE).alias("source"))
+    purchases = purchase_records(spark, source).select(*columns, F.lit(PURCHASE_SOURCE).alias("source"))
+    both = read_log(spark, source, PROFILES).unionByName(read_log(spark, source, PURCHASES))
+    carried = with_profiles(profiles.unionByName(purchases), time_slice(both, rows_per_slice=rows_per_slice))
+    return carried.select(
         "partition",
         "offset",
         "ts",

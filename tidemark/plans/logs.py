@@ -22,9 +22,9 @@ SPAN_START = "2026-02-01T00:00:00Z"
 SPAN_END = "2026-03-03T00:00:00Z"
 
 
-def _all_logs(spark: SparkSession, source: str, logs=LOGS, spread: bool = True) -> DataFrame:
+def _all_logs(spark: SparkSession, source: str, logs=LOGS) -> DataFrame:
     """Stored rows of several logs, tagged with the log name."""
-    parts = [read_log(spark, source, name, spread).withColumn("log", F.lit(name)) for name in logs]
+    parts = [read_log(spark, source, name).withColumn("log", F.lit(name)) for name in logs]
     return functools.reduce(DataFrame.unionByName, parts)
 
 
@@ -136,7 +136,7 @@ def log_validation(
         keys=["log", "partition"],
         order=["offset"],
         measures=[Measure("prev_ts", "last", "ts", "before")],
-        slice_col=offset_slice(_all_logs(spark, source, spread=False).select("offset")),
+        slice_col=offset_slice(_all_logs(spark, source).select("offset")),
     )
     regressions = with_prev.groupBy("log").agg(
         F.sum(F.when(F.col("ts") < F.col("prev_ts"), 1).otherwise(0)).cast("bigint").alias("ts_regressions")

@@ -88,7 +88,7 @@ def approx_distinct_words(spark: SparkSession, source: str, rsd: float = 0.005)
     the sketch is merged map-side, so only sketches cross the network.  A
     repeated line cannot change the set of words, so repeats are not removed.
     """
-    words = occurrences(read_log(spark, source, LOG, spread=False))
+    words = occurrences(read_log(spark, source, LOG))
     return words.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
 
 
@@ -115,7 +115,7 @@ def word_count_changelog(spark: SparkSession, source: str, rows_per_slice: int =
     tasks.
     """
     occ = occurrences(read_log(spark, source, LOG))
-    sizing = occurrences(read_log(spark, source, LOG, spread=False)).select("ts")
+    sizing = occurrences(read_log(spark, source, LOG)).select("ts")
     result = running(
         occ,
         keys=["word"],

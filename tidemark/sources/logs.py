@@ -10,6 +10,7 @@ copies are equal in every column.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -38,44 +39,29 @@ def log_path(source: str, log: str) -> str:
     return os.path.join(source, f"{log}.parquet")
 
 
-def read_log(spark: SparkSession, source: str, log: str, spread: bool = True) -> DataFrame:
-    """Read every stored row of a log with the fixed envelope schema.
-
-    A large log arrives in many files and row groups, and its scan already
-    runs as many tasks.  A log stored in fewer splits than the cluster has
-    cores is hash-partitioned by record id right after the scan, so parsing
-    and tokenizing use every core; copies of a record then share a task, so
-    de-duplication needs no further exchange.  ``spread=False`` skips that,
-    for scans that only summarize a column.
-    """
-    df = spark.read.schema(ENVELOPE).parquet(log_path(source, log))
-    if not spread:
-        return df
-    try:
-        cores = spark.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without a local SparkContext (Spark Connect) plan the scan remotely.
-        return df
-    if splits < cores:
-        df = df.repartition(cores, *RECORD_ID)
-    return df
+def read_log(spark: SparkSession, source: str, log: str) -> DataFrame:
+    """Read every stored row of a log with the fixed envelope schema."""
+    return spark.read.schema(ENVELOPE).parquet(log_path(source, log))
 
 
 def read_log_stream(
     spark: SparkSession, source: str, log: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Read a log as a stream, from its first record.
+    """Read a log as a stream, from its first record.  Files are picked up oldest first.
 
-    A log stored as a folder of files streams from the folder; a log stored as
-    one file is given as a glob, which the file source accepts.  Files are
-    picked up oldest first.
+    The file source takes folders and patterns.  A log stored as one file is
+    given as a pattern that no other name matches.
     """
     path = log_path(source, log)
     reader = spark.readStream.schema(ENVELOPE).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path if _is_folder(spark, path) else path + "*")
+    return reader.parquet(path if _is_folder(spark, path) else _only(path))
+
+
+def _only(path: str) -> str:
+    """A file pattern that matches ``path`` alone."""
+    return re.sub(r"([\\*?{}\[\]])", r"\\\1", path[:-1]) + f"[{path[-1]}]"
 
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
@@ -97,24 +83,16 @@ def log_scan(spark: SparkSession, source: str, log: str = "text_lines") -> DataF
     return distinct_records(read_log(spark, source, log))
 
 
-def distinct_stream(df: DataFrame, id_columns=RECORD_ID, horizon: str | None = None) -> DataFrame:
-    """Drop repeated records from a stream.
+def distinct_stream(df: DataFrame, id_columns=RECORD_ID) -> DataFrame:
+    """Drop repeated records from a stream, however late they arrive.
 
-    By default the state holds one entry per record id for good: exact, but
-    it grows with the log.  With ``horizon`` (such as ``"2 hours"``), a record
-    id is remembered until the stream's stored time has moved ``horizon``
-    past it, which bounds the state; copies arriving within the horizon are
-    still dropped, and records stored more than ``horizon`` before the latest
-    one seen are dropped as late.
+    The state holds one entry per record id, in the state store of the job.
     """
-    if horizon is None:
-        return df.dropDuplicates(list(id_columns))
-    return df.withWatermark("ts", horizon).dropDuplicatesWithinWatermark(list(id_columns))
+    return df.dropDuplicates(list(id_columns))
 
 
-def log_scan_stream(spark: SparkSession, source: str, log: str = "text_lines", horizon: str | None = None) -> DataFrame:
+def log_scan_stream(spark: SparkSession, source: str, log: str = "text_lines") -> DataFrame:
     """A log read as a stream from its first record, repeats dropped (see :func:`distinct_stream`)."""
     if log not in LOGS:
         raise ValueError(f"unknown log {log!r}; expected one of {LOGS}")
-    return distinct_stream(read_log_stream(spark, source, log), horizon=horizon)
-
+    return distinct_stream(read_log_stream(spark, source, log))

@@ -1,13 +1,6 @@
-"""Structured Streaming jobs over the keyed logs.
+"""Streaming jobs over keyed logs.
 
-Each job reads its logs as streams from the first record, keeps its progress
-and state in a checkpoint keyed by a stable job id, writes its outputs exactly
-once, and resumes after a stop without losing or repeating records.
+Each job reads logs or other streams, drops repeated records, keeps its progress
+and state in a checkpoint under its output folder, writes its outputs exactly once,
+and is resumed by starting it again with the same folder.
 """
-
-from pyspark import cloudpickle
-
-from tidemark.streaming import processors
-
-# Ship the processor classes by value, so Python workers need not import this package.
-cloudpickle.register_pickle_by_value(processors)

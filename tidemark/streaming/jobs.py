@@ -1,11 +1,8 @@
 """Where streaming jobs keep their checkpoints and outputs, and how they run.
 
-A job has a stable id made of its name and a digest of its input location, so
-the same job over the same logs always resumes from the same checkpoint, and
-the same job over other logs never mixes state with it.  Its folders live
-under a root that is, in order of preference: the ``output`` argument, the
-cluster's shared ``spark.checkpoint.dir``, or (in local mode only) a fresh
-temporary folder.
+A job given an ``output`` folder keeps everything there, and resumes from it when
+it is started again.  Without one, it starts afresh in a new folder under the
+cluster's shared ``spark.checkpoint.dir``.
 
 Outputs are written exactly once: file sinks keep a commit log next to their
 data, and ``foreachBatch`` writers go through :func:`write_batch_once`, which
@@ -14,35 +11,20 @@ writes each micro-batch to its own folder and skips a batch already committed.
 
 from __future__ import annotations
 
-import hashlib
-import os
-import tempfile
-from dataclasses import dataclass
+import time
+import uuid
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
-# Bumped when the layout or meaning of a job's outputs changes, so that a new
-# version never resumes an old checkpoint.
-LAYOUT_VERSION = "1"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
+from tidemark.checkpoints import shared_root
+from tidemark.sources.logs import read_log_stream
 
-def shared_root(spark: SparkSession) -> str:
-    """The folder for job state: ``spark.checkpoint.dir``, else a local temp folder.
-
-    Only a ``local`` master may fall back to a temporary folder; on a cluster
-    the shared checkpoint folder must be configured.
-    """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-    local = tempfile.mkdtemp(prefix="tidemark-")
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -58,83 +40,86 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Folders of one streaming job: checkpoints and outputs under a stable id."""
+    """One streaming job: its inputs, how it runs, and its folders.
+
+    ``inputs`` may hold a stream of envelope rows for any log, such as one read
+    from a message topic; other logs are read from ``source``.  ``trigger`` holds
+    the arguments of Spark's ``trigger``: by default the job ends once it has
+    caught up, and with ``{"processingTime": "1 minute"}`` it keeps running.
+    ``partitions`` is the number of state partitions.  A job keeps the number it
+    first started with.  ``log_partitions`` is the number of partitions that the
+    job's logs have in all; a changelog job that keeps running needs it.  With
+    ``stop_after``, a run is stopped once each writer has done that many micro-batches with records.
+    """
 
     spark: SparkSession
     name: str
-    source: str
+    source: str | None = None
     output: str | None = None
-    # Bound on de-duplication state, e.g. "2 hours"; None keeps it exact.
-    dedupe_horizon: str | None = None
+    inputs: Mapping[str, DataFrame] = field(default_factory=dict)
+    trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
+    partitions: int = 32
+    log_partitions: int | None = None
+    stop_after: int | None = None
 
     @property
-    def job_id(self) -> str:
-        where = os.path.abspath(self.source) if "://" not in self.source else self.source
-        digest = hashlib.sha1(f"{where}|{LAYOUT_VERSION}".encode()).hexdigest()[:12]
-        return f"{self.name}-{digest}"
+    def ends(self) -> bool:
+        """Whether the job ends by itself once it has caught up."""
+        return bool(self.trigger.get("availableNow") or self.trigger.get("once"))
 
-    @property
+    @cached_property
     def root(self) -> str:
         if self.output:
             return self.output.rstrip("/")
-        return f"{shared_root(self.spark)}/tidemark-jobs/{self.job_id}"
+        return f"{shared_root(self.spark)}/tidemark-jobs/{self.name}-{uuid.uuid4()}"
+
+    def records(self, log: str, max_files_per_trigger: int | None = None) -> DataFrame:
+        """The stream of a log's stored rows."""
+        if log in self.inputs:
+            return self.inputs[log]
+        return read_log_stream(self.spark, self.source, log, max_files_per_trigger)
 
     def checkpoint(self, part: str) -> str:
         return f"{self.root}/_checkpoints/{part}"
 
-    def state_partitions(self, logs: tuple[str, ...], bytes_per_partition: int = 256 << 20) -> int:
-        """Shuffle partitions for the job's stateful operators, sized from its input.
-
-        One partition per ``bytes_per_partition`` of the logs it reads, at
-        least the cluster's default parallelism and at most the session's
-        ``spark.sql.shuffle.partitions``.  Streaming queries cannot coalesce
-        partitions at run time and keep the count of their first start, so
-        it is chosen here.
-        """
-        spark = self.spark
-        cap = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        size = 0
-        for log in logs:
-            path = os.path.join(self.source, f"{log}.parquet")
-            if path_exists(spark, path):
-                fs, p = _hadoop_fs(spark, path)
-                size += int(fs.getContentSummary(p).getLength())
-        wanted = max(spark.sparkContext.defaultParallelism, -(-size // bytes_per_partition))
-        return max(1, min(cap, wanted))
-
     def folder(self, part: str) -> str:
         return f"{self.root}/{part}"
 
+    def run(self, *writers) -> None:
+        """Start stream writers and wait until they end; if one fails, stop the others and raise.
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB: it spills to disk and suits many keys.
-
-    Stateful processors (``transformWithStateInPandas``) require it.
-    """
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-
-
-def run_to_end(*writers, partitions: int | None = None) -> None:
-    """Start stream writers with an ``availableNow`` trigger and wait for them.
-
-    Each processes everything available at start in one or more micro-batches,
-    commits, and stops; a later run resumes from its checkpoint.  With
-    ``partitions``, the queries start with that many shuffle partitions (a
-    query that resumes keeps the count recorded in its checkpoint); the
-    session setting is restored once they have started.
-    """
-    spark = SparkSession.getActiveSession()
-    previous = spark.conf.get("spark.sql.shuffle.partitions") if partitions and spark else None
-    if previous is not None:
-        spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    try:
-        queries = [w.trigger(availableNow=True).start() for w in writers]
-    finally:
-        if previous is not None:
-            spark.conf.set("spark.sql.shuffle.partitions", previous)
-    for q in queries:
-        q.awaitTermination()
+        State is kept in RocksDB, on disk.  The session's own settings are
+        restored once the writers have started.
+        """
+        settings = {
+            "spark.sql.shuffle.partitions": str(self.partitions),
+            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+        }
+        conf = self.spark.conf
+        before = {name: conf.get(name, None) for name in settings}
+        queries = []
+        try:
+            for name, value in settings.items():
+                conf.set(name, value)
+            for writer in writers:
+                queries.append(writer.trigger(**self.trigger).start())
+        except Exception:
+            for query in queries:
+                query.stop()
+            raise
+        finally:
+            for name, value in before.items():
+                conf.unset(name) if value is None else conf.set(name, value)
+        while any(q.isActive for q in queries):
+            if any(q.exception() for q in queries) or all(map(self._has_run_enough, queries)):
+                for query in queries:
+                    query.stop()
+            time.sleep(0.1)
+        for query in queries:
+            query.awaitTermination()
+
+    def _has_run_enough(self, query: StreamingQuery) -> bool:
+        return self.stop_after is not None and sum(p.numInputRows > 0 for p in query.recentProgress) >= self.stop_after
 
 
 def committed_attempt(spark: SparkSession, target: str) -> str | None:
@@ -186,6 +171,34 @@ def commit_once(df: DataFrame, folder: str, prefix: str, number: int) -> None:
     df.write.parquet(f"{target}/attempt={attempt}")
 
 
+def committed_versions(spark: SparkSession, table: str) -> list[int]:
+    """Version numbers of ``table`` that hold a committed attempt, ascending."""
+    return sorted(committed_paths(spark, table, "version"))
+
+
+def read_version(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The latest committed version of ``table`` (below ``before`` if given); empty if none.
+
+    While merging batch ``n``, the previous version is normally ``n - 1``, which
+    is checked first, so a merge does not list the table's whole history.
+    """
+    if before is not None and before > 0:
+        previous = committed_attempt(spark, f"{table}/version={before - 1}")
+        if previous:
+            return spark.read.schema(schema).parquet(previous)
+    paths = committed_paths(spark, table, "version")
+    versions = [v for v in sorted(paths) if before is None or v < before]
+    if not versions:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(paths[versions[-1]])
+
+
+def read_versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of all committed versions in ``folder``, for tables to which each version adds."""
+    paths = committed_paths(spark, folder, "version")
+    return spark.read.schema(schema).parquet(*paths.values()) if paths else spark.createDataFrame([], schema)
+
+
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch to ``<folder>/batch_id=<n>`` exactly once (see :func:`commit_once`)."""
     commit_once(df, folder, "batch_id", batch_id)

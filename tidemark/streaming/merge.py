@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.functions.time import EPOCH
-from tidemark.sources.logs import LOG_ORDER, distinct_stream, read_log_stream
-from tidemark.streaming.jobs import StreamJob, commit_once, committed_attempt, committed_paths, run_to_end
-from tidemark.streaming.streams import _transaction_stream
+from tidemark.functions.transactions import parse_transactions
+from tidemark.sources.logs import LOG_ORDER, distinct_stream
+from tidemark.streaming.jobs import StreamJob, commit_once, read_version
 
 BALANCES = T.StructType(
     [
@@ -33,29 +33,16 @@ BALANCES = T.StructType(
         T.StructField("time", T.TimestampType()),
     ]
 )
-USERS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
-
-
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` that hold a committed attempt, ascending."""
-    return sorted(committed_paths(spark, table, "version"))
-
-
-def read_version(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The latest committed version of ``table`` (below ``before`` if given); empty if none.
-
-    While merging batch ``n``, the previous version is normally ``n - 1``, which
-    is checked first, so a merge does not list the table's whole history.
-    """
-    if before is not None and before > 0:
-        previous = committed_attempt(spark, f"{table}/version={before - 1}")
-        if previous:
-            return spark.read.schema(schema).parquet(previous)
-    paths = committed_paths(spark, table, "version")
-    versions = [v for v in sorted(paths) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[versions[-1]])
+# The latest record of each user; a deleted user's has no value.
+USERS = T.StructType(
+    [
+        T.StructField("key", T.StringType()),
+        T.StructField("value", T.StringType()),
+        T.StructField("ts", T.TimestampType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+    ]
+)
 
 
 def _commit_version(merged: DataFrame, table: str, batch_id: int) -> None:
@@ -78,8 +65,7 @@ def merge_balances(previous: DataFrame, batch: DataFrame) -> DataFrame:
 
 def run_balance_table_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Upsert each micro-batch of accepted transactions into the balance table."""
-    spark = job.spark
-    parsed = _transaction_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
+    parsed = parse_transactions(distinct_stream(job.records("bank_transactions", max_files_per_trigger)))
     accepted = parsed.where(F.col("status") == "accepted").select("account", "amount", "time")
     rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "key", "value", "reason")
     table = job.folder("balances")
@@ -88,12 +74,11 @@ def run_balance_table_merge(job: StreamJob, max_files_per_trigger: int | None =
         previous = read_version(batch.sparkSession, table, BALANCES, before=batch_id)
         _commit_version(merge_balances(previous, batch), table, batch_id)
 
-    run_to_end(
+    job.run(
         accepted.writeStream.foreachBatch(upsert).option("checkpointLocation", job.checkpoint("balances")),
         rejects.writeStream.format("parquet")
         .option("path", job.folder("rejects"))
         .option("checkpointLocation", job.checkpoint("rejects")),
-        partitions=job.state_partitions(("bank_transactions",)),
     )
 
 
@@ -105,19 +90,23 @@ def balance_table_merge(spark: SparkSession, source: str, output: str | None = N
 
 
 def merge_users(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply a batch of profile records: the latest per key upserts, or deletes on null."""
-    order = F.struct(*[F.col(c) for c in LOG_ORDER])
-    latest = batch.groupBy("key").agg(F.max_by(F.struct("value"), order).alias("r")).select("key", "r.value")
-    kept = previous.join(latest.select("key"), "key", "left_anti")
-    return kept.unionByName(latest.where(F.col("value").isNotNull()))
+    """The latest record per key of the table and a batch, whichever order they arrive in."""
+    columns = USERS.fieldNames()
+    order = F.struct(*LOG_ORDER)
+    both = previous.select(*columns).unionByName(batch.select(*columns))
+    latest = both.groupBy("key").agg(F.max_by(F.struct(*columns[1:]), order).alias("r"))
+    return latest.select("key", "r.*")
+
+
+def current_users(spark: SparkSession, table: str) -> DataFrame:
+    """key, value: the users of the table's latest version that aren't deleted."""
+    return read_version(spark, table, USERS).where(F.col("value").isNotNull()).select("key", "value")
 
 
 def run_user_profile_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Upsert and delete each micro-batch of profile records into the user table."""
-    spark = job.spark
     records = distinct_stream(
-        read_log_stream(spark, job.source, "user_profiles", max_files_per_trigger).where(F.col("key").isNotNull()),
-        horizon=job.dedupe_horizon,
+        job.records("user_profiles", max_files_per_trigger).where(F.col("key").isNotNull()),
     )
     table = job.folder("users")
 
@@ -125,9 +114,8 @@ def run_user_profile_merge(job: StreamJob, max_files_per_trigger: int | None = N
         previous = read_version(batch.sparkSession, table, USERS, before=batch_id)
         _commit_version(merge_users(previous, batch), table, batch_id)
 
-    run_to_end(
+    job.run(
         records.writeStream.foreachBatch(upsert).option("checkpointLocation", job.checkpoint("users")),
-        partitions=job.state_partitions(("user_profiles",)),
     )
 
 
@@ -135,4 +123,4 @@ def user_profile_merge(spark: SparkSession, source: str, output: str | None = No
     """key, value: the user table after merging every batch of profile records."""
     job = StreamJob(spark, "user_profile_merge", source, output)
     run_user_profile_merge(job)
-    return read_version(spark, job.folder("users"), USERS)
+    return current_users(spark, job.folder("users"))

@@ -1,0 +1,91 @@
+"""Streaming changelogs in log order, whatever order the log's files arrive in.
+
+A changelog tells a key's state after each of its records, so records have to be
+folded in log order.  Files of different log partitions may arrive apart, though.
+Micro-batches therefore first land their records.  A run that ends by itself folds
+them once all have arrived.  A job that keeps running folds, in each micro-batch,
+the records that no log partition can still precede: those older than the newest
+record of the partition that is furthest behind.  The rest waits in a table.  It has
+to know the number of log partitions, and one without new records holds the others back.
+
+Released records are folded by batch queries, starting from a table of the state
+so far, so that a busy key is split over tasks as it is there.  Each step writes
+versions of its tables once.  A step that is repeated after a crash finds what it
+wrote and completes the rest.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tidemark.streaming.jobs import StreamJob, commit_once, committed_paths, committed_versions, read_version
+
+PROGRESS = T.StructType(
+    [
+        T.StructField("log", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("newest", T.TimestampType()),
+    ]
+)
+
+
+@dataclass(frozen=True)
+class Fold:
+    """How to turn released records into changes.
+
+    ``fold`` takes released records and the state before them, and returns their changes
+    and the state after them.  Released records are also kept in the folder ``cleaned``, if given.
+    """
+
+    state: T.StructType
+    fold: Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+    cleaned: str | None = None
+
+
+def run_in_order(job: StreamJob, records: DataFrame, fold: Fold) -> None:
+    """Fold a stream of records in log order; write changes to the job's ``changelog`` folder.
+
+    ``records`` needs log, partition, offset and ts, and a column ``reason``.  Records
+    with a reason are written to ``rejects`` instead.
+    """
+    if not job.ends and job.log_partitions is None:
+        raise ValueError("a changelog job that keeps running needs log_partitions")
+    spark, schema, folder = job.spark, records.schema, job.folder
+
+    def advance(step: int, everything: bool) -> None:
+        """Fold what has landed since the last step; ``everything`` also releases what would wait."""
+        done = max((v for v in committed_versions(spark, folder("progress")) if v < step), default=-1)
+        paths = committed_paths(spark, folder("arrived"), "version")
+        arrived = spark.read.schema(schema).parquet(*[path for v, path in paths.items() if done < v <= step])
+        good = arrived.where(F.col("reason").isNull())
+        progress = read_version(spark, folder("progress"), PROGRESS, before=step)
+        newest = arrived.select("log", "partition", F.col("ts").alias("newest")).unionByName(progress)
+        newest = newest.groupBy("log", "partition").agg(F.max("newest").alias("newest"))
+        furthest_behind = newest.agg(F.when(F.count("newest") >= F.lit(job.log_partitions or 0), F.min("newest")))
+        early = F.lit(True) if everything else F.coalesce(F.col("ts") < furthest_behind.scalar(), F.lit(False))
+        held = read_version(spark, folder("waiting"), schema, before=step).unionByName(good).withColumn("early", early)
+        state = read_version(spark, folder("state"), fold.state, before=step)
+        changes, after = fold.fold(held.where("early").drop("early"), state)
+        commit_once(arrived.where(F.col("reason").isNotNull()), folder("rejects"), "version", step)
+        if fold.cleaned:
+            commit_once(held.where("early").drop("early", "log", "reason"), folder(fold.cleaned), "version", step)
+        commit_once(changes, folder("changelog"), "version", step)
+        commit_once(after, folder("state"), "version", step)
+        commit_once(held.where("NOT early").drop("early"), folder("waiting"), "version", step)
+        commit_once(newest, folder("progress"), "version", step)
+
+    # Micro-batches take even steps; the end of a run takes the odd one after its last batch.
+    def each(batch: DataFrame, batch_id: int) -> None:
+        commit_once(batch, folder("arrived"), "version", 2 * batch_id)
+        if not job.ends:
+            advance(2 * batch_id, everything=False)
+
+    job.run(records.writeStream.foreachBatch(each).option("checkpointLocation", job.checkpoint("changelog")))
+    last = max(committed_versions(spark, folder("arrived")), default=None)
+    if last is not None and last + 1 not in committed_versions(spark, folder("progress")):
+        advance(last + 1, everything=True)

@@ -7,38 +7,34 @@ what arrived since.  The matching query function runs the job and returns its
 published output as a batch DataFrame, reduced as a reader of the changelog
 would reduce it (the last published value per key).
 
-Streams de-duplicate records by ``(partition, offset)``: exactly by default,
-with one small state entry per record, or within ``StreamJob.dedupe_horizon``
-of log time to bound that state (see
-:func:`~tidemark.sources.logs.distinct_stream`).
+Streams drop repeated records by ``(partition, offset)``.  Changelogs with a row for
+each record follow the log's order (see :mod:`tidemark.streaming.ordered`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.checkpoints import saved, shared_root
 from tidemark.functions.text import line_words
 from tidemark.functions.transactions import parse_transactions
 from tidemark.functions.votes import parse_votes
-from tidemark.plans.enrichment import enriched_value
-from tidemark.plans.words import NULL_LINE
-from tidemark.sources.logs import ENVELOPE, RECORD_ID, distinct_stream, read_log_stream
-from tidemark.streaming.jobs import (
-    StreamJob,
-    read_batches,
-    read_sink,
-    run_to_end,
-    use_rocksdb_state,
-    write_batch_once,
-)
-from tidemark.streaming.processors import BalanceFold, ProfileCarry, RegroupDeltas, RunningCount, RunningSum
+from tidemark.operators.running import Measure, running, time_slice
+from tidemark.plans.balances import balance_changelog, fold_balances
+from tidemark.plans.enrichment import PROFILE_SOURCE, PURCHASE_SOURCE, enriched_value, with_profiles
+from tidemark.plans.votes import changelog_from_deltas, regroup_deltas, with_previous_colour
+from tidemark.plans.words import NULL_LINE, occurrences
+from tidemark.sources.logs import ENVELOPE, LOG_ORDER, RECORD_ID, distinct_stream
+from tidemark.streaming.jobs import StreamJob, read_batches, read_sink, read_versions, write_batch_once
+from tidemark.streaming.merge import USERS, current_users, merge_users, run_user_profile_merge
+from tidemark.streaming.ordered import Fold, run_in_order
 
-TS_US = "ts_us"
-LINE_REJECTS = T.StructType([*ENVELOPE.fields, T.StructField("reason", T.StringType())])
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
-COLOUR_TOTALS = T.StructType([T.StructField("colour", T.StringType()), T.StructField("count", T.LongType())])
 OCCURRENCE_COUNTS = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -49,38 +45,26 @@ OCCURRENCE_COUNTS = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
-VOTE_DELTAS = T.StructType(
+VOTE_COUNTS = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
         T.StructField("offset", T.LongType()),
         T.StructField("ts", T.TimestampType()),
         T.StructField("step", T.IntegerType()),
         T.StructField("colour", T.StringType()),
-        T.StructField("delta", T.IntegerType()),
-    ]
-)
-VOTE_COUNTS = T.StructType([*VOTE_DELTAS.fields[:5], T.StructField("count", T.LongType())])
-CLEAN_VOTES = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("user", T.StringType()),
-        T.StructField("colour", T.StringType()),
+        T.StructField("count", T.LongType()),
     ]
 )
-VOTE_REJECTS = T.StructType([*ENVELOPE.fields[:3], ENVELOPE.fields[4], T.StructField("reason", T.StringType())])
-BALANCE_UPDATES = T.StructType(
+USER_COLOURS = T.StructType([T.StructField("user", T.StringType()), T.StructField("colour", T.StringType())])
+BALANCES = T.StructType(
     [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
         T.StructField("account", T.StringType()),
         T.StructField("count", T.LongType()),
         T.StructField("balance", T.LongType()),
-        T.StructField("time_us", T.LongType()),
+        T.StructField("time", T.TimestampType()),
     ]
 )
+BALANCE_UPDATES = T.StructType([*VOTE_COUNTS.fields[:3], *BALANCES.fields])
 TYPED_TRANSACTIONS = T.StructType(
     [
         T.StructField("partition", T.IntegerType()),
@@ -92,17 +76,6 @@ TYPED_TRANSACTIONS = T.StructType(
         T.StructField("time", T.TimestampType()),
     ]
 )
-TRANSACTION_REJECTS = T.StructType([*ENVELOPE.fields, T.StructField("reason", T.StringType())])
-CARRIED_PROFILES = T.StructType(
-    [
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("profile", T.StringType()),
-    ]
-)
 ENRICHED = T.StructType([T.StructField("sink", T.StringType()), *ENVELOPE.fields])
 
 
@@ -132,10 +105,8 @@ def _last_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
 # --------------------------------------------------------------------- words
 
 
-def _line_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None, horizon: str | None = None
-) -> DataFrame:
-    return distinct_stream(read_log_stream(spark, source, "text_lines", max_files_per_trigger), horizon=horizon)
+def _line_stream(job: StreamJob, max_files_per_trigger: int | None) -> DataFrame:
+    return distinct_stream(job.records("text_lines", max_files_per_trigger))
 
 
 def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
@@ -146,8 +117,7 @@ def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = No
     aggregate in ``update`` mode: partial counts are combined map-side, and a
     trigger publishes each changed word once with its new total.
     """
-    spark = job.spark
-    lines = _line_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
+    lines = _line_stream(job, max_files_per_trigger)
     rejects = lines.where(F.col("value").isNull()).withColumn("reason", F.lit(NULL_LINE))
     counts = (
         lines.where(F.col("value").isNotNull())
@@ -155,10 +125,9 @@ def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = No
         .groupBy("word")
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    run_to_end(
+    job.run(
         _file_sink(rejects, job, "rejects"),
         _batch_sink(counts, job, "changelog"),
-        partitions=job.state_partitions(("text_lines",)),
     )
 
 
@@ -175,178 +144,140 @@ def word_count_stream(spark: SparkSession, source: str, output: str | None = Non
 
 
 def word_count_restart(spark: SparkSession, source: str, output: str | None = None, runs: int = 3) -> DataFrame:
-    """word, count: the streaming word count stopped and resumed ``runs`` times.
+    """word, count: the streaming word count stopped ``runs`` times, then run to the end.
 
-    Every run resumes from the committed offsets and totals of the previous
+    Each run is stopped once it has committed a file, maybe while it writes the
+    next.  Every run resumes from the committed offsets and totals of the previous
     one, so the totals equal those of a single uninterrupted run.
     """
-    job = StreamJob(spark, "word_count_restart", source, output)
+    job = StreamJob(spark, "word_count_restart", source, output or f"{shared_root(spark)}/word-count-{uuid.uuid4()}")
     for _ in range(runs):
-        run_word_count_stream(job, max_files_per_trigger=1)
+        run_word_count_stream(replace(job, stop_after=1), max_files_per_trigger=1)
+    run_word_count_stream(job, max_files_per_trigger=1)
     return word_totals_from_changelog(job)
 
 
+def _later_counts(lines: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Running totals of the words in ``lines``, and all totals after them, given those before."""
+    found = occurrences(lines)
+    counted = running(found, ["word"], ["ts", "partition", "offset", "pos"], [Measure("n", "count")], time_slice(found))
+    before = totals.withColumnRenamed("count", "before")
+    count = (F.col("n") + F.coalesce("before", F.lit(0))).cast("bigint").alias("count")
+    changes = counted.join(before, "word", "left").select("partition", "offset", "ts", "pos", "word", count)
+    after = totals.unionByName(found.groupBy("word").count()).groupBy("word").agg(F.sum("count").alias("count"))
+    return changes, after
+
+
 def run_word_count_changelog_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """One row per word occurrence with the word's running total, appended exactly once."""
-    spark = job.spark
-    use_rocksdb_state(spark)
-    lines = _line_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon).where(F.col("value").isNotNull())
-    occ = lines.select(
-        "partition", "offset", "ts", F.unix_micros("ts").alias(TS_US),
-        F.posexplode(line_words(F.col("value"))).alias("pos", "word"),
-    )
-    columns = ["partition", "offset", "ts", "pos", "word"]
-    counted = occ.groupBy("word").transformWithStateInPandas(
-        statefulProcessor=RunningCount(order=[TS_US, "partition", "offset", "pos"], columns=columns),
-        outputStructType=OCCURRENCE_COUNTS,
-        outputMode="Append",
-        timeMode="None",
-    )
-    run_to_end(_file_sink(counted, job, "changelog"), partitions=job.state_partitions(("text_lines",)))
+    lines = _line_stream(job, max_files_per_trigger)
+    reason = F.when(F.col("value").isNull(), F.lit(NULL_LINE)).alias("reason")
+    run_in_order(job, lines.select(F.lit("lines").alias("log"), "*", reason), Fold(WORD_TOTALS, _later_counts))
 
 
 def word_count_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """partition, offset, ts, pos, word, count: every occurrence's running total."""
     job = StreamJob(spark, "word_count_changelog_stream", source, output)
     run_word_count_changelog_stream(job)
-    return read_sink(spark, job.folder("changelog"), OCCURRENCE_COUNTS)
+    return read_versions(spark, job.folder("changelog"), OCCURRENCE_COUNTS)
 
 
 # --------------------------------------------------------------------- votes
 
 
-def _valid_vote_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None, horizon: str | None = None
-) -> DataFrame:
-    votes = distinct_stream(read_log_stream(spark, source, "colour_votes", max_files_per_trigger), horizon=horizon)
-    return parse_votes(votes)
-
-
-def _deltas(valid: DataFrame) -> DataFrame:
-    keyed = valid.select("partition", "offset", "ts", F.unix_micros("ts").alias(TS_US), "user", "colour")
-    return keyed.groupBy("user").transformWithStateInPandas(
-        statefulProcessor=RegroupDeltas(order=[TS_US, "partition", "offset"]),
-        outputStructType=VOTE_DELTAS,
-        outputMode="Append",
-        timeMode="None",
-    )
-
-
-def run_latest_vote_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
-    """Clean votes to an intermediate log, then count latest votes per colour from it.
-
-    The first stage appends valid votes to ``cleaned_votes`` and rejects to
-    ``rejects``.  The second reads ``cleaned_votes`` as a stream, turns each
-    vote into signed deltas per user (a retraction of the previous colour and
-    an addition of the new one), and sums them per colour in ``update`` mode,
-    so every trigger publishes the changed colours, zeros included.
-    """
-    spark = job.spark
-    use_rocksdb_state(spark)
-    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
-    valid = parsed.where(F.col("status") == "valid").select("partition", "offset", "ts", "user", "colour")
-    rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "value", "reason")
-    partitions = job.state_partitions(("colour_votes",))
-    run_to_end(_file_sink(valid, job, "cleaned_votes"), _file_sink(rejects, job, "rejects"), partitions=partitions)
-    cleaned = spark.readStream.schema(CLEAN_VOTES).parquet(job.folder("cleaned_votes"))
-    counts = _deltas(cleaned).groupBy("colour").agg(F.sum("delta").cast("bigint").alias("count"))
-    run_to_end(_batch_sink(counts, job, "changelog"), partitions=partitions)
-
-
-def latest_vote_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
-    """colour, count: run the streaming vote count and read back the last count per colour."""
-    job = StreamJob(spark, "latest_vote_stream", source, output)
-    run_latest_vote_stream(job)
-    return _last_per_key(read_batches(spark, job.folder("changelog"), COLOUR_TOTALS), "colour", "count")
+def _later_votes(votes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Colour counts after each of ``votes``, and every user's colour after them, given those before."""
+    slices = time_slice(votes)
+    earlier = users.withColumnRenamed("colour", "earlier")
+    votes = votes.select("partition", "offset", "ts", "user", "colour")
+    known = with_previous_colour(votes, slices).join(earlier, "user", "left")
+    deltas = saved(regroup_deltas(known.withColumn("previous", F.coalesce("previous", "earlier"))))
+    before = users.groupBy("colour").agg(F.count("user").alias("before"))
+    count = (F.col("count") + F.coalesce("before", F.lit(0))).alias("count")
+    changes = changelog_from_deltas(deltas, time_slice(deltas)).join(before, "colour", "left")
+    latest = votes.groupBy("user").agg(F.max_by("colour", F.struct(*LOG_ORDER)).alias("colour"))
+    after = latest.unionByName(users.join(latest, "user", "left_anti"))
+    return changes.select("partition", "offset", "ts", "step", "colour", count), after
 
 
 def run_latest_vote_changelog_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Every retraction and addition with the colour's new count, appended exactly once.
 
-    Two chained stateful steps: per user, the previous colour (giving signed
-    deltas); per colour, the running sum of deltas in log order, then step.
+    The valid votes, cleaned, are appended to ``cleaned_votes`` and unreadable records
+    to ``rejects``.
     """
-    spark = job.spark
-    use_rocksdb_state(spark)
-    parsed = _valid_vote_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
-    valid = parsed.where(F.col("status") == "valid")
-    deltas = _deltas(valid).withColumn(TS_US, F.unix_micros("ts"))
-    counted = deltas.groupBy("colour").transformWithStateInPandas(
-        statefulProcessor=RunningSum(
-            value="delta",
-            order=[TS_US, "partition", "offset", "step"],
-            columns=["partition", "offset", "ts", "step", "colour"],
-        ),
-        outputStructType=VOTE_COUNTS,
-        outputMode="Append",
-        timeMode="None",
-    )
-    run_to_end(_file_sink(counted, job, "changelog"), partitions=job.state_partitions(("colour_votes",)))
+    parsed = parse_votes(distinct_stream(job.records("colour_votes", max_files_per_trigger)))
+    used = parsed.where(F.col("status").isin("valid", "rejected"))
+    columns = [F.lit("votes").alias("log"), "partition", "offset", "ts", "value", "user", "colour", "reason"]
+    run_in_order(job, used.select(*columns), Fold(USER_COLOURS, _later_votes, "cleaned_votes"))
 
 
 def latest_vote_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """partition, offset, ts, step, colour, count: every published colour count."""
     job = StreamJob(spark, "latest_vote_changelog_stream", source, output)
     run_latest_vote_changelog_stream(job)
-    return read_sink(spark, job.folder("changelog"), VOTE_COUNTS)
+    return read_versions(spark, job.folder("changelog"), VOTE_COUNTS)
+
+
+def last_colour_counts(job: StreamJob) -> DataFrame:
+    """colour, count: the last count that a vote job published for each colour."""
+    published = read_versions(job.spark, job.folder("changelog"), VOTE_COUNTS)
+    return published.groupBy("colour").agg(F.max_by("count", F.struct(*LOG_ORDER, "step")).alias("count"))
+
+
+def latest_vote_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """colour, count: run the streaming vote count and read back the last count per colour."""
+    job = StreamJob(spark, "latest_vote_stream", source, output)
+    run_latest_vote_changelog_stream(job)
+    return last_colour_counts(job)
 
 
 # ------------------------------------------------------------------ balances
 
 
-def _transaction_stream(
-    spark: SparkSession, source: str, max_files_per_trigger: int | None, horizon: str | None = None
-) -> DataFrame:
-    txns = distinct_stream(
-        read_log_stream(spark, source, "bank_transactions", max_files_per_trigger), horizon=horizon
-    )
-    return parse_transactions(txns)
+def _transaction_stream(job: StreamJob, max_files_per_trigger: int | None) -> DataFrame:
+    return parse_transactions(distinct_stream(job.records("bank_transactions", max_files_per_trigger)))
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "key", "value", "reason")
 
 
+def _later_balances(txns: DataFrame, balances: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each account's state after each of ``txns``, and all states after them, given those before."""
+    slices = time_slice(txns)
+    txns = txns.select("partition", "offset", "ts", "account", "amount", "time")
+    before = balances.select("account", *[F.col(c).alias(f"{c}_before") for c in ("count", "balance", "time")])
+    changes = balance_changelog(txns, slices).join(before, "account", "left")
+    plus = lambda c: (F.col(c) + F.coalesce(f"{c}_before", F.lit(0))).cast("bigint").alias(c)
+    changes = changes.select(
+        "partition", "offset", "ts", "account", plus("count"), plus("balance"), F.greatest("time", "time_before").alias("time")
+    )
+    after = balances.unionByName(fold_balances(txns)).groupBy("account")
+    return changes, after.agg(F.sum("count").alias("count"), F.sum("balance").alias("balance"), F.max("time").alias("time"))
+
+
 def run_account_balance_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Per accepted transaction, the account's count, balance and time, appended exactly once."""
-    spark = job.spark
-    use_rocksdb_state(spark)
-    parsed = _transaction_stream(spark, job.source, max_files_per_trigger, job.dedupe_horizon)
-    accepted = parsed.where(F.col("status") == "accepted").select(
-        "partition", "offset", "ts", F.unix_micros("ts").alias(TS_US), "account", "amount",
-        F.unix_micros("time").alias("time_us"),
-    )
-    folded = accepted.groupBy("account").transformWithStateInPandas(
-        statefulProcessor=BalanceFold(order=[TS_US, "partition", "offset"]),
-        outputStructType=BALANCE_UPDATES,
-        outputMode="Append",
-        timeMode="None",
-    )
-    run_to_end(
-        _file_sink(folded, job, "changelog"),
-        _file_sink(_rejected(parsed), job, "rejects"),
-        partitions=job.state_partitions(("bank_transactions",)),
-    )
+    parsed = _transaction_stream(job, max_files_per_trigger).where(F.col("status") != "skipped")
+    columns = ["partition", "offset", "ts", "key", "value", "account", "amount", "time", "reason"]
+    run_in_order(job, parsed.select(F.lit("transactions").alias("log"), *columns), Fold(BALANCES, _later_balances))
 
 
 def account_balance_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """partition, offset, ts, account, count, balance, time: every published balance update."""
     job = StreamJob(spark, "account_balance_stream", source, output)
     run_account_balance_stream(job)
-    updates = read_sink(spark, job.folder("changelog"), BALANCE_UPDATES)
-    return updates.select(
-        "partition", "offset", "ts", "account", "count", "balance", F.timestamp_micros("time_us").alias("time")
-    )
+    return read_versions(spark, job.folder("changelog"), BALANCE_UPDATES)
 
 
 def run_transaction_ingest_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Typed accepted transactions and quarantined rejects, each landed exactly once."""
-    parsed = _transaction_stream(job.spark, job.source, max_files_per_trigger, job.dedupe_horizon)
+    parsed = _transaction_stream(job, max_files_per_trigger)
     typed = parsed.where(F.col("status") == "accepted").select(*TYPED_TRANSACTIONS.fieldNames())
-    run_to_end(
+    job.run(
         _file_sink(typed, job, "transactions"),
         _file_sink(_rejected(parsed), job, "rejects"),
-        partitions=job.state_partitions(("bank_transactions",)),
     )
 
 
@@ -360,57 +291,48 @@ def transaction_ingest_stream(spark: SparkSession, source: str, output: str | No
 # ---------------------------------------------------------------- enrichment
 
 
+def _sinks(profile: Column) -> Column:
+    """The outputs that a purchase with ``profile`` belongs to."""
+    return F.when(profile.isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(F.array(F.lit("left")))
+
+
+def _later_purchases(records: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Purchases among ``records`` with the profile at their time, and all users after them, given those before."""
+    profiles = records.where(F.col("source") == PROFILE_SOURCE)
+    found = with_profiles(records.drop("log", "reason"), time_slice(records))
+    known = users.select("key", F.col("value").alias("earlier"))
+    profile = F.when(F.col("before").isNotNull(), F.col("before.value")).otherwise(F.col("earlier"))
+    found = found.join(known, "key", "left").withColumn("profile", profile)
+    value = enriched_value(F.col("value"), F.col("profile")).alias("value")
+    changes = found.select(F.explode(_sinks(F.col("profile"))).alias("sink"), "partition", "offset", "ts", "key", value)
+    return changes, merge_users(users, profiles)
+
+
 def run_enrich_purchases_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Enrich purchases from the changing user table; left and inner rows from one read.
 
-    Both logs stream into one union keyed by user.  A stateful step keeps each
-    user's current profile (upserts replace it, null values delete it) and
-    emits every purchase with the profile in force, in the combined order.
-    Both outputs go to one exactly-once file sink, partitioned by ``sink``.
+    Both logs stream into one union, which is folded in their combined order, so a
+    purchase waits until the profile log has caught up with it.
     """
-    spark = job.spark
-    use_rocksdb_state(spark)
-    profiles = read_log_stream(spark, job.source, "user_profiles", max_files_per_trigger).where(
-        F.col("key").isNotNull()
-    ).withColumn("source", F.lit(0))
-    purchases = read_log_stream(spark, job.source, "user_purchases", max_files_per_trigger).where(
-        F.col("key").isNotNull() & F.col("value").isNotNull()
-    ).withColumn("source", F.lit(1))
-    both = distinct_stream(profiles.unionByName(purchases), ["source", *RECORD_ID], job.dedupe_horizon)
-    both = both.withColumn(TS_US, F.unix_micros("ts"))
-    carried = both.groupBy("key").transformWithStateInPandas(
-        statefulProcessor=ProfileCarry(order=[TS_US, "source", "partition", "offset"]),
-        outputStructType=CARRIED_PROFILES,
-        outputMode="Append",
-        timeMode="None",
-    )
-    sinks = F.when(F.col("profile").isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(
-        F.array(F.lit("left"))
-    )
-    enriched = carried.select(
-        F.explode(sinks).alias("sink"),
-        "partition",
-        "offset",
-        "ts",
-        "key",
-        enriched_value(F.col("value"), F.col("profile")).alias("value"),
-    )
-    run_to_end(
-        _file_sink(enriched, job, "enriched", partition_by=["sink"]),
-        partitions=job.state_partitions(("user_profiles", "user_purchases")),
-    )
+    logs = []
+    for source, log in ((PROFILE_SOURCE, "user_profiles"), (PURCHASE_SOURCE, "user_purchases")):
+        used = F.col("key").isNotNull() & (F.col("value").isNotNull() | F.lit(source == PROFILE_SOURCE))
+        records = job.records(log, max_files_per_trigger).where(used)
+        logs.append(records.select(F.lit(log).alias("log"), F.lit(source).alias("source"), *ENVELOPE.fieldNames()))
+    both = distinct_stream(logs[0].unionByName(logs[1]), ["source", *RECORD_ID])
+    run_in_order(job, both.withColumn("reason", F.lit(None).cast("string")), Fold(USERS, _later_purchases))
 
 
 def enrich_purchases_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """sink, partition, offset, ts, key, value: the left and inner enriched purchases."""
     job = StreamJob(spark, "enrich_purchases_stream", source, output)
     run_enrich_purchases_stream(job)
-    return read_sink(spark, job.folder("enriched"), ENRICHED).select(*ENRICHED.fieldNames())
+    return read_versions(spark, job.folder("changelog"), ENRICHED)
 
 
 def user_table_job(job: StreamJob) -> StreamJob:
     """The job that keeps the live user table for ``job``, under the same root."""
-    return StreamJob(job.spark, "user_table", job.source, f"{job.root}/user_table", job.dedupe_horizon)
+    return replace(job, name="user_table", output=f"{job.root}/user_table")
 
 
 def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
@@ -424,35 +346,27 @@ def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None
     long-running deployment the two streams run side by side; here the table
     is first brought up to date, then the purchases are enriched.
     """
-    from tidemark.streaming.merge import USERS, read_version, run_user_profile_merge
-
     spark = job.spark
     users = user_table_job(job)
     run_user_profile_merge(users, max_files_per_trigger)
     table_folder = users.folder("users")
-    purchases = read_log_stream(spark, job.source, "user_purchases", max_files_per_trigger).where(
+    purchases = job.records("user_purchases", max_files_per_trigger).where(
         F.col("key").isNotNull() & F.col("value").isNotNull()
     )
-    purchases = distinct_stream(purchases, horizon=job.dedupe_horizon)
+    purchases = distinct_stream(purchases)
     folder = job.folder("enriched")
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        table = read_version(batch.sparkSession, table_folder, USERS).select(
-            "key", F.col("value").alias("profile")
-        )
+        table = current_users(batch.sparkSession, table_folder).withColumnRenamed("value", "profile")
         joined = batch.join(table, "key", "left")
-        sinks = F.when(F.col("profile").isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(
-            F.array(F.lit("left"))
-        )
         out = joined.select(
-            F.explode(sinks).alias("sink"), "partition", "offset", "ts", "key",
+            F.explode(_sinks(F.col("profile"))).alias("sink"), "partition", "offset", "ts", "key",
             enriched_value(F.col("value"), F.col("profile")).alias("value"),
         )
         write_batch_once(out, folder, batch_id)
 
-    run_to_end(
+    job.run(
         purchases.writeStream.foreachBatch(enrich).option("checkpointLocation", job.checkpoint("enriched")),
-        partitions=job.state_partitions(("user_purchases",)),
     )
 
 
@@ -474,6 +388,6 @@ def log_roundtrip(spark: SparkSession, source: str, log: str = "text_lines", out
     committed files.
     """
     job = StreamJob(spark, f"log_roundtrip_{log}", source, output)
-    records = distinct_stream(read_log_stream(spark, source, log))
-    run_to_end(_file_sink(records, job, "log"), partitions=job.state_partitions((log,)))
+    records = distinct_stream(job.records(log))
+    job.run(_file_sink(records, job, "log"))
     return read_sink(spark, job.folder("log"), ENVELOPE)
