@@ -7,64 +7,57 @@ import datetime as dt
 from tests.conftest import BASE, write_logs
 from tidemark.plans import enrichment
 
-# One interleaved sequence of user records and purchases (invented ids and texts).
-SCENARIO = [
-    ("users", "u1", "v1"),
-    ("purchases", "u1", "p1"),
-    ("purchases", "u2", "p2"),
-    ("users", "u1", "v2"),
-    ("purchases", "u1", "p3"),
-    ("purchases", "u3", "p4"),
-    ("users", "u3", "v3"),
-    ("purchases", "u3", "p5"),
-    ("users", "u3", None),
-    ("users", "u4", "v4"),
-    ("users", "u4", None),
-    ("purchases", "u4", "p6"),
-]
+# Two made-up logs by second: profile records, None for a delete, and purchases.
+PROFILES = {"ann": {5: "A", 20: "B", 21: "C"}, "bo": {10: "D", 12: None, 30: "E"}, "cy": {8: None}, "di": {50: "F"}}
+PURCHASES = {"ann": {4: "tea", 5: "jam", 25: "oil"}, "bo": {11: "rye", 15: "fig"}, "cy": {9: "nut"}, "di": {40: "ale"}, "ed": {3: "pie"}}
 
 
 def _scenario(spark, folder):
-    logs = {"user_profiles": [], "user_purchases": []}
-    for seq, (log, key, value) in enumerate(SCENARIO):
-        name = "user_profiles" if log == "users" else "user_purchases"
-        logs[name].append((0, seq, BASE + dt.timedelta(seconds=seq), key, value))
-    return write_logs(spark, folder, logs)
+    rows = lambda log: [(0, t, BASE + dt.timedelta(seconds=t), key, v) for key, at in log.items() for t, v in at.items()]
+    return write_logs(spark, folder, {"user_profiles": rows(PROFILES), "user_purchases": rows(PURCHASES)})
 
 
 def _values(df):
     return {r.offset: r.value for r in df.collect()}
 
 
-def test_as_of_and_final_enrichment(spark, scratch):
+def test_purchases_take_the_profile_at_their_time(spark, scratch):
     src = _scenario(spark, scratch)
     asof = _values(enrichment.enrich_purchases_asof_left(spark, src))
-    assert asof == {
-        1: "Purchase=p1,UserInfo=[v1]",
-        2: "Purchase=p2,UserInfo=null",
-        4: "Purchase=p3,UserInfo=[v2]",
-        5: "Purchase=p4,UserInfo=null",
-        7: "Purchase=p5,UserInfo=[v3]",
-        11: "Purchase=p6,UserInfo=null",
+    with_profile = {
+        5: "Purchase=jam,UserInfo=[A]",  # a profile of the same instant comes first
+        25: "Purchase=oil,UserInfo=[C]",
+        11: "Purchase=rye,UserInfo=[D]",
     }
-    assert sorted(_values(enrichment.enrich_purchases_asof_inner(spark, src))) == [1, 4, 7]
-    final = _values(enrichment.enrich_purchases_final_left(spark, src))
-    assert final[1] == "Purchase=p1,UserInfo=[v2]" and final[7] == "Purchase=p5,UserInfo=null"
-    assert sorted(_values(enrichment.enrich_purchases_final_inner(spark, src))) == [1, 4]
+    without = {4: "tea", 15: "fig", 9: "nut", 40: "ale", 3: "pie"}
+    assert asof == with_profile | {t: f"Purchase={p},UserInfo=null" for t, p in without.items()}
+    assert _values(enrichment.enrich_purchases_asof_inner(spark, src)) == with_profile
     reasons = {r.reason: r.purchases for r in enrichment.enrich_miss_reasons(spark, src).collect()}
-    assert reasons == {"match": 3, "deleted": 1, "not_yet": 1, "never": 1}
+    assert reasons == {"match": 3, "deleted": 2, "not_yet": 2, "never": 1}
+
+
+def test_purchases_take_the_final_profile(spark, scratch):
+    src = _scenario(spark, scratch)
+    final = _values(enrichment.enrich_purchases_final_inner(spark, src))
+    assert final == {
+        4: "Purchase=tea,UserInfo=[C]", 5: "Purchase=jam,UserInfo=[C]", 25: "Purchase=oil,UserInfo=[C]",
+        11: "Purchase=rye,UserInfo=[E]", 15: "Purchase=fig,UserInfo=[E]", 40: "Purchase=ale,UserInfo=[F]",
+    }
+    left = _values(enrichment.enrich_purchases_final_left(spark, src))
+    assert left == final | {9: "Purchase=nut,UserInfo=null", 3: "Purchase=pie,UserInfo=null"}
+    changed = {r.offset for r in enrichment.enrich_asof_vs_final_diff(spark, src).collect()}
+    assert changed == {4, 5, 11, 15, 40}
 
 
 def test_user_table_history_and_live_count(spark, scratch):
     src = _scenario(spark, scratch)
     table = {r.key: r.value for r in enrichment.user_profile_table(spark, src).collect()}
-    assert table == {"u1": "v2"}
+    assert table == {"ann": "C", "bo": "E", "di": "F"}
     upserts = {r.key: r.value for r in enrichment.user_profile_upserts(spark, src).collect()}
-    assert upserts == {"u1": "v2", "u3": None, "u4": None}
-    live = [r.live_users for r in enrichment.live_user_count_changelog(spark, src).orderBy("ts").collect()]
-    assert live == [1, 1, 2, 1, 2, 1]
+    assert upserts == table | {"cy": None}
+    live = [(r.offset, r.live_users) for r in enrichment.live_user_count_changelog(spark, src).orderBy("ts").collect()]
+    assert live == [(5, 1), (8, 1), (10, 2), (12, 1), (20, 1), (21, 1), (30, 2), (50, 3)]
     history = {r.offset: (r.is_delete, r.valid_to) for r in enrichment.user_profile_history(spark, src).collect()}
-    assert history[8][0] is True and history[8][1] is None
-    assert history[0][1] is not None
-    kinds = sorted((r.kind, r.changes) for r in enrichment.profile_change_counts(spark, src).collect())
-    assert kinds == [("create", 3), ("delete", 2), ("update", 1)]
+    assert history[12][0] and history[12][1] is not None and history[21] == (False, None)
+    kinds = {r.kind: r.changes for r in enrichment.profile_change_counts(spark, src).collect()}
+    assert (kinds["create"], kinds["update"], kinds["delete"]) == (4, 2, 1) and sum(kinds.values()) == 8

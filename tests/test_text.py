@@ -1,4 +1,4 @@
-"""Word splitting and counting, including the golden word-count cases."""
+"""Word splitting and counting."""
 
 from __future__ import annotations
 
@@ -24,20 +24,22 @@ def test_lower_is_locale_free_unicode(spark):
     assert df.select(line_words(F.col("v"))).first()[0] == ["κορας", "i̇", "strasse"]
 
 
-def test_golden_counts_and_changelog(spark, scratch):
-    src = write_logs(spark, scratch, {"text_lines": records(["testing Tide Streams", "testing Tide again"])})
+def test_counts_and_changelog_over_several_lines(spark, scratch):
+    lines = ["rain  on Slate", "slate", "RAIN, rain", " on"]
+    src = write_logs(spark, scratch, {"text_lines": records(lines)})
     got = {r.word: r["count"] for r in words.word_count(spark, src).collect()}
-    assert got == {"testing": 2, "tide": 2, "streams": 1, "again": 1}
+    assert got == {"rain": 2, "": 2, "on": 2, "slate": 2, "rain,": 1}
     log = words.word_count_changelog(spark, src).orderBy("offset", "pos").collect()
-    assert [(r.word, r["count"]) for r in log] == [
-        ("testing", 1), ("tide", 1), ("streams", 1), ("testing", 2), ("tide", 2), ("again", 1)
+    assert [(r.offset, r.pos, r.word, r["count"]) for r in log] == [
+        (0, 0, "rain", 1), (0, 1, "", 1), (0, 2, "on", 1), (0, 3, "slate", 1), (1, 0, "slate", 2),
+        (2, 0, "rain,", 1), (2, 1, "rain", 2), (3, 0, "", 2), (3, 1, "on", 2),
     ]
 
 
 def test_repeated_word_in_one_line_counts_up(spark, scratch):
-    src = write_logs(spark, scratch, {"text_lines": records(["TIDE tide Tide"])})
+    src = write_logs(spark, scratch, {"text_lines": records(["Dune DUNE x dune"])})
     log = words.word_count_changelog(spark, src).orderBy("pos").collect()
-    assert [(r.word, r["count"]) for r in log] == [("tide", 1), ("tide", 2), ("tide", 3)]
+    assert [(r.word, r["count"]) for r in log] == [("dune", 1), ("dune", 2), ("x", 1), ("dune", 3)]
 
 
 def test_repeats_nulls_and_empty_lines(spark, scratch):

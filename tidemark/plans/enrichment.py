@@ -24,6 +24,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemark.checkpoints import saved
 from tidemark.functions.time import instant_lit, utc_day
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.sources.logs import LOG_ORDER, distinct_records, read_log
@@ -155,7 +156,7 @@ def live_user_count_changelog(spark: SparkSession, source: str) -> DataFrame:
     df = with_neighbours(profile_records(spark, source), profile_slices(spark, source))
     kind = change_kind(df)
     delta = F.when(kind == "create", 1).when(kind == "delete", -1).otherwise(0)
-    deltas = df.select("partition", "offset", "ts", delta.alias("delta")).checkpoint()
+    deltas = saved(df.select("partition", "offset", "ts", delta.alias("delta")))
     total = running(
         deltas,
         keys=[],
@@ -266,7 +267,7 @@ def enrich_miss_reasons(spark: SparkSession, source: str) -> DataFrame:
     )
     counted = df.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("purchases"))
     reasons = spark.createDataFrame([(r,) for r in MISS_REASONS], "reason string")
-    return F.broadcast(reasons).join(counted, "reason", "left").select(
+    return reasons.join(counted, "reason", "left").select(
         "reason", F.coalesce(F.col("purchases"), F.lit(0)).cast("bigint").alias("purchases")
     )
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import line_words, lower_text
 from tidemark.functions.time import utc_hour
 from tidemark.operators.running import Measure, running, time_slice
-from tidemark.sources.logs import distinct_records, read_log
+from tidemark.sources.logs import RECORD_ID, distinct_records, read_log
 
 LOG = "text_lines"
 NULL_LINE = "null_value"
+# How many words a line is taken to have when time slices are sized.
+WORDS_PER_LINE = 16
 
 
 def lines(spark: SparkSession, source: str) -> DataFrame:
@@ -27,11 +29,8 @@ def lines(spark: SparkSession, source: str) -> DataFrame:
 
 def line_rejects(spark: SparkSession, source: str) -> DataFrame:
     """Null lines, quarantined with a reason."""
-    return (
-        lines(spark, source)
-        .where(F.col("value").isNull())
-        .select("partition", "offset", "ts", "key", "value", F.lit(NULL_LINE).alias("reason"))
-    )
+    empty = read_log(spark, source, LOG).where(F.col("value").isNull())
+    return distinct_records(empty).select("partition", "offset", "ts", "key", "value", F.lit(NULL_LINE).alias("reason"))
 
 
 def occurrences(df: DataFrame) -> DataFrame:
@@ -52,8 +51,21 @@ def count_words(df: DataFrame) -> DataFrame:
 
 
 def word_count(spark: SparkSession, source: str) -> DataFrame:
-    """word, count: occurrences of every word over all lines."""
-    return count_words(lines(spark, source))
+    """word, count: occurrences of every word over all lines.
+
+    Repeated records are found from their ids alone, so no text is shuffled.  Every
+    stored row is counted, and what the repeats add is taken off again.
+    """
+    stored = read_log(spark, source, LOG)
+    repeats = stored.groupBy(*RECORD_ID).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
+    copies = stored.join(repeats, RECORD_ID)
+    # Each of a record's extra + 1 rows takes off an equal part of the extra ones.
+    extra = copies.where(F.col("value").isNotNull()).select(
+        F.explode(line_words(F.col("value"))).alias("word"), "extra"
+    ).groupBy("word", "extra").agg(F.count(F.lit(1)).alias("n"))
+    less = extra.select("word", (-F.col("n") * F.col("extra") / (F.col("extra") + 1)).cast("bigint").alias("count"))
+    counts = count_words(stored).unionByName(less).groupBy("word").agg(F.sum("count").alias("count"))
+    return counts.where("count > 0")
 
 
 def line_words_table(spark: SparkSession, source: str) -> DataFrame:
@@ -115,13 +127,12 @@ def word_count_changelog(spark: SparkSession, source: str, rows_per_slice: int =
     tasks.
     """
     occ = occurrences(read_log(spark, source, LOG))
-    sizing = occurrences(read_log(spark, source, LOG)).select("ts")
     result = running(
         occ,
         keys=["word"],
         order=["ts", "partition", "offset", "pos"],
         measures=[Measure("count", "count")],
-        slice_col=time_slice(sizing, rows_per_slice=rows_per_slice),
+        slice_col=time_slice(read_log(spark, source, LOG), rows_per_slice=rows_per_slice, rows_per_record=WORDS_PER_LINE),
         distinct_on=["partition", "offset", "pos"],
     )
     return result.select("partition", "offset", "ts", "pos", "word", "count")
