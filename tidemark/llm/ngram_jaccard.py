@@ -192,28 +192,27 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint"))
     nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy")).alias("pick"))
     by_signature = Window.partitionBy("signature")
-    live = saved(
+    # Of the sets with a common signature, the first is compared with all others.
+    tried = saved(
         texts.select("text")
         .mapInArrow(_signatures(k, percent), "signature bigint, node bigint")
-        .withColumns({"first": F.min("node").over(by_signature), "last": F.max("node").over(by_signature)})
-        .where("first != last")
-        .select("signature", "node", "first")
+        .select("node", F.min("node").over(by_signature).alias("first"))
+        .where("node != first")
+        .select(F.col("first").alias("a"), F.col("node").alias("b"))
+        .distinct()
     )
-    picks = nodes.join(live.select("node").distinct(), "node").select("node", "pick.*")
-    sets = saved(texts.join(picks, ["doc_id", "copy"]).select("node", "text").mapInArrow(_sets(k), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
+    members = tried.union(tried.select("a", "a")).distinct()
+    picks = nodes.join(members.select(F.col("b").alias("node")).distinct(), "node").select("node", "pick.*")
+    sets = texts.join(picks, ["doc_id", "copy"]).select("node", "text")
+    sets = saved(sets.mapInArrow(_sets(k), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
 
-    tried = saved(live.where("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct())
     links = saved(_similar(tried, sets, percent))
     groups = components(links)
-    # What is left: sets that share a signature with a set of another component.
-    rest = (
-        live.join(groups, "node", "left")
-        .withColumn("group", F.coalesce("component", "node"))
-        .withColumns({"low": F.min("group").over(by_signature), "high": F.max("group").over(by_signature)})
-        .where("low != high")
-        .select("node", "group")
-        .distinct()
-    )
+    # What is left: sets that were compared with the same one, but are in different components.
+    grouped = members.join(groups.withColumnRenamed("node", "b"), "b", "left")
+    grouped = grouped.select("a", "b", F.coalesce("component", "b").alias("group"))
+    apart = grouped.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    rest = grouped.join(apart, "a", "left_semi").select(F.col("b").alias("node"), "group").distinct()
     rare = saved(_rarest(saved(sets.join(rest, "node")), percent))
     # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
     common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
