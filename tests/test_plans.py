@@ -32,6 +32,12 @@ def test_word_count_reads_only_needed_columns(spark, data_dir):
     assert "ReadSchema: struct<partition:int,offset:bigint,value:string>" in plan
 
 
+def test_word_count_shuffles_no_texts(spark, data_dir, plain_plans):
+    plan = _executed(words.word_count(spark, os.path.join(data_dir, "sf0.01")))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert not any("Exchange hashpartitioning" in line and "value" in line for line in plan.splitlines())
+
+
 def test_latest_per_key_needs_no_deduplication_shuffle(spark, data_dir, plain_plans):
     plan = _executed(enrichment.user_profile_table(spark, os.path.join(data_dir, "sf0.01")))
     keyed = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "REPARTITION_BY_NUM" not in line]

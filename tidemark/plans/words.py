@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.checkpoints import saved
 from tidemark.functions.text import line_words, lower_text
 from tidemark.functions.time import utc_hour
 from tidemark.operators.running import Measure, running, time_slice
@@ -20,6 +21,8 @@ LOG = "text_lines"
 NULL_LINE = "null_value"
 # How many words a line is taken to have when time slices are sized.
 WORDS_PER_LINE = 16
+# Record ids sent to every task at most; a few tens of bytes each.
+MOST_BROADCAST = 500_000
 
 
 def lines(spark: SparkSession, source: str) -> DataFrame:
@@ -53,11 +56,15 @@ def count_words(df: DataFrame) -> DataFrame:
 def word_count(spark: SparkSession, source: str) -> DataFrame:
     """word, count: occurrences of every word over all lines.
 
-    Repeated records are found from their ids alone, so no text is shuffled.  Every
-    stored row is counted, and what the repeats add is taken off again.
+    Repeated records are found from their ids alone.  Every stored row is counted,
+    and what the repeats add is taken off again.  Texts are shuffled only to look up
+    repeats too many to broadcast.
     """
     stored = read_log(spark, source, LOG)
     repeats = stored.groupBy(*RECORD_ID).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
+    repeats = saved(repeats)
+    if repeats.count() <= MOST_BROADCAST:
+        repeats = F.broadcast(repeats)
     copies = stored.join(repeats, RECORD_ID)
     # Each of a record's extra + 1 rows takes off an equal part of the extra ones.
     extra = copies.where(F.col("value").isNotNull()).select(
