@@ -61,3 +61,11 @@ def test_user_table_history_and_live_count(spark, scratch):
     assert history[12][0] and history[12][1] is not None and history[21] == (False, None)
     kinds = {r.kind: r.changes for r in enrichment.profile_change_counts(spark, src).collect()}
     assert (kinds["create"], kinds["update"], kinds["delete"]) == (4, 2, 1) and sum(kinds.values()) == 8
+
+
+def test_late_profiles_complete_purchases(spark, scratch):
+    rows = enrichment.enrich_purchases_late_profiles(spark, _scenario(spark, scratch)).collect()
+    found = {r.offset: (r.value, round(r.completed_at.timestamp() - BASE.timestamp())) for r in rows}
+    assert found == {
+        4: ("Purchase=tea,UserInfo=[A]", 5), 15: ("Purchase=fig,UserInfo=[E]", 30), 40: ("Purchase=ale,UserInfo=[F]", 50)
+    }

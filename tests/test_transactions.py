@@ -133,3 +133,14 @@ def test_times_print_in_utc_whatever_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert {r[0] for r in rows} == wanted
+
+
+def test_withdrawals_that_overdraw_are_declined(spark, scratch):
+    time = "2024-01-01T00:00:00Z"
+    amounts = [("a", -1), ("a", 10), ("b", -3), ("a", -7), ("a", -4), ("a", -3), ("b", 0)]
+    src = write_logs(spark, scratch, {"bank_transactions": records([(k, _tx(k, n, time)) for k, n in amounts], key="pairs")})
+    rows = balances.overdraft_check(spark, src).orderBy("offset").collect()
+    assert [r.applied for r in rows] == [False, True, False, True, False, True, True]
+    assert [r.balance for r in rows] == [0, 10, 0, 3, 3, 0, 0]
+    free = balances.overdraft_check(spark, src, rule=lambda balance, amount: True, start=5)
+    assert free.where("NOT applied").count() == 0 and free.agg({"balance": "max"}).first()[0] == 14

@@ -34,7 +34,8 @@ def _runs(pdf: pd.DataFrame, keys: Sequence[str]) -> Iterator[tuple[tuple, pd.Da
     changed.iloc[0] = True
     run_id = changed.cumsum()
     for _, rows in pdf.groupby(run_id, sort=False):
-        yield tuple(rows.iloc[0][k] for k in keys), rows
+        # A null number reads as NaN, which equals nothing.
+        yield tuple(None if pd.isna(rows.iloc[0][k]) else rows.iloc[0][k] for k in keys), rows
 
 
 def custom_fold(
@@ -116,15 +117,3 @@ def custom_fold_stream(
         outputMode="Append",
         timeMode="None",
     )
-
-
-def _ship_by_value() -> None:
-    """Send this module's functions to Python workers by value, so they need not import the package."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-_ship_by_value()

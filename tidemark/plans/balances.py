@@ -13,12 +13,15 @@ shuffle moves a few narrow typed columns rather than the JSON text.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.time import EPOCH, instant_lit, utc_day, utc_hour
 from tidemark.functions.transactions import balance_json, parse_transactions, transaction_json
+from tidemark.operators.fold import custom_fold
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.sources.logs import LOG_ORDER, read_log
 
@@ -248,3 +251,32 @@ def top_accounts(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
     ordering = [F.col("balance").desc(), F.col("account").asc()]
     best = account_balance(spark, source).orderBy(*ordering).limit(k)
     return best.select(F.row_number().over(Window.orderBy(*ordering)).cast("int").alias("rank"), "account", "balance")
+
+
+def never_below_zero(balance: int, amount: int) -> bool:
+    """Refuse a withdrawal that the balance does not cover."""
+    return amount >= 0 or balance + amount >= 0
+
+
+def overdraft_check(
+    spark: SparkSession, source: str, rule: Callable[[int, int], bool] = never_below_zero, start: int = 0
+) -> DataFrame:
+    """partition, offset, ts, account, amount, applied, balance: every transaction, applied or declined in log order.
+
+    ``rule`` takes an account's balance and the next amount, and says whether to
+    apply it.  Decisions depend on all earlier ones, so an account's rows pass
+    through one task, a batch at a time.  :func:`transaction_rejects` has the
+    records that cannot be read.
+    """
+
+    def decide(balance: int, rows: pd.DataFrame) -> tuple[int, pd.DataFrame]:
+        applied, after = [], []
+        for amount in rows["amount"].tolist():
+            applied.append(bool(rule(balance, amount)))
+            balance += amount if applied[-1] else 0
+            after.append(balance)
+        return balance, rows.assign(applied=applied, balance=after)
+
+    txns = accepted(parsed_transactions(spark, source), ["partition", "offset", "ts", "account", "amount"])
+    schema = "partition int, offset bigint, ts timestamp, account string, amount bigint, applied boolean, balance bigint"
+    return custom_fold(txns, ["account"], LOG_ORDER, decide, lambda: start, schema)

@@ -176,12 +176,13 @@ def purchase_count_by_user(spark: SparkSession, source: str) -> DataFrame:
     return df.groupBy("key").agg(F.count(F.lit(1)).alias("purchases"))
 
 
-def with_profiles(records: DataFrame, slices: Column) -> DataFrame:
+def with_profiles(records: DataFrame, slices: Column, more: tuple[Measure, ...] = ()) -> DataFrame:
     """The purchases among ``records`` with the profile records around them; repeats collapse.
 
     ``records`` holds both logs, told apart by ``source``.  Adds ``before`` (the latest
     profile record at or before the purchase, as a struct with its value, null when
-    there is none) and ``later_profile`` (true if a profile record of the key follows).
+    there is none), ``later_profile`` (true if a profile record of the key follows), and
+    the measures in ``more``.
     """
     is_profile = F.col("source") == PROFILE_SOURCE
     carried = running(
@@ -191,6 +192,7 @@ def with_profiles(records: DataFrame, slices: Column) -> DataFrame:
         measures=[
             Measure("before", "last", F.when(is_profile, F.struct(F.col("value").alias("value"))), "through"),
             Measure("later_profile", "first", F.when(is_profile, F.lit(True)), "after"),
+            *more,
         ],
         slice_col=slices,
         distinct_on=["source", "partition", "offset"],
@@ -198,16 +200,31 @@ def with_profiles(records: DataFrame, slices: Column) -> DataFrame:
     return carried.where(F.col("source") == PURCHASE_SOURCE)
 
 
+def _both_logs(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> tuple[DataFrame, Column]:
+    """Profile records and purchases in one table, told apart by ``source``, and time slices for it."""
+    columns = ["partition", "offset", "ts", "key", "value"]
+    profiles = profile_records(spark, source).select(*columns, F.lit(PROFILE_SOURCE).alias("source"))
+    purchases = purchase_records(spark, source).select(*columns, F.lit(PURCHASE_SOURCE).alias("source"))
+    stored = read_log(spark, source, PROFILES).unionByName(read_log(spark, source, PURCHASES))
+    return profiles.unionByName(purchases), time_slice(stored, rows_per_slice=rows_per_slice)
+
+
+def enrich_purchases_late_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """partition, offset, ts, key, value, completed_at: purchases without a profile, completed by the user's next one."""
+    has_value = (F.col("source") == PROFILE_SOURCE) & F.col("value").isNotNull()
+    following = Measure("following", "first", F.when(has_value, F.struct("value", "ts")), "after")
+    found = with_profiles(*_both_logs(spark, source), (following,))
+    late = found.where(F.col("before.value").isNull() & F.col("following").isNotNull())
+    value = enriched_value(F.col("value"), F.col("following.value")).alias("value")
+    return late.select("partition", "offset", "ts", "key", value, F.col("following.ts").alias("completed_at"))
+
+
 def as_of_profiles(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> DataFrame:
     """Distinct purchases with the profile in force when each arrived.
 
     Adds ``profile`` (null without one) to what :func:`with_profiles` adds.
     """
-    columns = ["partition", "offset", "ts", "key", "value"]
-    profiles = profile_records(spark, source).select(*columns, F.lit(PROFILE_SOURCE).alias("source"))
-    purchases = purchase_records(spark, source).select(*columns, F.lit(PURCHASE_SOURCE).alias("source"))
-    both = read_log(spark, source, PROFILES).unionByName(read_log(spark, source, PURCHASES))
-    carried = with_profiles(profiles.unionByName(purchases), time_slice(both, rows_per_slice=rows_per_slice))
+    carried = with_profiles(*_both_logs(spark, source, rows_per_slice))
     return carried.select(
         "partition",
         "offset",

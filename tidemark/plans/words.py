@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.checkpoints import saved
 from tidemark.functions.text import line_words, lower_text
-from tidemark.functions.time import utc_hour
+from tidemark.functions.time import utc_day, utc_hour
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.sources.logs import RECORD_ID, distinct_records, read_log
 
@@ -158,6 +158,18 @@ def word_count_hourly_updates(spark: SparkSession, source: str) -> DataFrame:
     return per_hour.select("hour", "word", F.sum("n").over(w).cast("bigint").alias("count"))
 
 
+def trending_words(spark: SparkSession, source: str, k: int = 10) -> DataFrame:
+    """day, rank, word, count, previous: the words whose use rose most against the day before, for each UTC day.
+
+    Ties go by word.  Each task keeps only its own best ``k`` words of a day.
+    """
+    used = occurrences(lines(spark, source)).groupBy(utc_day(F.col("ts")).alias("day"), "word").agg(F.count(F.lit(1)).alias("count"))
+    before = used.select(F.date_add("day", 1).alias("day"), "word", F.col("count").alias("previous"))
+    both = used.join(before, ["day", "word"], "left").fillna(0, ["previous"]).where("count > previous")
+    rank = F.row_number().over(Window.partitionBy("day").orderBy((F.col("previous") - F.col("count")), "word"))
+    return both.withColumn("rank", rank).where(F.col("rank") <= k).select("day", "rank", "word", "count", "previous")
+
+
 def encode_long_be(col) -> F.Column:
     """A bigint as 8 bytes, big-endian two's complement."""
     return F.unhex(F.lpad(F.hex(col), 16, "0"))

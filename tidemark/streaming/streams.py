@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from tidemark.checkpoints import saved, shared_root
 from tidemark.functions.text import line_words
 from tidemark.functions.transactions import parse_transactions
-from tidemark.functions.votes import parse_votes
+from tidemark.functions.votes import ALLOWED_COLOURS, parse_votes
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.plans.balances import balance_changelog, fold_balances
 from tidemark.plans.enrichment import PROFILE_SOURCE, PURCHASE_SOURCE, enriched_value, with_profiles
@@ -55,6 +55,9 @@ VOTE_COUNTS = T.StructType(
         T.StructField("count", T.LongType()),
     ]
 )
+VOTE_REJECTS = T.StructType(
+    [*VOTE_COUNTS.fields[:3], T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
+)
 USER_COLOURS = T.StructType([T.StructField("user", T.StringType()), T.StructField("colour", T.StringType())])
 BALANCES = T.StructType(
     [
@@ -200,13 +203,17 @@ def _later_votes(votes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFra
     return changes.select("partition", "offset", "ts", "step", "colour", count), after
 
 
-def run_latest_vote_changelog_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+def run_latest_vote_changelog_stream(
+    job: StreamJob, max_files_per_trigger: int | None = None, separator: str = ",", colours=ALLOWED_COLOURS
+) -> None:
     """Every retraction and addition with the colour's new count, appended exactly once.
 
     The valid votes, cleaned, are appended to ``cleaned_votes`` and unreadable records
     to ``rejects``.
     """
-    parsed = parse_votes(distinct_stream(job.records("colour_votes", max_files_per_trigger)))
+    parsed = parse_votes(
+        distinct_stream(job.records("colour_votes", max_files_per_trigger)), separator=separator, colours=colours
+    )
     used = parsed.where(F.col("status").isin("valid", "rejected"))
     columns = [F.lit("votes").alias("log"), "partition", "offset", "ts", "value", "user", "colour", "reason"]
     run_in_order(job, used.select(*columns), Fold(USER_COLOURS, _later_votes, "cleaned_votes"))
@@ -232,6 +239,13 @@ def latest_vote_stream(spark: SparkSession, source: str, output: str | None = No
     return last_colour_counts(job)
 
 
+def vote_rejects_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """partition, offset, ts, value, reason: run the streaming vote count and read back what it could not read."""
+    job = StreamJob(spark, "vote_rejects_stream", source, output)
+    run_latest_vote_changelog_stream(job)
+    return read_versions(spark, job.folder("rejects"), VOTE_REJECTS)
+
+
 # ------------------------------------------------------------------ balances
 
 
