@@ -5,8 +5,9 @@ shingles.  Sizes are therefore cut into bands, and each band allows a largest
 number ``k`` of differing shingles.  Shingles are dealt by hash into parts, and each
 part into three cells.  There are more than ``k / 2`` parts, so two similar sets have
 a part in which at most one cell differs.  A signature is the content of two of a
-part's three cells: similar sets share at least one.  No link is lost, and the
-signatures that two unrelated sets share are few, since each covers many shingles.
+part's three cells: similar sets share at least one.  There are some more parts than
+that takes, so similar sets share several signatures.  A set with fewer empty ones can
+do without these, which would bring unrelated sets together.  No link is lost.
 
 Equal sets are one node from the start, however many documents have them.  All
 sets with a common signature are first compared with one of them, which joins
@@ -90,13 +91,16 @@ def signatures(marks: np.ndarray, percent: int) -> np.ndarray:
         k = most_different(largest, largest, percent)
         if k == 0:  # only equal sets are that similar
             continue
-        parts = k // 2 + 1
+        parts = k // 2 + 2 + k // 32
         cells = np.zeros(parts * CELLS, U64)
         np.add.at(cells, (mix(marks + U64(b)) % U64(parts * CELLS)).astype(np.int64), mix(marks))
         cells = cells.reshape(parts, CELLS)
         part = np.arange(parts, dtype=U64) * U64(BASE)
-        for s, (x, y) in enumerate(SUBSETS):
-            found.append(mix(mix(cells[:, x] + part) + cells[:, y] * U64(3) + U64(b * CELLS + s)))
+        signs = np.stack([mix(mix(cells[:, x] + part) + cells[:, y] * U64(3) + U64(b * CELLS + s)) for s, (x, y) in enumerate(SUBSETS)])
+        empty = np.stack([(cells[:, x] | cells[:, y]) == 0 for x, y in SUBSETS])
+        # One differing cell spoils two of a part's signatures, and a second one the third.
+        shared = 2 * parts - k if k >= parts else 3 * parts - 2 * k
+        found.append(signs[~empty] if empty.sum() < shared else signs.ravel())
     return np.concatenate(found)
 
 
