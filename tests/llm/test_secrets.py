@@ -30,7 +30,8 @@ def made_up_strings(r, n, random_looking):
 def test_spans_equal_plain_searches(spark):
     r = random.Random(8)
     # Invented credentials in pieces, joined in any order.
-    pieces = ["token", "PassWord", "api_key", " = ", ":", '"', "'", "a1b2c3d4e5f6", "0123456789abcdef0", "AKIA", "ABCDEFGH12345678", "é🙂", " ", "\n", "x."]
+    pieces = ["token", "PassWord", "api_key", " = ", ":", '"', "'", "a1b2c3d4e5f6", "0123456789abcdef0"]
+    pieces += ["AKIA", "ABCDEFGH12345678", "é🙂", " ", "\n", "x."]
     texts = [None, "", "secret=short", 'secret=secret: "abcdefghijklmnop"', "AKIAAKIA" + "A" * 13, "AKIA" + "Z9" * 7]
     texts += ["".join(r.choice(pieces) for _ in range(r.randrange(40))) for _ in range(300)]
     ratios = [-1.0] * 94 * 94

@@ -159,7 +159,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, keep: list[str], span:
                 if again:
                     hits, names = _with_earlier(hits, names, batch)
                 columns = {"row": batch["row"]} | ({} if last else {"text": batch["text"]})
-                columns |= {"n_words": pa.array(counts, pa.int64()), "hits": pa.array(hits, HITS), "items": pa.array(names, pa.list_(pa.string()))}
+                columns |= {"n_words": pa.array(counts, pa.int64()), "hits": pa.array(hits, HITS)}
+                columns |= {"items": pa.array(names, pa.list_(pa.string()))}
                 yield pa.RecordBatch.from_pydict(columns)
 
         row = found.schema["row"].dataType.simpleString()

@@ -76,14 +76,16 @@ def stated_licences(files: DataFrame, notices: DataFrame, alike: float = ALIKE)
     unit = ["path", "copy", "unit"]
     spoken = spoken.select("path", "copy", F.xxhash64("unit").alias("unit"), F.explode(_terms(F.col("unit"))).alias("term"))
     counts = spoken.groupBy(*unit, "term").count()
-    known = vectors.groupBy("term").agg(F.first("rare").alias("rare"), F.collect_list(F.struct("notice", "licence", "weight")).alias("notices"))
+    entry = F.struct("notice", "licence", "weight")
+    known = vectors.groupBy("term").agg(F.first("rare").alias("rare"), F.collect_list(entry).alias("notices"))
     # A term of no notice is as rare as can be.
     weighted = counts.join(known, "term", "left").withColumn("weight", F.col("count") * F.coalesce("rare", _rarity(n, F.lit(0))))
     length = F.sqrt(F.sum(F.col("weight") ** 2))
     by_unit = weighted.groupBy(*unit).agg(length.alias("length"))
     products = weighted.select(*unit, "weight", F.explode("notices").alias("n"))
     products = products.groupBy(*unit, "n.notice", "n.licence").agg(F.sum(F.col("weight") * F.col("n.weight")).alias("product"))
-    scores = products.join(by_unit.withColumnsRenamed({"path": "p", "copy": "c", "unit": "u"}), F.expr("path <=> p AND copy = c AND unit = u"))
+    by_unit = by_unit.withColumnsRenamed({"path": "p", "copy": "c", "unit": "u"})
+    scores = products.join(by_unit, F.expr("path <=> p AND copy = c AND unit = u"))
     score = F.round(F.col("product") / F.col("length"), 6)
     best = scores.groupBy("path", "copy").agg(F.min(F.struct((-score).alias("minus"), "licence")).alias("best"))
     return best.select("path", "copy", "best.licence", (-F.col("best.minus")).alias("score")).where(F.col("score") >= alike)
@@ -122,12 +124,19 @@ def file_licences(files: DataFrame, keep: list[str], notices: DataFrame | None =
     in_files = own.where(F.col("path").rlike(LICENCE_FILE)).groupBy(_directory(F.col("path")).alias("directory"))
     licensed = in_files.agg(F.max_by("licence", F.struct("score", "licence")).alias("licence"))
     rows = files.select(
-        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"), "path", F.xxhash64("text").alias("copy"), _directory(F.col("path")).alias("directory")
+        F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
+        "path",
+        F.xxhash64("text").alias("copy"),
+        _directory(F.col("path")).alias("directory"),
     )
     above = nearest_licences(rows.where("directory IS NOT NULL").select("directory").distinct(), licensed)
     above = above.withColumnRenamed("licence", "from_above")
     own = own.withColumnsRenamed({"path": "p", "copy": "c"})
     both = rows.join(own, F.expr("path <=> p AND copy = c"), "left").join(above, "directory", "left")
     return both.select(
-        "row", "path", F.coalesce("licence", "from_above").alias("licence"), "score", F.when(F.col("licence").isNull(), F.col("licensed_by")).alias("licensed_by")
+        "row",
+        "path",
+        F.coalesce("licence", "from_above").alias("licence"),
+        "score",
+        F.when(F.col("licence").isNull(), F.col("licensed_by")).alias("licensed_by"),
     )

@@ -147,12 +147,9 @@ def mixed(docs: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     rows = saved(rows.withColumn("draw", F.xxhash64(F.lit(SEED), F.col("doc_id"), F.col("digest"))))
     targets = saved(source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size"))))
     placed = in_blocks(rows)
-    pieces = placed.where("size > 0").select(
-        "source_key",
-        "start",
-        "size",
-        F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("start") + F.col("size") - 1) / block_words))).alias("block"),
-    )
+    block_of = lambda word: F.floor(word / block_words)
+    blocks = F.sequence(block_of(F.col("start")), block_of(F.col("start") + F.col("size") - 1))
+    pieces = placed.where("size > 0").select("source_key", "start", "size", F.explode(blocks).alias("block"))
     lo, hi = F.greatest("start", F.col("block") * block_words), F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
     turns = schedule(spark, targets, block_words).groupBy("source_key", "block").count()
     taken = (

@@ -233,9 +233,9 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     groups = components(links.union(more))
     grouped = found.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.where("component IS NOT NULL OR n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return grouped.join(smallest, "group", "left").select(
-        "doc_id", "copy", "n_shingles", "group", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")
-    )
+    component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    found = grouped.join(smallest, "group", "left")
+    return found.select("doc_id", "copy", "n_shingles", "group", component.alias("component_id"))
 
 
 def document_groups(spark: SparkSession, source: str) -> DataFrame:
