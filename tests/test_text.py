@@ -69,7 +69,8 @@ def test_trending_words_compare_with_the_day_before(spark, scratch):
     day = 24 * 3600
     rows = records(["a a b", "a b b b c"], step_s=day) + records(["z"], start=3, step_s=day)
     src = write_logs(spark, scratch, {"text_lines": rows})
-    got = [(str(r.day), r["rank"], r.word, r["count"], r.previous) for r in words.trending_words(spark, src, k=2).orderBy("day", "rank").collect()]
+    rows = words.trending_words(spark, src, k=2).orderBy("day", "rank").collect()
+    got = [(str(r.day), r["rank"], r.word, r["count"], r.previous) for r in rows]
     assert got == [
         ("2026-02-01", 1, "a", 2, 0), ("2026-02-01", 2, "b", 1, 0),
         ("2026-02-02", 1, "b", 3, 1), ("2026-02-02", 2, "c", 1, 0), ("2026-02-04", 1, "z", 1, 0),
