@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 
-from tidemark.llm.licences import NOTICES, file_licences, stated_licences
+from tidemark.llm.licences import NOTICES, RESERVED, file_licences, stated_licences
 
 PROSE = "Some other words stand here.\n" * 5
 
@@ -40,6 +40,21 @@ def test_stated_and_inherited_licences(spark):
     }
 
 
+def test_own_notices_win_over_the_folder(spark):
+    files = {
+        "LICENSE": ("Released under the MIT License.", "MIT"),
+        "a.py": (PROSE + "All rights reserved.", RESERVED),
+        "b.py": ("# Copyright 2020 Some Invented Company. All rights\nreserved.\n" + PROSE, RESERVED),
+        "c.py": ("Copyright 2020 X. All rights reserved.\n\n" + dict(NOTICES)["BSD-3-Clause"], "BSD-3-Clause"),
+        "d.py": ("# SPDX-License-Identifier: Apache-2.0\n" + PROSE, "Apache-2.0"),
+        "e.c": ("/* SPDX-License-Identifier: (Zlib OR GPL-2.0-only) */", "(Zlib OR GPL-2.0-only)"),
+        "f.py": ("Licensed under the GNU Lesser General Public License, version 2.1.", "LGPL-2.1"),
+        "g.py": ("Copyright 2020 X.", "MIT"),
+    }
+    df = spark.createDataFrame([(k, v[0]) for k, v in files.items()], "path string, text string")
+    assert {r["path"]: r["licence"] for r in file_licences(df, ["path"]).collect()} == {k: v[1] for k, v in files.items()}
+
+
 def cosine(text, notices):
     """The best cosine by dense arithmetic over term counts."""
     terms = lambda t: Counter(re.findall("[a-z0-9]+", t.lower()))

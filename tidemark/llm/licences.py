@@ -20,11 +20,15 @@ NOTICES = (
     ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version."),
     ("GPL-3.0", "Licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LGPL-2.0", "Licensed under the GNU Library General Public License, version 2."),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3."),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("CC0-1.0", "Licensed under CC0 1.0 Universal."),
@@ -32,6 +36,10 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
 )
+# An SPDX tag names the licence, or several joined by AND, OR or WITH.
+SPDX_TAG = r"(?i)SPDX-License-Identifier:[ \t]*(\(*[\w.+:-]+\)*(?:[ \t]+(?:AND|OR|WITH)[ \t]+\(*[\w.+:-]+\)*)*)"
+RESERVED = "LicenseRef-All-Rights-Reserved"
+RIGHTS_RESERVED = r"(?i)all\s+rights\s+reserved|alle\s+rechte\s+vorbehalten|tous\s+droits\s+r[ée]serv[ée]s|todos\s+los\s+derechos\s+reservados"
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|permission|redistribut|public domain|free software"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 ALIKE = 0.7
@@ -64,7 +72,9 @@ def stated_licences(files: DataFrame, notices: DataFrame, alike: float = ALIKE)
 
     Lines and paragraphs that speak of a licence are compared with all notices, and
     the best match counts if its cosine is at least ``alike``.  Ties go to the
-    licence that comes first by name.  ``copy`` is a hash of the text.
+    licence that comes first by name.  An SPDX tag goes before any such match.  A text
+    that grants no licence but reserves all rights has the licence ``RESERVED``.
+    ``copy`` is a hash of the text.
     """
     n = notices.count()
     vectors = notice_vectors(notices, n)
@@ -87,8 +97,14 @@ def stated_licences(files: DataFrame, notices: DataFrame, alike: float = ALIKE)
     by_unit = by_unit.withColumnsRenamed({"path": "p", "copy": "c", "unit": "u"})
     scores = products.join(by_unit, F.expr("path <=> p AND copy = c AND unit = u"))
     score = F.round(F.col("product") / F.col("length"), 6)
-    best = scores.groupBy("path", "copy").agg(F.min(F.struct((-score).alias("minus"), "licence")).alias("best"))
-    return best.select("path", "copy", "best.licence", (-F.col("best.minus")).alias("score")).where(F.col("score") >= alike)
+    alike_ones = scores.select("path", "copy", F.lit(1).alias("rank"), "licence", score.alias("score")).where(F.col("score") >= alike)
+    tag = F.regexp_extract(text, SPDX_TAG, 1)
+    said = F.when(tag != "", F.struct(F.lit(0).alias("rank"), tag.alias("licence")))
+    said = said.when(text.rlike(RIGHTS_RESERVED), F.struct(F.lit(2).alias("rank"), F.lit(RESERVED).alias("licence")))
+    exact = files.select("path", F.xxhash64("text").alias("copy"), said.alias("said")).where("said IS NOT NULL")
+    both = alike_ones.union(exact.select("path", "copy", "said.*", F.lit(1.0).alias("score")))
+    best = both.groupBy("path", "copy").agg(F.min(F.struct("rank", (-F.col("score")).alias("minus"), "licence")).alias("best"))
+    return best.select("path", "copy", "best.licence", (-F.col("best.minus")).alias("score"))
 
 
 def _directory(path: Column) -> Column:
