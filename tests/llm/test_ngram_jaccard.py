@@ -71,3 +71,10 @@ def test_components_of_a_chain_and_a_star(spark):
     star = [(100, 100 + i) for i in range(1, 30)] + [(500, 100)]
     found = dict(components(spark.createDataFrame(chain + star + [(7, 7)], "a long, b long")).collect())
     assert found == {i: 0 for i in range(21)} | {100 + i: 100 for i in range(30)} | {500: 100}
+
+
+def test_near_copies_link_where_one_id_is_null(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), " ".join([*words[:-1], "other"])
+    df = spark.createDataFrame([(None, text), (1, text), (2, near)], "doc_id long, text string")
+    assert {r["component_id"] for r in similar_groups(df).collect()} == {1}

@@ -207,7 +207,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     )
     members = tried.union(tried.select("a", "a")).distinct()
     picks = nodes.join(members.select(F.col("b").alias("node")).distinct(), "node").select("node", "pick.*")
-    sets = texts.join(picks, ["doc_id", "copy"]).select("node", "text")
+    same = F.expr("x.doc_id <=> y.doc_id AND x.copy = y.copy")
+    sets = texts.alias("x").join(picks.alias("y"), same).select("node", "text")
     sets = saved(sets.mapInArrow(_sets(k), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
 
     links = saved(_similar(tried, sets, percent))
