@@ -30,9 +30,9 @@ def made_up_texts(n, seed=6):
 
 def test_ids_equal_the_library_and_decode_to_the_text(library, own):
     for text in made_up_texts(3000):
-        ids = own.encode(text)
+        ids = own.encode(text).tolist()
         assert ids == library.encode(text, add_special_tokens=False).ids, text
-        assert own.decode(ids) == text
+        assert bpe.text_of(ids, own.labels) == text
 
 
 def test_automata_of_random_vocabularies_follow_the_merges():

@@ -19,8 +19,8 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -103,14 +103,14 @@ class Automaton:
                 found = token_at[place]
         return found
 
-    def encode(self, word: bytes) -> tuple[int, ...]:
+    def encode(self, word: bytes) -> list[int]:
         """The arcs of the one path that spells ``word``, found by trying the longest arcs first."""
         if word in self.tokens:
-            return (self.tokens[word],)
+            return [self.tokens[word]]
         arcs, shorter, labels, n = self.arcs, self.shorter, self.labels, len(word)
         path, at, dead = [], 0, set()
         token = self._longest(word, 0)
-        while at < n:
+        while True:
             while token is not None and (dead and at + len(labels[token]) in dead or path and not arcs[path[-1], token]):
                 token = shorter[token]
             if token is None:
@@ -121,8 +121,9 @@ class Automaton:
             else:
                 path.append(token)
                 at += len(labels[token])
+                if at == n:
+                    return path
                 token = self._longest(word, at)
-        return tuple(path)
 
     @property
     def arcs(self) -> _Arcs:
@@ -145,13 +146,13 @@ class _Arcs(dict):
 
 
 class _Encoded(dict):
-    """Words with their tokens, encoded when first asked for."""
+    """Words with their token ids as 32-bit numbers end to end, encoded when first asked for."""
 
     def __init__(self, automaton: Automaton):
         self.automaton = automaton
 
-    def __missing__(self, word: str) -> tuple[int, ...]:
-        path = self.automaton.encode(word.encode())
+    def __missing__(self, word: str) -> bytes:
+        path = array("i", self.automaton.encode(word.encode())).tobytes()
         if len(word) <= LONGEST_REMEMBERED:
             self[word] = path
         return path
@@ -196,21 +197,22 @@ class Tokenizer:
             self.characters |= new
         return WORDS.findall(text)
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text.  The strings of special tokens become these tokens."""
         if self.specials is None or not self.specials.search(text):
             return self._encode(text)
         parts = self.specials.split(text)
-        return [i for part in parts for i in ([self.special[part]] if part in self.special else self._encode(part))]
+        return np.concatenate([np.array([self.special[p]], np.int32) if p in self.special else self._encode(p) for p in parts])
 
-    def _encode(self, text: str) -> list[int]:
+    def _encode(self, text: str) -> np.ndarray:
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        return list(chain.from_iterable(map(self.known.__getitem__, self.words(text))))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, self.words(text))), np.int32)
 
-    def decode(self, ids: list[int]) -> str:
-        """The text of token ids: their labels end to end.  Unknown ids have none."""
-        return b"".join([self.labels.get(i, b"") for i in ids]).decode("utf-8", "replace")
+
+def text_of(ids: list[int], labels: dict[int, bytes]) -> str:
+    """The text of token ids: their ``labels`` end to end.  Unknown ids have none."""
+    return b"".join([labels.get(i, b"") for i in ids]).decode("utf-8", "replace")
 
 
 def read_tokenizer(path: str | None = None) -> Tokenizer:
@@ -232,10 +234,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, keep: list[str]) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = cloudpickle.loads(shared.value)
         for batch in batches:
-            found = [np.array(own.encode(text.as_py() or ""), np.int32) for text in batch["text"]]
-            ends = np.cumsum([0, *map(len, found)])
-            ids = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
-            yield pa.RecordBatch.from_pydict({"row": batch["row"], "ids": ids.cast(pa.list_(pa.int32()))})
+            found = [own.encode(text.as_py() or "") for text in batch["text"]]
+            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
+            yield pa.RecordBatch.from_pydict({"row": batch["row"], "ids": ids})
 
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, ids array<int>")
 
@@ -243,12 +245,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, keep: list[str]) -> DataFrame:
 def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``encoded`` (row, ids) with ``text``: the text that the ids stand for.  Null ids stand for an empty one."""
     shared = encoded.sparkSession.sparkContext.broadcast(cloudpickle.dumps(tokenizer.labels))
-    decoder = Tokenizer.decode
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         labels = cloudpickle.loads(shared.value)
         for batch in batches:
-            texts = [b"".join([labels.get(i, b"") for i in ids.as_py() or []]).decode("utf-8", "replace") for ids in batch["ids"]]
+            texts = [text_of(ids.values.to_numpy().tolist() if ids.is_valid else [], labels) for ids in batch["ids"]]
             yield pa.RecordBatch.from_pydict({"row": batch["row"], "ids": batch["ids"], "text": pa.array(texts, pa.string())})
 
     return encoded.select("row", "ids").mapInArrow(run, f"row {encoded.schema['row'].dataType.simpleString()}, ids array<int>, text string")
