@@ -16,6 +16,7 @@ one that leads nowhere is never tried twice: the time is in proportion to the wo
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import unicodedata
@@ -233,6 +234,7 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, keep: list[str]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = cloudpickle.loads(shared.value)
+        gc.freeze()  # spares the collector the vocabulary's many small objects
         for batch in batches:
             found = [own.encode(text.as_py() or "") for text in batch["text"]]
             ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
