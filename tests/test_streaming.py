@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from tidemark.plans import balances, enrichment, votes, words
 from tidemark.sources.logs import read_log
 from tidemark.streaming import merge, streams
-from tidemark.streaming.jobs import StreamJob, read_version, read_versions
+from tidemark.streaming.changelog import read_changes
+from tidemark.streaming.jobs import StreamJob
 
 CHUNKS = 3
 LOGS = ["text_lines", "colour_votes", "bank_transactions", "user_profiles", "user_purchases"]
@@ -56,23 +57,51 @@ def _enriched(spark, source):
     return left.unionByName(enrichment.enrich_purchases_asof_inner(spark, source).withColumn("sink", F.lit("inner")))
 
 
+@pytest.mark.parametrize("stops", [1, 2])
 @pytest.mark.parametrize("name", CHANGELOGS)
-def test_changelog_streams_equal_batch_when_files_arrive_out_of_order(spark, split_source, tmp_path, name):
+def test_changelog_streams_equal_batch_after_stops(spark, split_source, tmp_path, name, stops):
+    """Each run is stopped after one file of a log partition; the last one catches up."""
     single, split = split_source
     run, schema, batch = CHANGELOGS[name]
     job = StreamJob(spark, name, split, str(tmp_path), partitions=4)
+    for _ in range(stops):
+        run(replace(job, stop_after=1), max_files_per_trigger=1)
     run(job, max_files_per_trigger=1)
     run(job, max_files_per_trigger=1)  # nothing new: nothing more is published
-    got, want = read_versions(spark, job.folder("changelog"), schema), batch(spark, single)
+    got, want = read_changes(spark, job.folder("changelog"), schema), batch(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
-def test_enrichment_stream_equals_batch_when_files_arrive_out_of_order(spark, split_source, tmp_path):
+def test_enrichment_stream_equals_batch_after_a_stop(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "enrich", split, str(tmp_path), partitions=4)
+    streams.run_enrich_purchases_stream(replace(job, stop_after=1), max_files_per_trigger=1)
     streams.run_enrich_purchases_stream(job, max_files_per_trigger=1)
-    got, want = read_versions(spark, job.folder("changelog"), streams.ENRICHED), _enriched(spark, single)
+    got, want = streams.enriched(job), _enriched(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
+    assert {r["sink"] for r in read_changes(spark, job.folder("inner"), streams.ENRICHED).collect()} == {"inner"}
+
+
+def test_runs_over_a_growing_log_hold_back_what_others_may_precede(spark, tmp_path):
+    """One run for each new file; a record older than what is published is quarantined."""
+    from tests.conftest import records, write_logs
+
+    folder = str(tmp_path / "logs")
+    job = StreamJob(spark, "words", folder, str(tmp_path / "job"), partitions=2, log_partitions=2, complete=False)
+    counts = lambda: Counter(r["count"] for r in read_changes(spark, job.folder("changelog"), streams.OCCURRENCE_COUNTS).collect())
+    seen = []
+    for part, start, n in [(0, 0, 10), (1, 0, 4), (1, 4, 10), (0, 10, 2)]:
+        write_logs(spark, str(tmp_path / f"{part}-{start}"), {"text_lines": records(["a"] * n, start=start, partition=part)})
+        spark.read.parquet(str(tmp_path / f"{part}-{start}" / "text_lines.parquet")).write.mode("append").parquet(f"{folder}/text_lines.parquet")
+        streams.run_word_count_changelog_stream(job)
+        seen.append(sum(counts().values()))
+    assert seen == [0, 6, 18, 22] and counts() == {i: 1 for i in range(1, 23)}
+    late = spark.createDataFrame(records(["b"], start=99, step_s=0), streams.ENVELOPE)
+    late.write.mode("append").parquet(f"{folder}/text_lines.parquet")
+    streams.run_word_count_changelog_stream(replace(job, complete=True))
+    assert sum(counts().values()) == 26 and max(counts()) == 26
+    rejects = spark.read.parquet(job.folder("landed")).where("rejected = 'true'")
+    assert [(r["value"], r["reason"]) for r in rejects.collect()] == [("b", "late")]
 
 
 def _in_time_order(spark, source, folder, name):
@@ -98,9 +127,9 @@ def test_running_job_publishes_as_partitions_catch_up(spark, split_source, tmp_p
         job, source=None, inputs={"colour_votes": stream}, trigger={"processingTime": "1 second"}, log_partitions=partitions, stop_after=2
     )
     streams.run_latest_vote_changelog_stream(live)
-    assert read_versions(spark, job.folder("changelog"), streams.VOTE_COUNTS).count() > 0
+    assert read_changes(spark, job.folder("changelog"), streams.VOTE_COUNTS).count() > 0
     streams.run_latest_vote_changelog_stream(job, max_files_per_trigger=1)
-    got, want = read_versions(spark, job.folder("changelog"), streams.VOTE_COUNTS), votes.latest_vote_changelog(spark, single)
+    got, want = read_changes(spark, job.folder("changelog"), streams.VOTE_COUNTS), votes.latest_vote_changelog(spark, single)
     assert _rows(got, want.columns) == _rows(want, want.columns)
 
 
@@ -108,10 +137,11 @@ def test_merged_tables_equal_batch(spark, split_source, tmp_path):
     single, split = split_source
     merged = StreamJob(spark, "m", split, str(tmp_path / "merge"), partitions=4)
     merge.run_balance_table_merge(merged, max_files_per_trigger=1)
-    table = read_version(spark, merged.folder("balances"), merge.BALANCES)
+    table = merge.current_rows(spark, merged.folder("balances"), merge.BALANCES)
     final = balances.account_balance(spark, single)
     assert _rows(table, final.columns) == _rows(final, final.columns)
     users = StreamJob(spark, "u", split, str(tmp_path / "users"), partitions=4)
+    merge.run_user_profile_merge(replace(users, stop_after=1), max_files_per_trigger=1)
     merge.run_user_profile_merge(users, max_files_per_trigger=1)
     final = enrichment.user_profile_table(spark, single).select("key", "value")
     assert _rows(merge.current_users(spark, users.folder("users")), ["key", "value"]) == _rows(final, ["key", "value"])

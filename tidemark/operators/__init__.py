@@ -1 +1 @@
-"""Operators beyond the built-ins: skew-safe running aggregates and caller-defined folds."""
+"""Operators beyond the built-ins: running aggregates, folds, de-duplication and joins of keyed, ordered records."""

@@ -15,6 +15,8 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemark.operators.repeats import without_repeats
+
 ENVELOPE = T.StructType(
     [
         T.StructField("partition", T.IntegerType(), True),
@@ -83,12 +85,12 @@ def log_scan(spark: SparkSession, source: str, log: str = "text_lines") -> DataF
     return distinct_records(read_log(spark, source, log))
 
 
-def distinct_stream(df: DataFrame, id_columns=RECORD_ID) -> DataFrame:
-    """Drop repeated records from a stream, however late they arrive.
+def distinct_stream(df: DataFrame, log_columns=("partition",)) -> DataFrame:
+    """Drop repeated records from a stream, however late they arrive (see :mod:`tidemark.operators.repeats`).
 
-    The state holds one entry per record id, in the state store of the job.
+    ``log_columns`` tell the log partitions apart.
     """
-    return df.dropDuplicates(list(id_columns))
+    return without_repeats(df, log_columns)
 
 
 def log_scan_stream(spark: SparkSession, source: str, log: str = "text_lines") -> DataFrame:

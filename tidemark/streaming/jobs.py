@@ -13,13 +13,13 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidemark.checkpoints import shared_root
 from tidemark.sources.logs import read_log_stream
@@ -46,10 +46,13 @@ class StreamJob:
     from a message topic; other logs are read from ``source``.  ``trigger`` holds
     the arguments of Spark's ``trigger``: by default the job ends once it has
     caught up, and with ``{"processingTime": "1 minute"}`` it keeps running.
-    ``partitions`` is the number of state partitions.  A job keeps the number it
-    first started with.  ``log_partitions`` is the number of partitions that the
-    job's logs have in all; a changelog job that keeps running needs it.  With
-    ``stop_after``, a run is stopped once each writer has done that many micro-batches with records.
+    ``partitions`` is the number of state partitions, by default the session's number
+    of shuffle partitions.  A job keeps the number it first started with.  With ``stop_after``, a run is stopped once each writer has
+    done that many micro-batches with records.
+
+    Jobs that follow log order also ask whether the logs are ``complete`` once a run has
+    caught up with them.  If more will follow, the newest records wait for the next run.
+    ``log_partitions`` is the number of partitions that the job's logs have in all.
     """
 
     spark: SparkSession
@@ -58,8 +61,9 @@ class StreamJob:
     output: str | None = None
     inputs: Mapping[str, DataFrame] = field(default_factory=dict)
     trigger: Mapping[str, object] = field(default_factory=lambda: {"availableNow": True})
-    partitions: int = 32
+    partitions: int | None = None
     log_partitions: int | None = None
+    complete: bool = True
     stop_after: int | None = None
 
     @property
@@ -85,16 +89,16 @@ class StreamJob:
     def folder(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def run(self, *writers) -> None:
+    def run(self, *writers, after_batch: Callable[[], None] | None = None) -> bool:
         """Start stream writers and wait until they end; if one fails, stop the others and raise.
 
-        State is kept in RocksDB, on disk.  The session's own settings are
-        restored once the writers have started.
+        Returns whether they ended by themselves.  ``after_batch`` is called while they run,
+        whenever micro-batches have been done since.  State is kept in RocksDB, on disk.  The
+        session's own settings are restored once the writers have started.
         """
-        settings = {
-            "spark.sql.shuffle.partitions": str(self.partitions),
-            "spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-        }
+        settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}
+        if self.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.partitions)
         conf = self.spark.conf
         before = {name: conf.get(name, None) for name in settings}
         queries = []
@@ -110,13 +114,18 @@ class StreamJob:
         finally:
             for name, value in before.items():
                 conf.unset(name) if value is None else conf.set(name, value)
+        stopped, done = False, None
         while any(q.isActive for q in queries):
             if any(q.exception() for q in queries) or all(map(self._has_run_enough, queries)):
+                stopped = True
                 for query in queries:
                     query.stop()
+            elif after_batch and done != (done := [q.lastProgress and q.lastProgress.batchId for q in queries]):
+                after_batch()
             time.sleep(0.1)
         for query in queries:
             query.awaitTermination()
+        return not stopped
 
     def _has_run_enough(self, query: StreamingQuery) -> bool:
         return self.stop_after is not None and sum(p.numInputRows > 0 for p in query.recentProgress) >= self.stop_after
@@ -171,39 +180,18 @@ def commit_once(df: DataFrame, folder: str, prefix: str, number: int) -> None:
     df.write.parquet(f"{target}/attempt={attempt}")
 
 
-def committed_versions(spark: SparkSession, table: str) -> list[int]:
-    """Version numbers of ``table`` that hold a committed attempt, ascending."""
-    return sorted(committed_paths(spark, table, "version"))
-
-
-def read_version(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """The latest committed version of ``table`` (below ``before`` if given); empty if none.
-
-    While merging batch ``n``, the previous version is normally ``n - 1``, which
-    is checked first, so a merge does not list the table's whole history.
-    """
-    if before is not None and before > 0:
-        previous = committed_attempt(spark, f"{table}/version={before - 1}")
-        if previous:
-            return spark.read.schema(schema).parquet(previous)
-    paths = committed_paths(spark, table, "version")
-    versions = [v for v in sorted(paths) if before is None or v < before]
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(paths[versions[-1]])
-
-
-def read_versions(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of all committed versions in ``folder``, for tables to which each version adds."""
-    paths = committed_paths(spark, folder, "version")
-    return spark.read.schema(schema).parquet(*paths.values()) if paths else spark.createDataFrame([], schema)
-
-
 def write_batch_once(df: DataFrame, folder: str, batch_id: int) -> None:
     """Write one micro-batch to ``<folder>/batch_id=<n>`` exactly once (see :func:`commit_once`)."""
     commit_once(df, folder, "batch_id", batch_id)
 
 
+def batch_sink(df: DataFrame, job: StreamJob, part: str) -> DataStreamWriter:
+    """A writer that appends what each micro-batch changed to the job's folder ``part``, once."""
+    folder = job.folder(part)
+    writer = df.writeStream.outputMode("update").foreachBatch(lambda batch, batch_id: write_batch_once(batch, folder, batch_id))
+    return writer.option("checkpointLocation", job.checkpoint(part))
+
+
 def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """Every committed batch of a ``write_batch_once`` folder, with ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType(), True)])
@@ -216,6 +204,12 @@ def read_batches(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return df.select(*schema.fieldNames(), "batch_id")
 
 
+def file_sink(df: DataFrame, job: StreamJob, part: str, partition_by: Sequence[str] = ()) -> DataStreamWriter:
+    """A writer that appends a stream to the job's folder ``part``, each row once."""
+    writer = df.writeStream.format("parquet").outputMode("append").option("path", job.folder(part))
+    return writer.option("checkpointLocation", job.checkpoint(part)).partitionBy(*partition_by)
+
+
 def read_sink(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The committed rows of a file-sink folder (its commit log filters out partial files)."""
     if not path_exists(spark, folder):

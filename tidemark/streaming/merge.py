@@ -1,17 +1,9 @@
-"""Tables maintained by merging each micro-batch into the previous version.
+"""Tables kept up to date by streams: account balances and users.
 
-Without a transactional table format, a merge writes a new version of the
-table for every micro-batch: ``<table>/version=<batch id>/attempt=<k>``, computed from
-the latest committed version and the batch.  A version holds a commit marker
-once complete, so:
-
-* a retried batch finds its version committed and changes nothing (see
-  :func:`~tidemark.streaming.jobs.commit_once`);
-* a reader takes the highest committed version, and never sees a half-written
-  one;
-* each version depends only on files, so lineage never grows across batches.
-
-Old versions are kept; prune them with the storage's own retention tools.
+A table's rows are a streaming aggregate over its log, which Spark keeps in its state store.
+Each micro-batch upserts by key: it writes the new rows of the keys it touched, and nothing else,
+to a folder of its own.  A retried batch finds that written and changes nothing.  The table is
+the last row written for each key.
 """
 
 from __future__ import annotations
@@ -20,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.time import EPOCH
 from tidemark.functions.transactions import parse_transactions
+from tidemark.plans.balances import fold_balances
 from tidemark.sources.logs import LOG_ORDER, distinct_stream
-from tidemark.streaming.jobs import StreamJob, commit_once, read_version
+from tidemark.streaming.jobs import StreamJob, batch_sink, file_sink, read_batches
 
 BALANCES = T.StructType(
     [
@@ -33,90 +25,44 @@ BALANCES = T.StructType(
         T.StructField("time", T.TimestampType()),
     ]
 )
-# The latest record of each user; a deleted user's has no value.
-USERS = T.StructType(
-    [
-        T.StructField("key", T.StringType()),
-        T.StructField("value", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("partition", T.IntegerType()),
-        T.StructField("offset", T.LongType()),
-    ]
-)
-
-
-def _commit_version(merged: DataFrame, table: str, batch_id: int) -> None:
-    commit_once(merged, table, "version", batch_id)
+USERS = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.StringType())])
 
 
-def merge_balances(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """Add a batch's per-account totals to the previous balance table."""
-    delta = batch.groupBy("account").agg(
-        F.count(F.lit(1)).alias("d_count"), F.sum("amount").alias("d_balance"), F.max("time").alias("d_time")
-    )
-    joined = previous.join(delta, "account", "full_outer")
-    return joined.select(
-        "account",
-        (F.coalesce(F.col("count"), F.lit(0)) + F.coalesce(F.col("d_count"), F.lit(0))).cast("bigint").alias("count"),
-        (F.coalesce(F.col("balance"), F.lit(0)) + F.coalesce(F.col("d_balance"), F.lit(0))).cast("bigint").alias("balance"),
-        F.greatest(F.col("time"), F.col("d_time"), F.lit(EPOCH)).alias("time"),
-    )
+def current_rows(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The table in ``folder``: the last row written for each value of its first column."""
+    key, *others = schema.fieldNames()
+    rows = read_batches(spark, folder, schema)
+    return rows.groupBy(key).agg(F.max_by(F.struct(*others), "batch_id").alias("last")).select(key, "last.*")
 
 
 def run_balance_table_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Upsert each micro-batch of accepted transactions into the balance table."""
     parsed = parse_transactions(distinct_stream(job.records("bank_transactions", max_files_per_trigger)))
-    accepted = parsed.where(F.col("status") == "accepted").select("account", "amount", "time")
     rejects = parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "key", "value", "reason")
-    table = job.folder("balances")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_version(batch.sparkSession, table, BALANCES, before=batch_id)
-        _commit_version(merge_balances(previous, batch), table, batch_id)
-
-    job.run(
-        accepted.writeStream.foreachBatch(upsert).option("checkpointLocation", job.checkpoint("balances")),
-        rejects.writeStream.format("parquet")
-        .option("path", job.folder("rejects"))
-        .option("checkpointLocation", job.checkpoint("rejects")),
-    )
+    balances = fold_balances(parsed.where(F.col("status") == "accepted").select("account", "amount", "time"))
+    job.run(batch_sink(balances, job, "balances"), file_sink(rejects, job, "rejects"))
 
 
 def balance_table_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """account, count, balance, time: the balance table after merging every batch."""
     job = StreamJob(spark, "balance_table_merge", source, output)
     run_balance_table_merge(job)
-    return read_version(spark, job.folder("balances"), BALANCES)
+    return current_rows(spark, job.folder("balances"), BALANCES)
 
 
-def merge_users(previous: DataFrame, batch: DataFrame) -> DataFrame:
-    """The latest record per key of the table and a batch, whichever order they arrive in."""
-    columns = USERS.fieldNames()
-    order = F.struct(*LOG_ORDER)
-    both = previous.select(*columns).unionByName(batch.select(*columns))
-    latest = both.groupBy("key").agg(F.max_by(F.struct(*columns[1:]), order).alias("r"))
-    return latest.select("key", "r.*")
+def run_user_profile_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Upsert each micro-batch of profile records into the user table; a deleted user's value is null.
 
+    An older record never replaces a newer one, and a repeated one changes nothing.
+    """
+    records = job.records("user_profiles", max_files_per_trigger).where(F.col("key").isNotNull())
+    latest = records.groupBy("key").agg(F.max_by(F.struct("value"), F.struct(*LOG_ORDER)).alias("latest"))
+    job.run(batch_sink(latest.select("key", "latest.value"), job, "users"))
 
-def current_users(spark: SparkSession, table: str) -> DataFrame:
-    """key, value: the users of the table's latest version that aren't deleted."""
-    return read_version(spark, table, USERS).where(F.col("value").isNotNull()).select("key", "value")
 
-
-def run_user_profile_merge(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
-    """Upsert and delete each micro-batch of profile records into the user table."""
-    records = distinct_stream(
-        job.records("user_profiles", max_files_per_trigger).where(F.col("key").isNotNull()),
-    )
-    table = job.folder("users")
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        previous = read_version(batch.sparkSession, table, USERS, before=batch_id)
-        _commit_version(merge_users(previous, batch), table, batch_id)
-
-    job.run(
-        records.writeStream.foreachBatch(upsert).option("checkpointLocation", job.checkpoint("users")),
-    )
+def current_users(spark: SparkSession, table: str) -> DataFrame:
+    """key, value: the users in the table that aren't deleted."""
+    return current_rows(spark, table, USERS).where(F.col("value").isNotNull())
 
 
 def user_profile_merge(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

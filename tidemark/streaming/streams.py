@@ -8,7 +8,7 @@ published output as a batch DataFrame, reduced as a reader of the changelog
 would reduce it (the last published value per key).
 
 Streams drop repeated records by ``(partition, offset)``.  Changelogs with a row for
-each record follow the log's order (see :mod:`tidemark.streaming.ordered`).
+each record follow the log's order (see :mod:`tidemark.streaming.changelog`).
 """
 
 from __future__ import annotations
@@ -26,13 +26,13 @@ from tidemark.functions.transactions import parse_transactions
 from tidemark.functions.votes import ALLOWED_COLOURS, parse_votes
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.plans.balances import balance_changelog, fold_balances
-from tidemark.plans.enrichment import PROFILE_SOURCE, PURCHASE_SOURCE, enriched_value, with_profiles
+from tidemark.plans.enrichment import PROFILE_SOURCE, PURCHASE_SOURCE, enriched_value, latest_profiles, with_profiles
 from tidemark.plans.votes import changelog_from_deltas, regroup_deltas, with_previous_colour
-from tidemark.plans.words import NULL_LINE, occurrences
-from tidemark.sources.logs import ENVELOPE, LOG_ORDER, RECORD_ID, distinct_stream
-from tidemark.streaming.jobs import StreamJob, read_batches, read_sink, read_versions, write_batch_once
-from tidemark.streaming.merge import USERS, current_users, merge_users, run_user_profile_merge
-from tidemark.streaming.ordered import Fold, run_in_order
+from tidemark.plans.words import NULL_LINE, count_words, occurrences
+from tidemark.sources.logs import ENVELOPE, LOG_ORDER, distinct_stream
+from tidemark.streaming.changelog import landed, read_changes, run_changelog
+from tidemark.streaming.jobs import StreamJob, batch_sink, file_sink, read_batches, read_sink, write_batch_once
+from tidemark.streaming.merge import BALANCES, current_users, run_user_profile_merge
 
 WORD_TOTALS = T.StructType([T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 OCCURRENCE_COUNTS = T.StructType(
@@ -58,15 +58,6 @@ VOTE_COUNTS = T.StructType(
 VOTE_REJECTS = T.StructType(
     [*VOTE_COUNTS.fields[:3], T.StructField("value", T.StringType()), T.StructField("reason", T.StringType())]
 )
-USER_COLOURS = T.StructType([T.StructField("user", T.StringType()), T.StructField("colour", T.StringType())])
-BALANCES = T.StructType(
-    [
-        T.StructField("account", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("balance", T.LongType()),
-        T.StructField("time", T.TimestampType()),
-    ]
-)
 BALANCE_UPDATES = T.StructType([*VOTE_COUNTS.fields[:3], *BALANCES.fields])
 TYPED_TRANSACTIONS = T.StructType(
     [
@@ -80,28 +71,12 @@ TYPED_TRANSACTIONS = T.StructType(
     ]
 )
 ENRICHED = T.StructType([T.StructField("sink", T.StringType()), *ENVELOPE.fields])
+# The folders of enriched purchases, and which rows each holds.
+SINKS = {"left": "sink = 'left'", "inner": "sink = 'inner'"}
 
 
-def _file_sink(df: DataFrame, job: StreamJob, part: str, partition_by: list[str] | None = None):
-    writer = (
-        df.writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", job.folder(part))
-        .option("checkpointLocation", job.checkpoint(part))
-    )
-    return writer.partitionBy(*partition_by) if partition_by else writer
-
-
-def _batch_sink(df: DataFrame, job: StreamJob, part: str, mode: str = "update"):
-    folder = job.folder(part)
-    return (
-        df.writeStream.outputMode(mode)
-        .foreachBatch(lambda batch, batch_id: write_batch_once(batch, folder, batch_id))
-        .option("checkpointLocation", job.checkpoint(part))
-    )
-
-
-def _last_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+def last_per_key(df: DataFrame, key: str, value: str) -> DataFrame:
+    """The last published ``value`` of each ``key``."""
     return df.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
 
 
@@ -129,14 +104,14 @@ def run_word_count_stream(job: StreamJob, max_files_per_trigger: int | None = No
         .agg(F.count(F.lit(1)).alias("count"))
     )
     job.run(
-        _file_sink(rejects, job, "rejects"),
-        _batch_sink(counts, job, "changelog"),
+        file_sink(rejects, job, "rejects"),
+        batch_sink(counts, job, "changelog"),
     )
 
 
 def word_totals_from_changelog(job: StreamJob) -> DataFrame:
     """word, count: the last published total per word."""
-    return _last_per_key(read_batches(job.spark, job.folder("changelog"), WORD_TOTALS), "word", "count")
+    return last_per_key(read_batches(job.spark, job.folder("changelog"), WORD_TOTALS), "word", "count")
 
 
 def word_count_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -160,47 +135,59 @@ def word_count_restart(spark: SparkSession, source: str, output: str | None = No
     return word_totals_from_changelog(job)
 
 
-def _later_counts(lines: DataFrame, totals: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Running totals of the words in ``lines``, and all totals after them, given those before."""
+def saved_word_totals(job: StreamJob) -> DataFrame:
+    """word, saved: the totals in a stopped word count's checkpoint, which reading leaves as it is."""
+    checkpoint = job.checkpoint("changelog")
+    operators = job.spark.read.format("state-metadata").load(checkpoint)
+    totals = operators.where("operatorName = 'stateStoreSave'").select("operatorId").distinct().first()["operatorId"]
+    state = job.spark.read.format("statestore").option("operatorId", totals).load(checkpoint)
+    return state.select("key.word", F.col("value.count").alias("saved"))
+
+
+def word_count_saved_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """word, saved, published: the totals that a finished streaming word count has saved, and those it published."""
+    job = StreamJob(spark, "word_count_saved_totals", source, output)
+    run_word_count_stream(job)
+    published = word_totals_from_changelog(job).withColumnRenamed("count", "published")
+    return saved_word_totals(job).join(published, "word", "full").select("word", "saved", "published")
+
+
+def _later_counts(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Running totals of the words in ``lines``, which follow the ``earlier`` ones."""
     found = occurrences(lines)
     counted = running(found, ["word"], ["ts", "partition", "offset", "pos"], [Measure("n", "count")], time_slice(found))
-    before = totals.withColumnRenamed("count", "before")
+    before = count_words(earlier).withColumnRenamed("count", "before")
     count = (F.col("n") + F.coalesce("before", F.lit(0))).cast("bigint").alias("count")
-    changes = counted.join(before, "word", "left").select("partition", "offset", "ts", "pos", "word", count)
-    after = totals.unionByName(found.groupBy("word").count()).groupBy("word").agg(F.sum("count").alias("count"))
-    return changes, after
+    return counted.join(before, "word", "left").select("partition", "offset", "ts", "pos", "word", count)
 
 
 def run_word_count_changelog_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """One row per word occurrence with the word's running total, appended exactly once."""
     lines = _line_stream(job, max_files_per_trigger)
     reason = F.when(F.col("value").isNull(), F.lit(NULL_LINE)).alias("reason")
-    run_in_order(job, lines.select(F.lit("lines").alias("log"), "*", reason), Fold(WORD_TOTALS, _later_counts))
+    run_changelog(job, lines.select(F.lit("text_lines").alias("log"), "*", reason), _later_counts)
 
 
 def word_count_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """partition, offset, ts, pos, word, count: every occurrence's running total."""
     job = StreamJob(spark, "word_count_changelog_stream", source, output)
     run_word_count_changelog_stream(job)
-    return read_versions(spark, job.folder("changelog"), OCCURRENCE_COUNTS)
+    return read_changes(spark, job.folder("changelog"), OCCURRENCE_COUNTS)
 
 
 # --------------------------------------------------------------------- votes
 
 
-def _later_votes(votes: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Colour counts after each of ``votes``, and every user's colour after them, given those before."""
+def _later_votes(votes: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Colour counts after each of ``votes``, which follow the ``earlier`` ones."""
     slices = time_slice(votes)
-    earlier = users.withColumnRenamed("colour", "earlier")
-    votes = votes.select("partition", "offset", "ts", "user", "colour")
-    known = with_previous_colour(votes, slices).join(earlier, "user", "left")
+    users = earlier.groupBy("user").agg(F.max_by("colour", F.struct(*LOG_ORDER)).alias("earlier"))
+    known = with_previous_colour(votes.select("partition", "offset", "ts", "user", "colour"), slices).join(users, "user", "left")
     deltas = saved(regroup_deltas(known.withColumn("previous", F.coalesce("previous", "earlier"))))
-    before = users.groupBy("colour").agg(F.count("user").alias("before"))
+    before = users.groupBy(F.col("earlier").alias("colour")).agg(F.count("user").alias("before"))
     count = (F.col("count") + F.coalesce("before", F.lit(0))).alias("count")
     changes = changelog_from_deltas(deltas, time_slice(deltas)).join(before, "colour", "left")
-    latest = votes.groupBy("user").agg(F.max_by("colour", F.struct(*LOG_ORDER)).alias("colour"))
-    after = latest.unionByName(users.join(latest, "user", "left_anti"))
-    return changes.select("partition", "offset", "ts", "step", "colour", count), after
+    return changes.select("partition", "offset", "ts", "step", "colour", count)
 
 
 def run_latest_vote_changelog_stream(
@@ -208,27 +195,27 @@ def run_latest_vote_changelog_stream(
 ) -> None:
     """Every retraction and addition with the colour's new count, appended exactly once.
 
-    The valid votes, cleaned, are appended to ``cleaned_votes`` and unreadable records
-    to ``rejects``.
+    The valid votes, cleaned, and the unreadable records land in one folder, apart from each other.
     """
     parsed = parse_votes(
         distinct_stream(job.records("colour_votes", max_files_per_trigger)), separator=separator, colours=colours
     )
     used = parsed.where(F.col("status").isin("valid", "rejected"))
-    columns = [F.lit("votes").alias("log"), "partition", "offset", "ts", "value", "user", "colour", "reason"]
-    run_in_order(job, used.select(*columns), Fold(USER_COLOURS, _later_votes, "cleaned_votes"))
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    columns = [F.lit("colour_votes").alias("log"), "partition", "offset", "ts", value, "user", "colour", "reason"]
+    run_changelog(job, used.select(*columns), _later_votes)
 
 
 def latest_vote_changelog_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """partition, offset, ts, step, colour, count: every published colour count."""
     job = StreamJob(spark, "latest_vote_changelog_stream", source, output)
     run_latest_vote_changelog_stream(job)
-    return read_versions(spark, job.folder("changelog"), VOTE_COUNTS)
+    return read_changes(spark, job.folder("changelog"), VOTE_COUNTS)
 
 
 def last_colour_counts(job: StreamJob) -> DataFrame:
     """colour, count: the last count that a vote job published for each colour."""
-    published = read_versions(job.spark, job.folder("changelog"), VOTE_COUNTS)
+    published = read_changes(job.spark, job.folder("changelog"), VOTE_COUNTS)
     return published.groupBy("colour").agg(F.max_by("count", F.struct(*LOG_ORDER, "step")).alias("count"))
 
 
@@ -243,7 +230,7 @@ def vote_rejects_stream(spark: SparkSession, source: str, output: str | None = N
     """partition, offset, ts, value, reason: run the streaming vote count and read back what it could not read."""
     job = StreamJob(spark, "vote_rejects_stream", source, output)
     run_latest_vote_changelog_stream(job)
-    return read_versions(spark, job.folder("rejects"), VOTE_REJECTS)
+    return landed(job, VOTE_REJECTS.add("rejected", "boolean")).where("rejected").drop("rejected")
 
 
 # ------------------------------------------------------------------ balances
@@ -257,32 +244,30 @@ def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "rejected").select("partition", "offset", "ts", "key", "value", "reason")
 
 
-def _later_balances(txns: DataFrame, balances: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each account's state after each of ``txns``, and all states after them, given those before."""
+def _later_balances(txns: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each account's state after each of ``txns``, which follow the ``earlier`` ones."""
     slices = time_slice(txns)
     txns = txns.select("partition", "offset", "ts", "account", "amount", "time")
-    before = balances.select("account", *[F.col(c).alias(f"{c}_before") for c in ("count", "balance", "time")])
+    before = fold_balances(earlier).select("account", *[F.col(c).alias(f"{c}_before") for c in ("count", "balance", "time")])
     changes = balance_changelog(txns, slices).join(before, "account", "left")
     plus = lambda c: (F.col(c) + F.coalesce(f"{c}_before", F.lit(0))).cast("bigint").alias(c)
-    changes = changes.select(
-        "partition", "offset", "ts", "account", plus("count"), plus("balance"), F.greatest("time", "time_before").alias("time")
-    )
-    after = balances.unionByName(fold_balances(txns)).groupBy("account")
-    return changes, after.agg(F.sum("count").alias("count"), F.sum("balance").alias("balance"), F.max("time").alias("time"))
+    time = F.greatest("time", "time_before").alias("time")
+    return changes.select("partition", "offset", "ts", "account", plus("count"), plus("balance"), time)
 
 
 def run_account_balance_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
     """Per accepted transaction, the account's count, balance and time, appended exactly once."""
     parsed = _transaction_stream(job, max_files_per_trigger).where(F.col("status") != "skipped")
-    columns = ["partition", "offset", "ts", "key", "value", "account", "amount", "time", "reason"]
-    run_in_order(job, parsed.select(F.lit("transactions").alias("log"), *columns), Fold(BALANCES, _later_balances))
+    value = F.when(F.col("reason").isNotNull(), F.col("value")).alias("value")
+    columns = ["partition", "offset", "ts", "key", value, "account", "amount", "time", "reason"]
+    run_changelog(job, parsed.select(F.lit("bank_transactions").alias("log"), *columns), _later_balances)
 
 
 def account_balance_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """partition, offset, ts, account, count, balance, time: every published balance update."""
     job = StreamJob(spark, "account_balance_stream", source, output)
     run_account_balance_stream(job)
-    return read_versions(spark, job.folder("changelog"), BALANCE_UPDATES)
+    return read_changes(spark, job.folder("changelog"), BALANCE_UPDATES)
 
 
 def run_transaction_ingest_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
@@ -290,8 +275,8 @@ def run_transaction_ingest_stream(job: StreamJob, max_files_per_trigger: int | N
     parsed = _transaction_stream(job, max_files_per_trigger)
     typed = parsed.where(F.col("status") == "accepted").select(*TYPED_TRANSACTIONS.fieldNames())
     job.run(
-        _file_sink(typed, job, "transactions"),
-        _file_sink(_rejected(parsed), job, "rejects"),
+        file_sink(typed, job, "transactions"),
+        file_sink(_rejected(parsed), job, "rejects"),
     )
 
 
@@ -310,20 +295,18 @@ def _sinks(profile: Column) -> Column:
     return F.when(profile.isNotNull(), F.array(F.lit("left"), F.lit("inner"))).otherwise(F.array(F.lit("left")))
 
 
-def _later_purchases(records: DataFrame, users: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Purchases among ``records`` with the profile at their time, and all users after them, given those before."""
-    profiles = records.where(F.col("source") == PROFILE_SOURCE)
-    found = with_profiles(records.drop("log", "reason"), time_slice(records))
-    known = users.select("key", F.col("value").alias("earlier"))
+def _later_purchases(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Purchases among ``records``, which follow the ``earlier`` ones, with the profile at their time."""
+    found = with_profiles(records.drop("log"), time_slice(records))
+    known = latest_profiles(earlier.where(F.col("source") == PROFILE_SOURCE)).select("key", F.col("value").alias("earlier"))
     profile = F.when(F.col("before").isNotNull(), F.col("before.value")).otherwise(F.col("earlier"))
     found = found.join(known, "key", "left").withColumn("profile", profile)
     value = enriched_value(F.col("value"), F.col("profile")).alias("value")
-    changes = found.select(F.explode(_sinks(F.col("profile"))).alias("sink"), "partition", "offset", "ts", "key", value)
-    return changes, merge_users(users, profiles)
+    return found.select(F.explode(_sinks(F.col("profile"))).alias("sink"), "partition", "offset", "ts", "key", value)
 
 
 def run_enrich_purchases_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
-    """Enrich purchases from the changing user table; left and inner rows from one read.
+    """Enrich purchases from the changing user table; left and inner rows go to folders of their own.
 
     Both logs stream into one union, which is folded in their combined order, so a
     purchase waits until the profile log has caught up with it.
@@ -333,15 +316,21 @@ def run_enrich_purchases_stream(job: StreamJob, max_files_per_trigger: int | Non
         used = F.col("key").isNotNull() & (F.col("value").isNotNull() | F.lit(source == PROFILE_SOURCE))
         records = job.records(log, max_files_per_trigger).where(used)
         logs.append(records.select(F.lit(log).alias("log"), F.lit(source).alias("source"), *ENVELOPE.fieldNames()))
-    both = distinct_stream(logs[0].unionByName(logs[1]), ["source", *RECORD_ID])
-    run_in_order(job, both.withColumn("reason", F.lit(None).cast("string")), Fold(USERS, _later_purchases))
+    both = distinct_stream(logs[0].unionByName(logs[1]), ["source", "partition"])
+    run_changelog(job, both.withColumn("reason", F.lit(None).cast("string")), _later_purchases, SINKS)
+
+
+def enriched(job: StreamJob) -> DataFrame:
+    """The left and inner rows that an enrichment job has published."""
+    left, inner = (read_changes(job.spark, job.folder(sink), ENRICHED) for sink in SINKS)
+    return left.unionByName(inner)
 
 
 def enrich_purchases_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """sink, partition, offset, ts, key, value: the left and inner enriched purchases."""
     job = StreamJob(spark, "enrich_purchases_stream", source, output)
     run_enrich_purchases_stream(job)
-    return read_versions(spark, job.folder("changelog"), ENRICHED)
+    return enriched(job)
 
 
 def user_table_job(job: StreamJob) -> StreamJob:
@@ -354,9 +343,8 @@ def run_enrich_purchases_live(job: StreamJob, max_files_per_trigger: int | None
 
     The user table is kept by its own stream (the merge job of
     :mod:`tidemark.streaming.merge`, under ``<root>/user_table``), which
-    upserts and deletes per micro-batch; each purchase batch reads its latest
-    committed version, as a lookup against a table replicated from its own
-    reader.  A purchase sees the table as of the trigger it arrives in.  In a
+    upserts and deletes per micro-batch; each purchase batch reads the table's
+    current rows, as a lookup against a table replicated from its own reader.  A purchase sees the table as of the trigger it arrives in.  In a
     long-running deployment the two streams run side by side; here the table
     is first brought up to date, then the purchases are enriched.
     """
@@ -403,5 +391,5 @@ def log_roundtrip(spark: SparkSession, source: str, log: str = "text_lines", out
     """
     job = StreamJob(spark, f"log_roundtrip_{log}", source, output)
     records = distinct_stream(job.records(log))
-    job.run(_file_sink(records, job, "log"))
+    job.run(file_sink(records, job, "log"))
     return read_sink(spark, job.folder("log"), ENVELOPE)
