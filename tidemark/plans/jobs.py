@@ -67,6 +67,10 @@ def enrich_purchases_job(spark: SparkSession, source: str) -> dict[str, DataFram
     }
 
 
+def enrich_purchases_late_profiles_job(spark: SparkSession, source: str) -> dict[str, DataFrame]:
+    return {"completed_purchases": enrichment.enrich_purchases_late_profiles(spark, source)}
+
+
 def log_validation_job(spark: SparkSession, source: str) -> dict[str, DataFrame]:
     return {"log_validation": logs.log_validation(spark, source)}
 
@@ -82,6 +86,7 @@ JOBS: dict[str, Callable[[SparkSession, str], dict[str, DataFrame]]] = {
     "transaction_publish": transaction_publish_job,
     "user_profile_table": user_profile_table_job,
     "enrich_purchases": enrich_purchases_job,
+    "enrich_purchases_late_profiles": enrich_purchases_late_profiles_job,
     "log_validation": log_validation_job,
 }
 

@@ -103,7 +103,7 @@ def log_validation(
     """log, rows, null_envelope, conflicting_repeats, ts_regressions, out_of_span.
 
     The logs are read once.  A first aggregation by record id counts stored
-    rows, rows with a null envelope field, and distinct versions of each id;
+    rows and rows with a null envelope field of each id, and compares two hashes of its versions;
     its output, one row per record, feeds the per-log totals and the time
     regression check.  A time regression compares a record with the one
     before it by offset in its partition.  Partitions are few and large, so
@@ -112,10 +112,14 @@ def log_validation(
     """
     df = _all_logs(spark, source).select("log", "partition", "offset", "ts", "key", "value")
     null_field = F.col("partition").isNull() | F.col("offset").isNull() | F.col("ts").isNull()
+    # Hashes skip nulls, so these are told apart by flags.
+    version = [F.col("key").isNull(), F.col("value").isNull(), "key", "value", "ts"]
+    hashes = [F.xxhash64(F.lit(salt), *version) for salt in (1, 2)]
+    differ = F.min(hashes[0]) != F.max(hashes[0]), F.min(hashes[1]) != F.max(hashes[1])
     per_id = df.groupBy("log", "partition", "offset").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.when(null_field, 1).otherwise(0)).alias("null_rows"),
-        F.count_distinct(F.struct("key", "value", "ts")).alias("versions"),
+        (differ[0] | differ[1]).alias("versions_differ"),
         F.min("ts").alias("ts"),
     )
     keyed = F.col("partition").isNotNull() & F.col("offset").isNotNull()
@@ -123,7 +127,7 @@ def log_validation(
     totals = per_id.groupBy("log").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum("null_rows").cast("bigint").alias("null_envelope"),
-        F.sum(F.when(keyed & (F.col("n") > 1) & (F.col("versions") > 1), 1).otherwise(0))
+        F.sum(F.when(keyed & F.col("versions_differ"), 1).otherwise(0))
         .cast("bigint")
         .alias("conflicting_repeats"),
         F.sum(F.when(keyed & F.col("ts").isNotNull() & ((F.col("ts") < start) | (F.col("ts") >= end)), 1).otherwise(0))

@@ -11,18 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.checkpoints import saved
 from tidemark.functions.text import line_words, lower_text
 from tidemark.functions.time import utc_day, utc_hour
 from tidemark.operators.running import Measure, running, time_slice
-from tidemark.sources.logs import RECORD_ID, distinct_records, read_log
+from tidemark.sources.logs import distinct_records, may_repeat, read_log
 
 LOG = "text_lines"
 NULL_LINE = "null_value"
 # How many words a line is taken to have when time slices are sized.
 WORDS_PER_LINE = 16
-# Record ids sent to every task at most; a few tens of bytes each.
-MOST_BROADCAST = 500_000
 
 
 def lines(spark: SparkSession, source: str) -> DataFrame:
@@ -56,23 +53,14 @@ def count_words(df: DataFrame) -> DataFrame:
 def word_count(spark: SparkSession, source: str) -> DataFrame:
     """word, count: occurrences of every word over all lines.
 
-    Repeated records are found from their ids alone.  Every stored row is counted,
-    and what the repeats add is taken off again.  Texts are shuffled only to look up
-    repeats too many to broadcast.
+    Repeated records are found from their ids alone.  Only lines that may be stored
+    twice are shuffled, to keep one of each (see :func:`may_repeat`).
     """
     stored = read_log(spark, source, LOG)
-    repeats = stored.groupBy(*RECORD_ID).agg((F.count(F.lit(1)) - 1).alias("extra")).where("extra > 0")
-    repeats = saved(repeats)
-    if repeats.count() <= MOST_BROADCAST:
-        repeats = F.broadcast(repeats)
-    copies = stored.join(repeats, RECORD_ID)
-    # Each of a record's extra + 1 rows takes off an equal part of the extra ones.
-    extra = copies.where(F.col("value").isNotNull()).select(
-        F.explode(line_words(F.col("value"))).alias("word"), "extra"
-    ).groupBy("word", "extra").agg(F.count(F.lit(1)).alias("n"))
-    less = extra.select("word", (-F.col("n") * F.col("extra") / (F.col("extra") + 1)).cast("bigint").alias("count"))
-    counts = count_words(stored).unionByName(less).groupBy("word").agg(F.sum("count").alias("count"))
-    return counts.where("count > 0")
+    marked = may_repeat(stored)
+    once = count_words(marked.where("NOT may_repeat"))
+    twice = count_words(distinct_records(marked.where("may_repeat")))
+    return once.unionByName(twice).groupBy("word").agg(F.sum("count").alias("count"))
 
 
 def line_words_table(spark: SparkSession, source: str) -> DataFrame:

@@ -13,6 +13,7 @@ import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.repeats import without_repeats
@@ -32,6 +33,9 @@ RECORD_ID = ["partition", "offset"]
 # The five logs this library's pipelines read.
 LOGS = ("text_lines", "colour_votes", "bank_transactions", "user_profiles", "user_purchases")
 
+# Bits of the map of repeated records.
+REPEAT_BITS = 1 << 26
+
 # Log order: stored time, then position.  Unique per record.
 LOG_ORDER = ["ts", "partition", "offset"]
 
@@ -78,6 +82,24 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(RECORD_ID)
 
 
+def may_repeat(df: DataFrame) -> DataFrame:
+    """``df`` with ``may_repeat``: false for records that are certainly stored once.
+
+    Hashed ids of repeated records are marked in a bitmap of 8 MB, whatever their number, which goes
+    to every task.  Ids alone are shuffled to find them.  A record that only shares a hash is marked too.
+    """
+    number = F.pmod(F.xxhash64(*RECORD_ID), F.lit(REPEAT_BITS))
+    repeated = df.groupBy(*RECORD_ID).count().where("count > 1").select(number.alias("number"))
+    bitmap = repeated.groupBy(F.bitmap_bucket_number("number").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("_bits")
+    )
+    numbered = df.withColumn("_number", number).withColumn("_bucket", F.bitmap_bucket_number("_number"))
+    at = F.bitmap_bit_position("_number").cast("int")
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, at % 8) == 1, F.lit(False))
+    return numbered.join(F.broadcast(bitmap), "_bucket", "left").select(*df.columns, marked.alias("may_repeat"))
+
+
 def log_scan(spark: SparkSession, source: str, log: str = "text_lines") -> DataFrame:
     """A log as distinct records with the envelope schema, texts untouched."""
     if log not in LOGS:
