@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from tests.conftest import BASE, write_logs
+from tests.conftest import BASE, records, write_logs
 from tidemark.plans import enrichment
 
 # Two made-up logs by second: profile records, None for a delete, and purchases.
@@ -69,3 +69,19 @@ def test_late_profiles_complete_purchases(spark, scratch):
     assert found == {
         4: ("Purchase=tea,UserInfo=[A]", 5), 15: ("Purchase=fig,UserInfo=[E]", 30), 40: ("Purchase=ale,UserInfo=[F]", 50)
     }
+
+
+def test_erasure_rewrites_only_days_with_erased_profiles(spark, tmp_path):
+    """Invented users over two days: the first day's profile text is gone from all files, the second day's files stay."""
+    profiles = [*records(["Secret", None, "Again"], key="u"), *records(["Kept"], key="v", start=10)]
+    purchases = [*records([("u", "p"), ("v", "q")], key="pairs", partition=1), *records(["late"], key="u", start=90_000, partition=1)]
+    source = write_logs(spark, str(tmp_path / "logs"), {"user_profiles": profiles, "user_purchases": purchases})
+    folder = tmp_path / "enriched"
+    found = enrichment.enriched_purchases_erasure(spark, source, str(folder))
+    assert {(r["value"], r["erased"]) for r in found.collect()} == {
+        ("Purchase=p,UserInfo=null", True), ("Purchase=q,UserInfo=null", False), ("Purchase=late,UserInfo=[Again]", False)
+    }
+    files = [f for f in folder.rglob("*") if f.is_file()]
+    assert files and not any(b"Secret" in f.read_bytes() for f in files)
+    jobs = {f.parent.name: f.name.split("-")[2:7] for f in files if f.name.startswith("part-")}
+    assert len(jobs) == 2 and len({tuple(j) for j in jobs.values()}) == 2  # written by two jobs, a day each

@@ -105,3 +105,15 @@ def test_new_streams_on_odd_rows(spark, data_dir):
     assert _rows(users.enrich_purchases_event_time_stream(spark, source), want.columns) == _rows(want, want.columns)
     got = {r["domain"]: r["users"] for r in users.users_by_email_domain_stream(spark, source).collect()}
     assert got == dict(_users_by_group(spark, source, email_domain))
+
+
+def test_archive_holds_each_record_once_by_day(spark, split_source, tmp_path):  # noqa: F811
+    single, split = split_source
+    job = StreamJob(spark, "archive", split, str(tmp_path), partitions=4)
+    streams.run_log_archive_stream(replace(job, stop_after=1), max_files_per_trigger=1)
+    streams.run_log_archive_stream(job, max_files_per_trigger=1)
+    for log in ("text_lines", "user_profiles"):
+        want = log_scan(spark, single, log)
+        got = spark.read.parquet(job.folder("archive")).where(F.col("log") == log)
+        assert _rows(got, want.columns) == _rows(want, want.columns)
+        assert got.where("day != to_date(ts)").count() == 0

@@ -28,6 +28,7 @@ STREAMS = {
     "enrich_purchases_event_time_stream": users.run_enrich_purchases_event_time_stream,
     "users_by_email_domain_stream": users.run_user_groups_stream,
     "enrich_purchases_live": streams.run_enrich_purchases_live,
+    "log_archive_stream": streams.run_log_archive_stream,
     "balance_table_merge": merge.run_balance_table_merge,
     "user_profile_merge": merge.run_user_profile_merge,
 }

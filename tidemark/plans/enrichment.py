@@ -20,11 +20,12 @@ updates is spread over time slices rather than held in one task.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.checkpoints import saved
+from tidemark.checkpoints import saved, shared_root
 from tidemark.functions.time import instant_lit, utc_day
 from tidemark.operators.running import Measure, running, time_slice
 from tidemark.sources.logs import LOG_ORDER, distinct_records, read_log
@@ -299,3 +300,34 @@ def enrich_asof_vs_final_diff(spark: SparkSession, source: str) -> DataFrame:
     return both.where(~F.col("profile").eqNullSafe(F.col("final_profile"))).select(
         "partition", "offset", "key", asof_value.alias("asof_value"), final_value.alias("final_value")
     )
+
+
+
+def erased_purchases(spark: SparkSession, source: str) -> DataFrame:
+    """partition, offset, ts, key, value: purchases that had a profile of a user deleted later, now without it.
+
+    They count also when the user was created again.
+    """
+    deletes = (F.col("source") == PROFILE_SOURCE) & F.col("value").isNull()
+    found = with_profiles(*_both_logs(spark, source), (Measure("deleted", "first", F.when(deletes, F.lit(True)), "after"),))
+    found = found.where(F.col("before.value").isNotNull() & F.col("deleted"))
+    return found.select("partition", "offset", "ts", "key", enriched_value(F.col("value"), F.lit(None).cast("string")).alias("value"))
+
+
+def enriched_purchases_erasure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """partition, offset, ts, key, erased, value: the enriched purchase log without profiles of users deleted since.
+
+    The log is published to the new folder ``output``, divided by day, with each purchase's profile at
+    its time.  Then the days that hold a profile to erase are written anew, and Spark replaces
+    just their folders.  No file keeps an erased text, and the other days are left alone.
+    """
+    folder = output or f"{shared_root(spark)}/enriched-purchases-{uuid.uuid4()}"
+    day, columns = utc_day(F.col("ts")).alias("day"), ["partition", "offset", "ts", "key", "value"]
+    log = enrich_purchases_asof_left(spark, source).select(*columns, F.lit(False).alias("erased"), day)
+    log.write.partitionBy("day").parquet(folder)
+    published = spark.read.schema(log.schema).parquet(folder)
+    erased = saved(erased_purchases(spark, source).select(*columns, F.lit(True).alias("erased"), day))
+    kept = published.join(erased.select("day").distinct(), "day", "left_semi").join(erased, ["partition", "offset"], "left_anti")
+    rewritten = kept.select(*log.columns).unionByName(erased)
+    rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(folder)
+    return spark.read.schema(log.schema).parquet(folder).select("partition", "offset", "ts", "key", "erased", "value")

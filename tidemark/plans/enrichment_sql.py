@@ -135,3 +135,12 @@ SELECT key, count(*)::BIGINT AS purchases FROM (
   SELECT DISTINCT partition, "offset", ts, key, value FROM user_purchases WHERE key IS NOT NULL AND value IS NOT NULL
 ) GROUP BY key
 """
+
+PURCHASES_WITHOUT_ERASED_PROFILES_SQL = _COMBINED + f"""
+, marked AS (
+  SELECT *, profile IS NOT NULL AND EXISTS (
+    SELECT 1 FROM prof q WHERE q.key = both_.key AND q.ts > both_.ts AND q.value IS NULL
+  ) AS erased FROM both_
+)
+SELECT partition, "offset", ts, key, erased, {_enriched('CASE WHEN NOT erased THEN profile END')} AS value FROM marked
+"""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import types as T
 
 from tidemark.checkpoints import saved, shared_root
 from tidemark.functions.text import line_words
+from tidemark.functions.time import utc_day
 from tidemark.functions.transactions import parse_transactions
 from tidemark.functions.votes import ALLOWED_COLOURS, parse_votes
 from tidemark.operators.running import Measure, running, time_slice
@@ -29,7 +31,7 @@ from tidemark.plans.balances import balance_changelog, fold_balances
 from tidemark.plans.enrichment import PROFILE_SOURCE, PURCHASE_SOURCE, enriched_value, latest_profiles, with_profiles
 from tidemark.plans.votes import changelog_from_deltas, regroup_deltas, with_previous_colour
 from tidemark.plans.words import NULL_LINE, count_words, occurrences
-from tidemark.sources.logs import ENVELOPE, LOG_ORDER, distinct_stream
+from tidemark.sources.logs import ENVELOPE, LOG_ORDER, LOGS, distinct_stream
 from tidemark.streaming.changelog import landed, read_changes, run_changelog
 from tidemark.streaming.jobs import StreamJob, batch_sink, file_sink, read_batches, read_sink, write_batch_once
 from tidemark.streaming.merge import BALANCES, current_users, run_user_profile_merge
@@ -393,3 +395,21 @@ def log_roundtrip(spark: SparkSession, source: str, log: str = "text_lines", out
     records = distinct_stream(job.records(log))
     job.run(file_sink(records, job, "log"))
     return read_sink(spark, job.folder("log"), ENVELOPE)
+
+
+def run_log_archive_stream(job: StreamJob, max_files_per_trigger: int | None = None) -> None:
+    """Append every record of all logs once to daily folders (``log=<name>/day=<date>``) of ``archive``.
+
+    A repeat adds nothing, however much later it arrives.
+    """
+    stored = [job.records(log, max_files_per_trigger).select(F.lit(log).alias("log"), *ENVELOPE.fieldNames()) for log in LOGS]
+    records = distinct_stream(reduce(DataFrame.unionByName, stored), ["log", "partition"])
+    job.run(file_sink(records.withColumn("day", utc_day(F.col("ts"))), job, "archive", ["log", "day"]))
+
+
+def log_archive_stream(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+    """log, day, partition, offset, ts, key, value: the archive of all five logs."""
+    job = StreamJob(spark, "log_archive_stream", source, output)
+    run_log_archive_stream(job)
+    archive = T.StructType([T.StructField("log", T.StringType()), T.StructField("day", T.DateType()), *ENVELOPE.fields])
+    return read_sink(spark, job.folder("archive"), archive).select(*archive.fieldNames())
