@@ -15,6 +15,10 @@ nearly every group of copies by a number of comparisons in proportion to its
 size.  Sets that are then still in different components, though they share a signature,
 are compared if they also share one of their rarest shingles.  Similar sets always
 do: they lack too few of each other's shingles to miss all of the rarest ones.
+
+Before two sets are compared, their sketches are: how many of a set's shingles fall into each
+of a fixed number of cells.  If these numbers differ by more than similar sets may,
+so do the sets.  This rules out most pairs by a few bytes each, and never a similar one.
 """
 
 from __future__ import annotations
@@ -34,6 +38,8 @@ from tidemark.llm.wordscan import BASE, NOT_SPACE, U64, Computed, grams, mix, sl
 
 CELLS = 3
 SUBSETS = list(combinations(range(CELLS), 2))
+# Cells of a sketch, a byte each.
+SKETCH = 128
 # Counters for how frequent shingles are.
 BUCKETS = 1 << 18
 
@@ -115,10 +121,18 @@ def _by_slice(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[pa.Re
             yield batch.slice(begin, end - begin), marks, first, mix(sums[first[1:]] - sums[first[:-1]]).view(np.int64)
 
 
+def sketches(marks: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, how many of its shingles fall into each cell, 255 at most."""
+    n = len(first) - 1
+    cell = np.repeat(np.arange(n) * SKETCH, np.diff(first)) + (mix(marks) % U64(SKETCH)).astype(np.int64)
+    return np.minimum(np.bincount(cell, minlength=n * SKETCH), 255).astype(np.uint8)
+
+
 def _nodes(k: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _, first, nodes in _by_slice(batches, k):
-            sizes = {"n_shingles": pa.array(np.diff(first), pa.int64()), "node": pa.array(nodes)}
+        for part, marks, first, nodes in _by_slice(batches, k):
+            cells = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH), len(nodes), [None, pa.py_buffer(sketches(marks, first))])
+            sizes = {"n_shingles": pa.array(np.diff(first), pa.int64()), "node": pa.array(nodes), "sketch": cells.cast(pa.binary())}
             yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "copy": part["copy"]} | sizes)
 
     return measure
@@ -172,6 +186,21 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, rank bigint")
 
 
+def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sketches don't rule out that their sets are similar enough."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            one, other = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint8).reshape(-1, SKETCH) for c in ("of_a", "of_b"))
+            apart = np.abs(one.astype(np.int16) - other).sum(axis=1)
+            most = most_different(batch["size_a"].to_numpy(), batch["size_b"].to_numpy(), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(apart <= most))
+
+    one = nodes.select(F.col("node").alias("a"), F.col("n_shingles").alias("size_a"), F.col("sketch").alias("of_a"))
+    other = nodes.select(F.col("node").alias("b"), F.col("n_shingles").alias("size_b"), F.col("sketch").alias("of_b"))
+    return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough."""
     one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
@@ -193,8 +222,10 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     apart where ids repeat.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
-    found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint"))
-    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy")).alias("pick"))
+    found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint, sketch binary"))
+    # Copies have the same size and sketch.
+    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "sketch")).alias("pick"))
+    nodes = nodes.select("node", "pick.*")
     by_signature = Window.partitionBy("signature")
     # Of the sets with a common signature, the first is compared with all others.
     tried = saved(
@@ -206,19 +237,19 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         .distinct()
     )
     members = tried.union(tried.select("a", "a")).distinct()
-    picks = nodes.join(members.select(F.col("b").alias("node")).distinct(), "node").select("node", "pick.*")
+    picks = nodes.join(members.select(F.col("b").alias("node")).distinct(), "node").select("node", "doc_id", "copy")
     same = F.expr("x.doc_id <=> y.doc_id AND x.copy = y.copy")
     sets = texts.alias("x").join(picks.alias("y"), same).select("node", "text")
     sets = saved(sets.mapInArrow(_sets(k), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
 
-    links = saved(_similar(tried, sets, percent))
+    links = saved(_similar(saved(_may_be_similar(tried, nodes, percent)), sets, percent))
     groups = components(links)
     # What is left: sets that were compared with the same one, but are in different components.
     grouped = members.join(groups.withColumnRenamed("node", "b"), "b", "left")
     grouped = grouped.select("a", "b", F.coalesce("component", "b").alias("group"))
     apart = grouped.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     rest = grouped.join(apart, "a", "left_semi").select(F.col("b").alias("node"), "group").distinct()
-    rare = saved(_rarest(saved(sets.join(rest, "node")), percent))
+    rare = saved(_rarest(sets.join(saved(rest), "node"), percent))
     # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
     common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
@@ -230,7 +261,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = saved(_similar(pairs, sets, percent))
+    more = saved(_similar(saved(_may_be_similar(pairs, nodes, percent)), sets, percent))
     groups = components(links.union(more))
     grouped = found.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.where("component IS NOT NULL OR n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
