@@ -150,40 +150,38 @@ def _signatures(k: int, percent: int):
     return sign
 
 
-def _sets(k: int):
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, marks, first, _ in _by_slice(batches, k):
-            shingles = pa.ListArray.from_arrays(first.astype(np.int32), marks.view(np.int64))
-            yield pa.RecordBatch.from_pydict({"node": part["node"], "shingles": shingles})
-
-    return build
-
-
-def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
     """node, group, size, shingle, rank: the rarest shingles of each set, as many as a similar set can lack and one more.
 
-    How frequent shingles are is counted in a table of fixed size.  Its errors
-    change which shingles are chosen, but not that similar sets share one.
+    ``texts`` has node, group and text.  How frequent shingles are is counted in a table of fixed size.
+    Its errors change which shingles are chosen, but not that similar sets share one.
     """
-    bucket = F.pmod("shingle", F.lit(BUCKETS)).cast("int").alias("bucket")
-    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(bucket).count().toArrow()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for _, marks, _, _ in _by_slice(batches, k):
+            total += np.bincount((marks % U64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pydict({"bucket": pa.array(used), "count": pa.array(total[used])})
+
+    counted = texts.select("text").mapInArrow(count, "bucket bigint, count bigint").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(BUCKETS, np.int64)
     counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    shared = sets.sparkSession.sparkContext.broadcast(counts)
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for part, marks, first, _ in _by_slice(batches, k):
             rows = [np.zeros((5, 0), np.int64)]
-            for node, group, marks in zip(batch["node"].to_pylist(), batch["group"].to_pylist(), batch["shingles"], strict=True):
-                marks = marks.values.to_numpy()
-                n = len(marks)
+            for i, (node, group) in enumerate(zip(part["node"].to_pylist(), part["group"].to_pylist(), strict=True)):
+                own = marks[first[i] : first[i + 1]]
+                n = len(own)
                 most = n - -(-n * percent // 100) + 1
-                marks = marks[np.lexsort((marks, shared.value[marks % BUCKETS]))[:most]]
-                rows.append(np.stack([np.full(most, node), np.full(most, group), np.full(most, n), marks, np.arange(most)]))
+                own = own[np.lexsort((own, shared.value[(own % U64(BUCKETS)).astype(np.int64)]))[:most]].view(np.int64)
+                rows.append(np.stack([np.full(most, node), np.full(most, group), np.full(most, n), own, np.arange(most)]))
             columns = np.concatenate(rows, axis=1)
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["node", "group", "size", "shingle", "rank"])
 
-    return sets.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, rank bigint")
+    return texts.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, rank bigint")
 
 
 def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -201,13 +199,30 @@ def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are similar enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("shingles").alias("of_a"))
-    other = sets.select(F.col("node").alias("b"), F.col("shingles").alias("of_b"))
-    common = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(one, "a").join(other, "b").select("a", "b", common.alias("common"), (F.size("of_a") + F.size("of_b")).alias("total"))
-    return both.where(F.col("common") * 100 >= (F.col("total") - F.col("common")) * percent).select("a", "b")
+def _similar(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """Those of ``pairs`` (a, b) whose sets are similar enough.  Texts take less room than their sets on the way."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_bytes(pa.chunked_array([batch["of_a"], batch["of_b"]]).combine_chunks())
+            n = batch.num_rows
+            for begin, end in slices(offsets[: n + 1] + offsets[n:]):
+                marks, pair, total = [], [], np.zeros(end - begin, np.int64)
+                for own in (offsets[begin : end + 1], offsets[n + begin : n + end + 1]):
+                    found, first = shingle_sets(data[own[0] : own[-1]], own - own[0], k)
+                    marks.append(found)
+                    pair.append(np.repeat(np.arange(end - begin), np.diff(first)))
+                    total += np.diff(first)
+                mark, of = np.concatenate(marks), np.concatenate(pair)
+                order = np.lexsort((mark, of))
+                both = (mark[order][1:] == mark[order][:-1]) & (of[order][1:] == of[order][:-1])
+                common = np.bincount(of[order][1:][both], minlength=end - begin)
+                near = common * 100 >= (total - common) * percent
+                yield batch.select(["a", "b"]).slice(begin, end - begin).filter(pa.array(near))
+
+    one = texts.select(F.col("node").alias("a"), F.col("text").alias("of_a"))
+    other = texts.select(F.col("node").alias("b"), F.col("text").alias("of_b"))
+    return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -239,17 +254,16 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     members = tried.union(tried.select("a", "a")).distinct()
     picks = nodes.join(members.select(F.col("b").alias("node")).distinct(), "node").select("node", "doc_id", "copy")
     same = F.expr("x.doc_id <=> y.doc_id AND x.copy = y.copy")
-    sets = texts.alias("x").join(picks.alias("y"), same).select("node", "text")
-    sets = saved(sets.mapInArrow(_sets(k), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
+    picked = saved(texts.alias("x").join(picks.alias("y"), same).select("node", "text").dropDuplicates(["node"]))
 
-    links = saved(_similar(saved(_may_be_similar(tried, nodes, percent)), sets, percent))
+    links = saved(_similar(_may_be_similar(tried, nodes, percent), picked, k, percent))
     groups = components(links)
     # What is left: sets that were compared with the same one, but are in different components.
     grouped = members.join(groups.withColumnRenamed("node", "b"), "b", "left")
     grouped = grouped.select("a", "b", F.coalesce("component", "b").alias("group"))
     apart = grouped.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
     rest = grouped.join(apart, "a", "left_semi").select(F.col("b").alias("node"), "group").distinct()
-    rare = saved(_rarest(sets.join(saved(rest), "node"), percent))
+    rare = _rarest(picked.join(saved(rest), "node"), k, percent)
     # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
     common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
@@ -261,7 +275,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         .distinct()
         .join(tried, ["a", "b"], "left_anti")
     )
-    more = saved(_similar(saved(_may_be_similar(pairs, nodes, percent)), sets, percent))
+    more = saved(_similar(_may_be_similar(pairs, nodes, percent), picked, k, percent))
     groups = components(links.union(more))
     grouped = found.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.where("component IS NOT NULL OR n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
