@@ -45,9 +45,13 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """shard, slot and the document: all documents in random order in shards."""
+    """shard, slot and the document: all documents in random order in shards.
+
+    A document's own columns of these names go on as own_shard and own_slot.
+    """
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + 8
-    return shuffled_shards(docs, "doc_id", size, SHARDS).select("shard", "slot", "row.*")
+    own = [F.col(f"row.`{c}`").alias(f"own_{c}" if c in ("shard", "slot") else c) for c in docs.columns]
+    return shuffled_shards(docs, "doc_id", size, SHARDS).select("shard", "slot", *own)
 
 
 STAGES = [

@@ -53,3 +53,10 @@ def test_stages_take_empty_tables(spark, scratch):
     write_corpus(spark, scratch)
     none = spark.createDataFrame([], SCHEMA)
     assert all(stage(spark, none, scratch).count() == 0 for _, stage in STAGES)
+
+
+def test_documents_with_columns_named_like_the_shards(spark):
+    docs = spark.createDataFrame([(1, "a", "x", 7), (2, None, "y", None)], "doc_id long, text string, shard string, slot int")
+    found = corpus_pipeline.sharded_documents(spark, docs, "")
+    assert found.columns == ["shard", "slot", "doc_id", "text", "own_shard", "own_slot"]
+    assert {(r["doc_id"], r["own_shard"], r["own_slot"]) for r in found.collect()} == {(1, "x", 7), (2, "y", None)}
