@@ -2,7 +2,7 @@
 
 import random
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, run, sharded_documents
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -57,6 +57,6 @@ def test_stages_take_empty_tables(spark, scratch):
 
 def test_documents_with_columns_named_like_the_shards(spark):
     docs = spark.createDataFrame([(1, "a", "x", 7), (2, None, "y", None)], "doc_id long, text string, shard string, slot int")
-    found = corpus_pipeline.sharded_documents(spark, docs, "")
+    found = sharded_documents(spark, docs, "")
     assert found.columns == ["shard", "slot", "doc_id", "text", "own_shard", "own_slot"]
     assert {(r["doc_id"], r["own_shard"], r["own_slot"]) for r in found.collect()} == {(1, "x", 7), (2, "y", None)}

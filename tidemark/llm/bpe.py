@@ -22,6 +22,7 @@ import os
 import unicodedata
 from array import array
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -52,24 +53,50 @@ def byte_characters() -> dict[str, int]:
     return {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+class Arcs(dict):
+    """The transition table: whether (last token, token) is an arc, worked out when first asked for.
+
+    ``cut`` has the arcs that merges cut and when.  ``begins`` and ``ends`` have, for each token,
+    those it begins and ends with, and the merge that took them in.
+    """
+
+    def __init__(self):
+        self.cut: dict[tuple[int, int], int] = {}
+        self.begins: dict[int, tuple] = {}
+        self.ends: dict[int, tuple] = {}
+
+    def leads(self, last: int, token: int) -> bool:
+        """Whether the state after ``last`` has the arc ``token``."""
+        cut, begins = self.cut, self.begins[token]
+        for end, ends_until in self.ends[last]:
+            for begin, begins_until in begins:
+                at = cut.get((end, begin))
+                if at is not None and at < ends_until and at <= begins_until:
+                    return False
+        return True
+
+    def __missing__(self, arc: tuple[int, int]) -> bool:
+        self[arc] = self.leads(*arc)
+        return self[arc]
+
+
 class Automaton:
     """Token sequences that BPE gives: ``labels`` are the tokens' bytes by id, ``merges`` (left, right, whole) ids in order."""
 
     def __init__(self, labels: dict[int, bytes], merges: list[tuple[int, int, int]]):
         self.labels = labels
-        self.cut: dict[tuple[int, int], int] = {}
-        # For each token, those it begins (ends) with, and the merge that took them in.
-        self.begins = {t: ((t, NEVER),) for t, label in labels.items() if len(label) == 1}
-        self.ends = dict(self.begins)
+        self.arcs = arcs = Arcs()
+        arcs.begins |= {t: ((t, NEVER),) for t, label in labels.items() if len(label) == 1}
+        arcs.ends |= arcs.begins
         for step, (left, right, whole) in enumerate(merges):
-            if left not in self.ends or right not in self.begins or not self.leads(left, right):
+            if left not in arcs.ends or right not in arcs.begins or not arcs.leads(left, right):
                 continue  # earlier merges never leave these two side by side
-            if whole in self.begins:
+            if whole in arcs.begins:
                 raise ValueError(f"two merges make {labels[whole]!r}")
-            self.cut[left, right] = step
-            self.begins[whole] = ((whole, NEVER), *((t, min(until, step)) for t, until in self.begins[left]))
-            self.ends[whole] = ((whole, NEVER), *((t, min(until, step)) for t, until in self.ends[right]))
-        self.tokens = {labels[t]: t for t in self.begins}
+            arcs.cut[left, right] = step
+            arcs.begins[whole] = ((whole, NEVER), *((t, min(until, step)) for t, until in arcs.begins[left]))
+            arcs.ends[whole] = ((whole, NEVER), *((t, min(until, step)) for t, until in arcs.ends[right]))
+        self.tokens = {labels[t]: t for t in arcs.begins}
         self.longest = max(map(len, self.tokens), default=0)
         # A tree of the tokens' bytes: (place, byte) to the next place, and the token that ends there or None.
         self.next: dict[int, int] = {}
@@ -83,16 +110,6 @@ class Automaton:
         # For each token, the longest other one that it starts with.
         self.shorter = {t: self._longest(label[:-1], 0) for label, t in self.tokens.items()}
 
-    def leads(self, last: int, token: int) -> bool:
-        """Whether the state after ``last`` has the arc ``token``."""
-        cut, begins = self.cut, self.begins[token]
-        for end, ends_until in self.ends[last]:
-            for begin, begins_until in begins:
-                at = cut.get((end, begin))
-                if at is not None and at < ends_until and at <= begins_until:
-                    return False
-        return True
-
     def _longest(self, word: bytes, at: int) -> int | None:
         """The longest token that ``word`` goes on with."""
         step, token_at, place, found = self.next.get, self.token_at, 0, None
@@ -126,25 +143,6 @@ class Automaton:
                     return path
                 token = self._longest(word, at)
 
-    @property
-    def arcs(self) -> _Arcs:
-        """The transition table, filled in as it is used."""
-        if "_arcs" not in self.__dict__:
-            self._arcs = _Arcs(self.leads)
-        return self._arcs
-
-    def __getstate__(self) -> dict:
-        return {name: value for name, value in self.__dict__.items() if name != "_arcs"}
-
-
-class _Arcs(dict):
-    def __init__(self, leads):
-        self.leads = leads
-
-    def __missing__(self, arc: tuple[int, int]) -> bool:
-        self[arc] = self.leads(*arc)
-        return self[arc]
-
 
 class _Encoded(dict):
     """Words with their token ids as 32-bit numbers end to end, encoded when first asked for."""
@@ -213,7 +211,7 @@ class Tokenizer:
 
 def text_of(ids: list[int], labels: dict[int, bytes]) -> str:
     """The text of token ids: their ``labels`` end to end.  Unknown ids have none."""
-    return b"".join([labels.get(i, b"") for i in ids]).decode("utf-8", "replace")
+    return b"".join(map(labels.get, ids, repeat(b""))).decode("utf-8", "replace")
 
 
 def read_tokenizer(path: str | None = None) -> Tokenizer:
