@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import records, write_logs
-from tests.test_streaming import _enriched, _rows, split_source  # noqa: F401
+from tests.test_streaming import _enriched, _rows, split_source
 from tidemark.functions.profiles import email_domain
 from tidemark.plans import enrichment, words
 from tidemark.sources.logs import ENVELOPE, log_scan
@@ -19,11 +19,11 @@ from tidemark.streaming.jobs import StreamJob, read_batches
 
 
 def test_repeats_are_dropped_many_batches_later_and_late_records_count(spark, tmp_path):
-    folder, job = str(tmp_path / "logs"), None
+    folder = str(tmp_path / "logs")
     job = StreamJob(spark, "copy", folder, str(tmp_path / "job"), partitions=2)
     numbers = [range(5), range(40_000, 40_010), range(2, 8), [39_999, 3, 100], range(5)]
     for i, offsets in enumerate(numbers):
-        rows = [r for n in offsets for r in records([str(n)], start=n, partition=i % 1)]
+        rows = [r for n in offsets for r in records([str(n)], start=n)]
         write_logs(spark, str(tmp_path / str(i)), {"text_lines": rows + rows[:1]})
         spark.read.parquet(str(tmp_path / str(i) / "text_lines.parquet")).write.mode("append").parquet(f"{folder}/text_lines.parquet")
         job.run(streams.file_sink(streams.distinct_stream(job.records("text_lines")), job, "log"))
@@ -50,7 +50,7 @@ def _users_by_group(spark, source, group_of):
 
 
 @pytest.mark.parametrize("group_of", [email_domain, lambda profile: F.length(profile).cast("string")])
-def test_user_groups_equal_batch_out_of_order_and_after_a_stop(spark, split_source, tmp_path, group_of):  # noqa: F811
+def test_user_groups_equal_batch_out_of_order_and_after_a_stop(spark, split_source, tmp_path, group_of):
     single, split = split_source
     job = StreamJob(spark, "groups", split, str(tmp_path), partitions=4)
     users.run_user_groups_stream(replace(job, stop_after=1), 1, group_of)
@@ -61,7 +61,7 @@ def test_user_groups_equal_batch_out_of_order_and_after_a_stop(spark, split_sour
     assert sum(want.values()) == enrichment.user_profile_table(spark, single).count()
 
 
-def test_event_time_enrichment_equals_batch_after_a_stop(spark, split_source, tmp_path):  # noqa: F811
+def test_event_time_enrichment_equals_batch_after_a_stop(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "events", split, str(tmp_path), partitions=4)
     users.run_enrich_purchases_event_time_stream(replace(job, stop_after=1), 1)
@@ -86,7 +86,7 @@ def test_purchases_wait_for_the_profile_stream(spark, tmp_path):
     assert found("inner") == ["Purchase=p0,UserInfo=[A]"] + [f"Purchase=p{i},UserInfo=[C]" for i in range(3, 10)]
 
 
-def test_saved_word_totals_of_a_stopped_job(spark, split_source, tmp_path):  # noqa: F811
+def test_saved_word_totals_of_a_stopped_job(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "saved", split, str(tmp_path), partitions=4)
     streams.run_word_count_stream(replace(job, stop_after=1), max_files_per_trigger=1)
@@ -107,7 +107,7 @@ def test_new_streams_on_odd_rows(spark, data_dir):
     assert got == dict(_users_by_group(spark, source, email_domain))
 
 
-def test_archive_holds_each_record_once_by_day(spark, split_source, tmp_path):  # noqa: F811
+def test_archive_holds_each_record_once_by_day(spark, split_source, tmp_path):
     single, split = split_source
     job = StreamJob(spark, "archive", split, str(tmp_path), partitions=4)
     streams.run_log_archive_stream(replace(job, stop_after=1), max_files_per_trigger=1)
