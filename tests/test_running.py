@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import random
 
 import pytest
@@ -66,3 +67,21 @@ def test_global_running_sum(spark):
                   ["partition", "offset"])
     ns = [r.n for r in got.orderBy("ts", "partition", "offset").collect()]
     assert ns == list(range(1, len(ns) + 1)) and len(ns) == 600
+
+
+@pytest.mark.parametrize("rows_per_slice", [2, 40, 400])
+def test_slices_stay_even_when_most_records_share_an_instant(spark, rows_per_slice):
+    rnd = random.Random(11)
+    base = dt.datetime(2026, 2, 1, tzinfo=UTC)
+    rows = []
+    for i in range(4000):
+        after = dt.timedelta(seconds=500) if rnd.random() < 0.9 else dt.timedelta(microseconds=rnd.randrange(10**9))
+        rows.append((base + after, i % 3, i // 3))
+    df = spark.createDataFrame(rows, "ts timestamp, partition int, offset long")
+    order = ["ts", "partition", "offset"]
+    sliced = time_slice(df, rows_per_slice=rows_per_slice)(df, "slice").orderBy(*order).collect()
+    runs = [len(list(group)) for _, group in itertools.groupby(r["slice"] for r in sliced)]
+    assert max(runs) <= 3 * max(rows_per_slice, len(rows) / 1000)
+    assert len(runs) == len({str(r["slice"]) for r in sliced})
+    got = running(df, [], order, [Measure("n", "count")], time_slice(df, rows_per_slice=rows_per_slice))
+    assert [r["n"] for r in got.orderBy(*order).collect()] == list(range(1, len(rows) + 1))

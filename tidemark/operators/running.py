@@ -13,9 +13,10 @@ sum of two parts, both computed in parallel:
 2. the combined totals of the key's earlier (or later) slices, computed from a
    small table with one row per ``(key, slice)``.
 
-The slice width is chosen from the data: the input's row count and time span
-give a width that holds about ``rows_per_slice`` rows of the whole log, so no
-slice of any key can exceed it.  The width is a scalar subquery, evaluated once
+Slices follow how records arrive: their limits are quantiles of log time, so busy
+hours get more slices than quiet ones.  An instant that alone holds more than a
+slice, such as a default time, is split further by the records' places in the log
+(see :func:`time_slice`).  The quantiles are a scalar subquery, evaluated once
 when the query runs.  Both parts read one hash partitioning of the input by
 ``(key, slice)``, which also removes repeated records; the per-slice totals
 are joined back to their rows.
@@ -32,13 +33,19 @@ including (``through``) or strictly after (``after``) the current row:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+SKETCH = "_sketch"
+# What assigns rows to slices: a column, or a function that adds one of the given name.
+Slices = Column | Callable[[DataFrame, str], DataFrame]
+# Quantiles of log time that slices are built from, and the sketch's accuracy in finding them.
+QUANTILES = 1_024
+ACCURACY = 10_000
 
 
 @dataclass(frozen=True)
@@ -69,29 +76,60 @@ class Measure:
 
 
 def time_slice(
-    df: DataFrame, ts: str = "ts", rows_per_slice: int = 1_000_000, rows_per_record: float = 1.0
-) -> Column:
-    """A slice number from ``ts`` whose width holds about ``rows_per_slice`` rows.
-
-    The width is ``span * rows_per_slice / (rows * rows_per_record)``
-    milliseconds, at least one, computed by a scalar subquery over ``df``:
-    pass the raw log (only its ``ts`` column is read) and the number of rows
-    the sliced input holds per log record.  Assuming roughly even arrival
-    over time, no slice of the whole log holds much more than
-    ``rows_per_slice`` rows, so no ``(key, slice)`` group does either.
+    df: DataFrame,
+    ts: str = "ts",
+    rows_per_slice: int = 1_000_000,
+    rows_per_record: float = 1.0,
+    places: Sequence[str] = ("partition", "offset"),
+) -> Slices:
+    """Slices whose id grows along (``ts``, ``places``) and that hold about ``rows_per_slice`` rows.
+
+    Pass the raw log as ``df`` (only its ``ts`` column is read) and the number of
+    rows the sliced input holds per log record.  ``places`` are the columns that
+    order records of one instant; the last one numbers them.
+
+    Quantiles of ``ts`` are joined to slices if they hold few rows each, and cut
+    into even spans of time if they hold many.  An instant that fills a slice by
+    itself is cut into blocks of its last place.  A slice then holds at most about
+    three times ``rows_per_slice`` rows, as long as that is at least a
+    thousandth of the log; in larger logs this also takes roughly even arrival
+    within each thousandth.
     """
-    stats = df.agg(
-        (F.count(F.lit(1)) * F.lit(rows_per_record)).alias("n"),
-        (F.unix_millis(F.max(ts)) - F.unix_millis(F.min(ts)) + F.lit(1)).alias("span"),
-    )
-    width = stats.select(
-        F.greatest(
-            F.lit(1).cast("bigint"),
-            F.ceil(F.coalesce(F.col("span"), F.lit(1)) * F.lit(rows_per_slice) / F.greatest(F.col("n"), F.lit(1))),
-        ).cast("bigint")
+    per_quantile = F.greatest(F.count(F.lit(1)), F.lit(1)) * F.lit(rows_per_record / QUANTILES)
+    sketch = df.agg(
+        F.struct(
+            F.percentile_approx(F.unix_micros(ts), [i / QUANTILES for i in range(QUANTILES + 1)], ACCURACY).alias("limits"),
+            F.greatest(F.floor(F.lit(rows_per_slice) / per_quantile), F.lit(1)).cast("int").alias("joined"),
+            F.greatest(F.ceil(per_quantile / F.lit(rows_per_slice)), F.lit(1)).alias("parts"),
+        )
     ).scalar()
-    ms = F.unix_millis(F.col(ts))
-    return F.floor(ms / width).cast("bigint")
+    time = F.unix_micros(F.col(ts))
+    *others, number = map(F.col, places)
+    block = F.floor(number / F.lit(max(1, int(rows_per_slice / rows_per_record))))
+    halves = F.array(*[F.lit(1 << i) for i in reversed(range(QUANTILES.bit_length() - 1))])
+
+    def place(s: Column) -> Column:
+        # Binary search for the last limit at or before the record.
+        further = lambda i, half: F.when(F.get(s["limits"], i + half) <= time, i + half).otherwise(i)
+        return F.struct(F.aggregate(halves, F.lit(0), further).alias("at"), s.alias("sketch"))
+
+    def slice_id(found: Column) -> Column:
+        at, s = found["at"], found["sketch"]
+        begin, end = F.get(s["limits"], at), F.get(s["limits"], at + 1)
+        crowded = F.coalesce(F.get(s["limits"], at - s["joined"]) == time, F.lit(False))
+        return F.struct(
+            F.floor(at / s["joined"]).alias("slice"),
+            # Later records of the same slice come after a crowded instant.
+            F.when(~crowded, F.floor((time - begin) / (end - begin + 1) * s["parts"])).alias("part"),
+            F.when(crowded, F.struct(*others, block.alias("block"))).alias("block"),
+        )
+
+    def add(rows: DataFrame, name: str) -> DataFrame:
+        found = F.get(F.transform(F.transform(F.array(SKETCH), place), slice_id), F.lit(0))
+        # A log that fits in one slice needs no search.
+        return rows.withColumn(SKETCH, sketch).withColumn(name, F.when(sketch["joined"] < QUANTILES, found)).drop(SKETCH)
+
+    return add
 
 
 def _frame(window, frame: str):
@@ -168,13 +206,13 @@ def running(
     keys: Sequence[str],
     order: Sequence[str],
     measures: Sequence[Measure],
-    slice_col: Column,
+    slices: Slices,
     distinct_on: Sequence[str] | None = None,
 ) -> DataFrame:
     """Add running measures per ``keys`` in ``order`` to every row of ``df``.
 
-    ``order`` must be unique within a key, and ``slice_col`` must not decrease
-    along ``order`` (derive it from the first order column, see
+    ``order`` must be unique within a key, and ``slices`` must not decrease
+    along ``order`` (derive it from the first order columns, see
     :func:`time_slice`).  With ``distinct_on``, rows equal in ``keys``, slice
     and those columns are collapsed to one first; exact copies always share a
     slice, so this costs no extra shuffle.  Pass ``keys=[]`` for one running
@@ -189,10 +227,10 @@ def running(
     """
     keys = list(keys)
     part = [*keys, SLICE]
-    # A slice that is never null keeps the optimizer from adding a not-null
-    # filter to one join side only, which would stop the shuffle being shared.
-    slice_id = F.coalesce(slice_col, F.lit(0).cast("bigint"))
-    base = df.withColumn(SLICE, slice_id).repartition(*[F.col(c) for c in part])
+    # A struct is never null, which keeps the optimizer from adding a not-null
+    # filter to one join side only; that would stop the shuffle being shared.
+    sliced = df.withColumn(SLICE, slices) if isinstance(slices, Column) else slices(df, SLICE)
+    base = sliced.withColumn(SLICE, F.struct(SLICE)).repartition(*[F.col(c) for c in part])
     if distinct_on:
         base = base.dropDuplicates([*part, *distinct_on])
     within = Window.partitionBy(*part).orderBy(*order)
@@ -207,9 +245,9 @@ def running(
         F.max(F.struct(*[F.col(c) for c in base.columns if c not in part])).alias("_slice_greatest_row"),
         *[_total(m, order_struct).alias(f"_tot_{m.name}") for m in measures],
     )
-    slices = (Window.partitionBy(*keys) if keys else Window).orderBy(SLICE, "_slice_greatest_row")
+    in_order = (Window.partitionBy(*keys) if keys else Window).orderBy(SLICE, "_slice_greatest_row")
     across = totals.select(
-        *part, *[_across(m, f"_tot_{m.name}", slices).alias(f"_acr_{m.name}") for m in measures]
+        *part, *[_across(m, f"_tot_{m.name}", in_order).alias(f"_acr_{m.name}") for m in measures]
     )
     # Every row's (key, slice) has a totals row, so an inner join keeps every
     # row; it also gives both sides the same inferred not-null filters, which

@@ -114,7 +114,7 @@ def balance_changelog(txns: DataFrame, slices) -> DataFrame:
             Measure("balance", "sum", "amount"),
             Measure("latest", "max", "time"),
         ],
-        slice_col=slices,
+        slices=slices,
         distinct_on=["partition", "offset"],
     )
     return result.withColumns(
@@ -165,7 +165,7 @@ def late_transactions(spark: SparkSession, source: str) -> DataFrame:
         keys=["account"],
         order=LOG_ORDER,
         measures=[Measure("earlier", "count", frame="before"), Measure("seen", "max", "time", "before")],
-        slice_col=transaction_slices(spark, source),
+        slices=transaction_slices(spark, source),
         distinct_on=["partition", "offset"],
     ).withColumn("seen", F.greatest(F.col("seen"), F.lit(EPOCH)))
     late = seen.where((F.col("earlier") > 0) & (F.col("time") < F.col("seen")))

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.checkpoints import saved, shared_root
 from tidemark.functions.time import instant_lit, utc_day
-from tidemark.operators.running import Measure, running, time_slice
+from tidemark.operators.running import Measure, Slices, running, time_slice
 from tidemark.sources.logs import LOG_ORDER, distinct_records, read_log
 
 PROFILES = "user_profiles"
@@ -107,7 +107,7 @@ def with_neighbours(profiles: DataFrame, slices) -> DataFrame:
         keys=["key"],
         order=LOG_ORDER,
         measures=[Measure("prev", "last", state, "before"), Measure("next_ts", "first", "ts", "after")],
-        slice_col=slices,
+        slices=slices,
         distinct_on=["partition", "offset"],
     ).withColumn("was_live", F.col("prev.live"))
 
@@ -163,7 +163,7 @@ def live_user_count_changelog(spark: SparkSession, source: str) -> DataFrame:
         keys=[],
         order=LOG_ORDER,
         measures=[Measure("live_users", "sum", "delta")],
-        slice_col=profile_slices(spark, source),
+        slices=profile_slices(spark, source),
     )
     return total.select("partition", "offset", "ts", F.col("live_users").cast("bigint").alias("live_users"))
 
@@ -177,7 +177,7 @@ def purchase_count_by_user(spark: SparkSession, source: str) -> DataFrame:
     return df.groupBy("key").agg(F.count(F.lit(1)).alias("purchases"))
 
 
-def with_profiles(records: DataFrame, slices: Column, more: tuple[Measure, ...] = ()) -> DataFrame:
+def with_profiles(records: DataFrame, slices: Slices, more: tuple[Measure, ...] = ()) -> DataFrame:
     """The purchases among ``records`` with the profile records around them; repeats collapse.
 
     ``records`` holds both logs, told apart by ``source``.  Adds ``before`` (the latest
@@ -195,19 +195,19 @@ def with_profiles(records: DataFrame, slices: Column, more: tuple[Measure, ...]
             Measure("later_profile", "first", F.when(is_profile, F.lit(True)), "after"),
             *more,
         ],
-        slice_col=slices,
+        slices=slices,
         distinct_on=["source", "partition", "offset"],
     )
     return carried.where(F.col("source") == PURCHASE_SOURCE)
 
 
-def _both_logs(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> tuple[DataFrame, Column]:
+def _both_logs(spark: SparkSession, source: str, rows_per_slice: int = 1_000_000) -> tuple[DataFrame, Slices]:
     """Profile records and purchases in one table, told apart by ``source``, and time slices for it."""
     columns = ["partition", "offset", "ts", "key", "value"]
     profiles = profile_records(spark, source).select(*columns, F.lit(PROFILE_SOURCE).alias("source"))
     purchases = purchase_records(spark, source).select(*columns, F.lit(PURCHASE_SOURCE).alias("source"))
     stored = read_log(spark, source, PROFILES).unionByName(read_log(spark, source, PURCHASES))
-    return profiles.unionByName(purchases), time_slice(stored, rows_per_slice=rows_per_slice)
+    return profiles.unionByName(purchases), time_slice(stored, rows_per_slice=rows_per_slice, places=COMBINED_ORDER[1:])
 
 
 def enrich_purchases_late_profiles(spark: SparkSession, source: str) -> DataFrame:

@@ -140,7 +140,7 @@ def log_validation(
         keys=["log", "partition"],
         order=["offset"],
         measures=[Measure("prev_ts", "last", "ts", "before")],
-        slice_col=offset_slice(_all_logs(spark, source).select("offset")),
+        slices=offset_slice(_all_logs(spark, source).select("offset")),
     )
     regressions = with_prev.groupBy("log").agg(
         F.sum(F.when(F.col("ts") < F.col("prev_ts"), 1).otherwise(0)).cast("bigint").alias("ts_regressions")

@@ -127,7 +127,7 @@ def word_count_changelog(spark: SparkSession, source: str, rows_per_slice: int =
         keys=["word"],
         order=["ts", "partition", "offset", "pos"],
         measures=[Measure("count", "count")],
-        slice_col=time_slice(read_log(spark, source, LOG), rows_per_slice=rows_per_slice, rows_per_record=WORDS_PER_LINE),
+        slices=time_slice(read_log(spark, source, LOG), rows_per_slice=rows_per_slice, rows_per_record=WORDS_PER_LINE),
         distinct_on=["partition", "offset", "pos"],
     )
     return result.select("partition", "offset", "ts", "pos", "word", "count")
