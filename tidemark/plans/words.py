@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import line_words, lower_text
 from tidemark.functions.time import utc_day, utc_hour
-from tidemark.operators.running import Measure, running, time_slice
+from tidemark.operators.running import SLICE, Measure, running, time_slice
 from tidemark.sources.logs import distinct_records, may_repeat, read_log
 
 LOG = "text_lines"
@@ -33,10 +33,10 @@ def line_rejects(spark: SparkSession, source: str) -> DataFrame:
     return distinct_records(empty).select("partition", "offset", "ts", "key", "value", F.lit(NULL_LINE).alias("reason"))
 
 
-def occurrences(df: DataFrame) -> DataFrame:
-    """One row per word of each non-null line: partition, offset, ts, pos, word."""
+def occurrences(df: DataFrame, *more: str) -> DataFrame:
+    """One row per word of each non-null line: partition, offset, ts, the columns ``more``, pos, word."""
     return df.where(F.col("value").isNotNull()).select(
-        "partition", "offset", "ts", F.posexplode(line_words(F.col("value"))).alias("pos", "word")
+        "partition", "offset", "ts", *more, F.posexplode(line_words(F.col("value"))).alias("pos", "word")
     )
 
 
@@ -121,13 +121,14 @@ def word_count_changelog(spark: SparkSession, source: str, rows_per_slice: int =
     of the word's earlier slices, so a very common word is spread over many
     tasks.
     """
-    occ = occurrences(read_log(spark, source, LOG))
+    lines = read_log(spark, source, LOG)
+    add_slice = time_slice(lines, rows_per_slice=rows_per_slice, rows_per_record=WORDS_PER_LINE)
     result = running(
-        occ,
+        occurrences(add_slice(lines, SLICE), SLICE),  # looked up once a line, not once a word
         keys=["word"],
         order=["ts", "partition", "offset", "pos"],
         measures=[Measure("count", "count")],
-        slices=time_slice(read_log(spark, source, LOG), rows_per_slice=rows_per_slice, rows_per_record=WORDS_PER_LINE),
+        slices=F.col(SLICE),
         distinct_on=["partition", "offset", "pos"],
     )
     return result.select("partition", "offset", "ts", "pos", "word", "count")
