@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tidemark.llm.sharding import shard_of, shuffled_shards, write_shards
+from tidemark.llm.sharding import document_shards, shard_of, shuffled_shards, write_shards
 
 
 def rows_of(spark, n=600):
@@ -39,3 +39,14 @@ def test_shards_are_written_to_their_own_folders(spark, scratch):
     assert spark.read.parquet(f"{scratch}/out/shard=1").columns == ["slot", "doc_id", "text"]
     assert spark.read.parquet(f"{scratch}/out").count() == df.count()
     assert shuffled_shards(df.limit(0), "doc_id", F.lit(1), 3).count() == 0
+
+
+def test_documents_are_written_whole_to_their_shards(spark, scratch):
+    docs = rows_of(spark)
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    placed = document_shards(spark, scratch, 5, f"{scratch}/out").select("shard", "slot", "doc_id", "size").collect()
+    written = spark.read.parquet(f"{scratch}/out").collect()
+    whole = lambda r: (r["doc_id"], r["text"], r["own_slot"], r["own_shard"])
+    assert sorted(map(whole, written), key=repr) == sorted(map(tuple, docs.collect()), key=repr)
+    sizes = {(r["shard"], r["slot"], r["doc_id"], len(r["text"] or "") + 8) for r in written}
+    assert {tuple(r) for r in placed} == sizes and len(sizes) == len(written)

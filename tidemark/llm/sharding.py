@@ -13,9 +13,12 @@ the new shard.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidemark.checkpoints import shared_root
 from tidemark.llm.tables import read_table
 
 SEED = 20_260_201
@@ -71,18 +74,28 @@ def write_shards(shards: DataFrame, path: str) -> None:
     shards.select("shard", "slot", "row.*").write.partitionBy("shard").parquet(path)
 
 
-def document_shards(spark: SparkSession, source: str, n_shards: int = 24) -> DataFrame:
-    """Place every document in one of ``n_shards`` shards, and say where one more shard would put it.
+def document_shards(spark: SparkSession, source: str, n_shards: int = 24, output: str | None = None) -> DataFrame:
+    """Write all documents in random order to ``n_shards`` shards, and say where each one is.
 
-    Returns doc_id, size (UTF-8 bytes of the text plus 8), text_crc32, law
-    ('key': the document's id decides its shard), shard, slot and grown_shard.
-    A null text has size 8 and the checksum of an empty text.
+    The shards hold whole documents and go to the new folder ``output``, by default one under the
+    shared checkpoint folder.  Returns doc_id, size (UTF-8 bytes of the text plus 8), text_crc32, law
+    ('key': the document's id decides its shard), shard, slot and grown_shard (the shard if there were
+    one more), read from the written shards.  A null text has size 8 and the checksum of an empty text.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    docs = read_table(spark, source, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
-    )
-    shards = shuffled_shards(docs, "doc_id", F.col("size"), n_shards)
-    return shards.select(
-        "row.*", F.lit("key").alias("law"), "shard", "slot", shard_of(F.col("row.doc_id"), n_shards + 1).alias("grown_shard")
+    folder = output or f"{shared_root(spark)}/shards-{uuid.uuid4()}"
+    docs = read_table(spark, source, "documents")
+    # Columns named like the shards' own would clash with these in the files.
+    docs = docs.withColumnsRenamed({c: f"own_{c}" for c in docs.columns if c in ("shard", "slot")})
+    size = (F.octet_length(F.coalesce("text", F.lit(""))) + 8).cast("long")
+    shards = shuffled_shards(docs, "doc_id", size, n_shards)
+    write_shards(shards, folder)
+    written = spark.read.schema(shards.select("slot", "row.*", "shard").schema).parquet(folder)
+    return written.select(
+        "doc_id",
+        size.alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("key").alias("law"),
+        "shard",
+        "slot",
+        shard_of(F.col("doc_id"), n_shards + 1).alias("grown_shard"),
     )
