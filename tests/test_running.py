@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.running import Measure, running, time_slice
+from tidemark.operators.running import ROWS_PER_TASK, Measure, running, time_slice
 
 UTC = dt.timezone.utc
 
@@ -85,3 +85,12 @@ def test_slices_stay_even_when_most_records_share_an_instant(spark, rows_per_sli
     assert len(runs) == len({str(r["slice"]) for r in sliced})
     got = running(df, [], order, [Measure("n", "count")], time_slice(df, rows_per_slice=rows_per_slice))
     assert [r["n"] for r in got.orderBy(*order).collect()] == list(range(1, len(rows) + 1))
+
+
+def test_more_rows_are_spread_over_more_tasks(spark):
+    df, order = _data(spark), ["ts", "partition", "offset"]
+    tasks = lambda rows: (
+        running(df, ["key"], order, [Measure("n", "count")], F.col("partition"), rows=rows)
+        .select(F.spark_partition_id()).distinct().count()
+    )
+    assert tasks(None) <= 8 < tasks(100 * ROWS_PER_TASK)

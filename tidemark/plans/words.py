@@ -130,6 +130,7 @@ def word_count_changelog(spark: SparkSession, source: str, rows_per_slice: int =
         measures=[Measure("count", "count")],
         slices=F.col(SLICE),
         distinct_on=["partition", "offset", "pos"],
+        rows=occurrences(lines).count(),
     )
     return result.select("partition", "offset", "ts", "pos", "word", "count")
 
