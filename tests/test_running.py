@@ -94,3 +94,9 @@ def test_more_rows_are_spread_over_more_tasks(spark):
         .select(F.spark_partition_id()).distinct().count()
     )
     assert tasks(None) <= 8 < tasks(100 * ROWS_PER_TASK)
+
+
+def test_no_frame_is_computed_anew_for_each_row(spark):
+    df = _data(spark)
+    got = running(df, ["key"], ["ts", "partition", "offset"], [Measure("next", "first", "v", "after")], time_slice(df))
+    assert "unboundedfollowing" not in got._jdf.queryExecution().toString().lower()
