@@ -5,13 +5,16 @@ from __future__ import annotations
 import os
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import MagicMock
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import records, write_logs
 from tests.test_streaming import _enriched, _rows, split_source
 from tidemark.functions.profiles import email_domain
+from tidemark.operators.asof_stream import RecordInForce
 from tidemark.plans import enrichment, words
 from tidemark.sources.logs import ENVELOPE, log_scan
 from tidemark.streaming import streams, users
@@ -117,3 +120,12 @@ def test_archive_holds_each_record_once_by_day(spark, split_source, tmp_path):
         got = spark.read.parquet(job.folder("archive")).where(F.col("log") == log)
         assert _rows(got, want.columns) == _rows(want, want.columns)
         assert got.where("day != to_date(ts)").count() == 0
+
+
+def test_held_records_take_one_state_call_a_batch():
+    handle, held = MagicMock(), RecordInForce()
+    held.init(handle)
+    rows = pd.DataFrame({"id": "u", "at": range(1000), "source": 1, "partition": 0, "offset": range(1000), "value": "p"})
+    list(held.handleInputRows((0,), iter([rows]), None))
+    calls = handle.getListState.return_value.method_calls + handle.getMapState.return_value.method_calls
+    assert len(calls) == 1
