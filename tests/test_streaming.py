@@ -165,6 +165,18 @@ def test_word_count_stops_part_way_and_resumes(spark, split_source, tmp_path):
     assert _rows(got, ["word", "count"]) == _rows(want, ["word", "count"])
 
 
+def test_restarted_word_count_catches_up_in_one_batch(spark, tmp_path):
+    from tests.conftest import records, write_logs
+
+    source = write_logs(spark, str(tmp_path / "logs"), {"text_lines": records(["a b"])})
+    for i in range(1, 8):
+        more = spark.createDataFrame(records(["a"], start=i), streams.ENVELOPE)
+        more.coalesce(1).write.mode("append").parquet(f"{source}/text_lines.parquet")
+    got = streams.word_count_restart(spark, source, str(tmp_path / "job"), runs=1)
+    assert _rows(got, ["word", "count"]) == {("a", 8): 1, ("b", 1): 1}
+    assert len(os.listdir(tmp_path / "job" / "changelog")) <= 4
+
+
 def test_streams_read_exactly_the_named_log_and_start_afresh(spark, tmp_path):
     from tests.conftest import records, write_logs
 
