@@ -3,8 +3,10 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from tidemark.llm import repeated_text
 from tidemark.llm.repeated_text import without_repeats
 
 
@@ -42,3 +44,21 @@ def test_kept_bytes_equal_a_count_of_all_windows(spark, seed, n):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string, copy string, kept int")).count() == 0
+
+
+def test_equal_surroundings_are_compared_once(monkeypatch):
+    n, sizes = 60, []
+    compare = repeated_text.occurrences
+
+    def counted(suffix, before, shortest):
+        sizes.append(len(suffix))
+        return compare(suffix, before, shortest)
+
+    monkeypatch.setattr(repeated_text, "occurrences", counted)
+    rows = 20_000
+    columns = {"doc_id": range(rows), "copy": [1] * rows, "place": pa.array([50] * rows, pa.int32())}
+    columns |= {"suffix": [b"s" * n] * rows, "before": [b"b" * (n - repeated_text.ANCHOR)] * rows}
+    batches = pa.Table.from_pydict(columns).to_batches(max_chunksize=5_000)
+    found = [r for b in repeated_text._repeats(n)(iter(batches)) for r in b.to_pylist()]
+    assert {(r["doc_id"], r["start"], r["end"]) for r in found} == {(i, 22, 110) for i in range(rows)}
+    assert sum(sizes) == len(batches)
