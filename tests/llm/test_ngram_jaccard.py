@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tidemark.llm import ngram_jaccard
 from tidemark.llm.components import components
 from tidemark.llm.ngram_jaccard import similar_groups
 
@@ -78,3 +79,26 @@ def test_near_copies_link_where_one_id_is_null(spark):
     text, near = " ".join(words), " ".join([*words[:-1], "other"])
     df = spark.createDataFrame([(None, text), (1, text), (2, near)], "doc_id long, text string")
     assert {r["component_id"] for r in similar_groups(df).collect()} == {1}
+
+
+def test_few_pairs_are_compared_in_a_large_group_of_near_copies(spark, monkeypatch):
+    r = random.Random(6)
+    base = [f"w{i}" for i in range(200)]
+    docs = []
+    for i in range(400):  # those with one other word are similar to all, those with two are just too far apart
+        text = list(base)
+        for at in r.sample(range(200), 1 if r.random() < 0.1 else 2):
+            text[at] = f"other{i}"
+        docs.append((i, " ".join(text)))
+    compared_pairs = []
+    compare = ngram_jaccard._may_be_similar
+
+    def counted(pairs, *rest):
+        compared_pairs.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(ngram_jaccard, "_may_be_similar", counted)
+    found = similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90)
+    rows = sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()))
+    assert rows == compared(docs, 3, 90)
+    assert sum(compared_pairs) < len(docs) ** 2 / 4

@@ -1,20 +1,14 @@
 """Link documents whose sets of word shingles are nearly equal, and group them.
 
-Two sets with a high Jaccard similarity have similar sizes and differ in few
-shingles.  Sizes are therefore cut into bands, and each band allows a largest
-number ``k`` of differing shingles.  Shingles are dealt by hash into parts, and each
-part into three cells.  There are more than ``k / 2`` parts, so two similar sets have
-a part in which at most one cell differs.  A signature is the content of two of a
-part's three cells: similar sets share at least one.  There are some more parts than
-that takes, so similar sets share several signatures.  A set with fewer empty ones can
-do without these, which would bring unrelated sets together.  No link is lost.
-
-Equal sets are one node from the start, however many documents have them.  All
-sets with a common signature are first compared with one of them, which joins
-nearly every group of copies by a number of comparisons in proportion to its
-size.  Sets that are then still in different components, though they share a signature,
-are compared if they also share one of their rarest shingles.  Similar sets always
-do: they lack too few of each other's shingles to miss all of the rarest ones.
+Of every set, the rarest shingles are kept: as many as a similar set can lack, and one
+more.  Two similar sets therefore have one of them in common.  Shingles that no other
+set has kept are dropped at once, so few are left to work with.  No link is lost.
+
+Equal sets are one node from the start, however many documents have them.  Only
+sets in different components need to be compared.  So all sets with a common shingle
+are compared with some of them first, and only what is still apart with all.
+As links join most of a group of near copies early, the comparisons that are left do not
+grow with the square of its size.
 
 Before two sets are compared, their sketches are: how many of a set's shingles fall into each
 of a fixed number of cells.  If these numbers differ by more than similar sets may,
@@ -24,24 +18,25 @@ so do the sets.  This rules out most pairs by a few bytes each, and never a simi
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.checkpoints import saved
 from tidemark.llm.components import components
 from tidemark.llm.tables import read_table
-from tidemark.llm.wordscan import BASE, NOT_SPACE, U64, Computed, grams, mix, slices, text_bytes, words_in
+from tidemark.llm.wordscan import NOT_SPACE, U64, grams, mix, slices, text_bytes, words_in
 
-CELLS = 3
-SUBSETS = list(combinations(range(CELLS), 2))
 # Cells of a sketch, a byte each.
 SKETCH = 128
 # Counters for how frequent shingles are.
 BUCKETS = 1 << 18
+# Places of texts sent to every task at most, of 24 bytes each.
+MOST_BROADCAST = 1_000_000
+# With how many of the sets that share a shingle the others are compared in each round; None: with all.
+CENTRES = (64, None)
 
 
 def most_different(size_a: int, size_b: int, percent: int) -> int:
@@ -49,19 +44,6 @@ def most_different(size_a: int, size_b: int, percent: int) -> int:
     return (size_a + size_b) * (100 - percent) // (100 + percent)
 
 
-_bands = Computed()
-
-
-def bands(percent: int) -> np.ndarray:
-    """First sizes of the bands: each about (100 / percent)**2 times the one before."""
-    if percent not in _bands:
-        edges = [1]
-        while edges[-1] < 1 << 40:
-            edges.append(max(edges[-1] + 1, -(-edges[-1] * 10_000 // percent**2)))
-        _bands[percent] = np.array(edges)
-    return _bands[percent]
-
-
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct ``k``-word shingles, text by text, and where each text's begin.
 
@@ -84,32 +66,6 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, k: int) -> tuple[np.ndar
     return mark[new], np.searchsorted(text[new], np.arange(len(offsets)))
 
 
-def signatures(marks: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one set in its band and, if it may have a partner there, in the next."""
-    size = len(marks)
-    edges = bands(percent)
-    band = int(np.searchsorted(edges, size, "right")) - 1
-    found = [np.zeros(0, U64)]
-    for b in (band, band + 1):
-        if b > band and 100 * size < percent * int(edges[b]):
-            continue
-        largest = int(edges[b + 1]) - 1
-        k = most_different(largest, largest, percent)
-        if k == 0:  # only equal sets are that similar
-            continue
-        parts = k // 2 + 2 + k // 32
-        cells = np.zeros(parts * CELLS, U64)
-        np.add.at(cells, (mix(marks + U64(b)) % U64(parts * CELLS)).astype(np.int64), mix(marks))
-        cells = cells.reshape(parts, CELLS)
-        part = np.arange(parts, dtype=U64) * U64(BASE)
-        signs = np.stack([mix(mix(cells[:, x] + part) + cells[:, y] * U64(3) + U64(b * CELLS + s)) for s, (x, y) in enumerate(SUBSETS)])
-        empty = np.stack([(cells[:, x] | cells[:, y]) == 0 for x, y in SUBSETS])
-        # One differing cell spoils two of a part's signatures, and a second one the third.
-        shared = 2 * parts - k if k >= parts else 3 * parts - 2 * k
-        found.append(signs[~empty] if empty.sum() < shared else signs.ravel())
-    return np.concatenate(found)
-
-
 def _by_slice(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
     """Slices of batches, with the shingle sets of their texts end to end, their bounds, and a hash of each set."""
     for batch in batches:
@@ -138,24 +94,8 @@ def _nodes(k: int):
     return measure
 
 
-def _signatures(k: int, percent: int):
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, marks, first, nodes in _by_slice(batches, k):
-            _, once = np.unique(nodes, return_index=True)  # copies in a row sign once
-            each = [signatures(marks[first[i] : first[i + 1]], percent) for i in once.tolist()]
-            found = np.concatenate([np.zeros(0, U64), *each]).view(np.int64)
-            owner = np.repeat(nodes[once], [len(x) for x in each])
-            yield pa.RecordBatch.from_pydict({"signature": pa.array(found), "node": pa.array(owner)})
-
-    return sign
-
-
-def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
-    """node, group, size, shingle, rank: the rarest shingles of each set, as many as a similar set can lack and one more.
-
-    ``texts`` has node, group and text.  How frequent shingles are is counted in a table of fixed size.
-    Its errors change which shingles are chosen, but not that similar sets share one.
-    """
+def _frequencies(texts: DataFrame, k: int) -> np.ndarray:
+    """About how many texts have a shingle, by the shingle's hash modulo ``BUCKETS``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
@@ -167,21 +107,32 @@ def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
     counted = texts.select("text").mapInArrow(count, "bucket bigint, count bigint").groupBy("bucket").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(BUCKETS, np.int64)
     counts[counted["bucket"].to_numpy()] = counted["count"].to_numpy()
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
+    return counts
+
+
+def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
+    """shingle, node, size, rank: the rarest shingles of each set, as many as a similar set can lack and one more.
+
+    How frequent shingles are is counted in a table of fixed size.  Its errors change which
+    shingles are chosen, but not that similar sets share one.
+    """
+    shared = texts.sparkSession.sparkContext.broadcast(_frequencies(texts, k))
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, marks, first, _ in _by_slice(batches, k):
-            rows = [np.zeros((5, 0), np.int64)]
-            for i, (node, group) in enumerate(zip(part["node"].to_pylist(), part["group"].to_pylist(), strict=True)):
-                own = marks[first[i] : first[i + 1]]
-                n = len(own)
-                most = n - -(-n * percent // 100) + 1
-                own = own[np.lexsort((own, shared.value[(own % U64(BUCKETS)).astype(np.int64)]))[:most]].view(np.int64)
-                rows.append(np.stack([np.full(most, node), np.full(most, group), np.full(most, n), own, np.arange(most)]))
-            columns = np.concatenate(rows, axis=1)
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["node", "group", "size", "shingle", "rank"])
+        for _, marks, first, nodes in _by_slice(batches, k):
+            size = np.diff(first)
+            most = size + -size * percent // 100 + 1
+            _, once = np.unique(nodes, return_index=True)  # copies in a row count once
+            most[np.setdiff1d(np.arange(len(nodes)), once)] = 0
+            of = np.repeat(np.arange(len(nodes)), size)
+            order = np.lexsort((marks, shared.value[(marks % U64(BUCKETS)).astype(np.int64)], of))
+            rank = np.arange(len(marks)) - first[of]
+            kept = rank < most[of]
+            of = of[kept]
+            columns = [marks[order[kept]].view(np.int64), nodes[of], size[of].astype(np.int32), rank[kept].astype(np.int32)]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], ["shingle", "node", "size", "rank"])
 
-    return texts.mapInArrow(choose, "node bigint, group bigint, size bigint, shingle bigint, rank bigint")
+    return texts.select("text").mapInArrow(choose, "shingle bigint, node bigint, size int, rank int")
 
 
 def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
@@ -199,6 +150,15 @@ def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFra
     return pairs.join(one, "a").join(other, "b").mapInArrow(compare, "a bigint, b bigint")
 
 
+def _texts_of(picks: DataFrame, nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """node, text: a text for each node of ``picks``."""
+    picks = saved(nodes.join(picks, "node").select("node", "doc_id", "copy"))
+    if picks.count() <= MOST_BROADCAST:  # else all texts are shuffled to find these
+        picks = F.broadcast(picks)
+    same = F.expr("x.doc_id <=> y.doc_id AND x.copy = y.copy")
+    return texts.alias("x").join(picks.alias("y"), same).select("node", "text").dropDuplicates(["node"])
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, k: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sets are similar enough.  Texts take less room than their sets on the way."""
 
@@ -241,42 +201,39 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     # Copies have the same size and sketch.
     nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "sketch")).alias("pick"))
     nodes = nodes.select("node", "pick.*")
-    by_signature = Window.partitionBy("signature")
-    # Of the sets with a common signature, the first is compared with all others.
-    tried = saved(
-        texts.select("text")
-        .mapInArrow(_signatures(k, percent), "signature bigint, node bigint")
-        .select("node", F.min("node").over(by_signature).alias("first"))
-        .where("node != first")
-        .select(F.col("first").alias("a"), F.col("node").alias("b"))
-        .distinct()
-    )
-    members = tried.union(tried.select("a", "a")).distinct()
-    picks = nodes.join(members.select(F.col("b").alias("node")).distinct(), "node").select("node", "doc_id", "copy")
-    same = F.expr("x.doc_id <=> y.doc_id AND x.copy = y.copy")
-    picked = saved(texts.alias("x").join(picks.alias("y"), same).select("node", "text").dropDuplicates(["node"]))
-
-    links = saved(_similar(_may_be_similar(tried, nodes, percent), picked, k, percent))
-    groups = components(links)
-    # What is left: sets that were compared with the same one, but are in different components.
-    grouped = members.join(groups.withColumnRenamed("node", "b"), "b", "left")
-    grouped = grouped.select("a", "b", F.coalesce("component", "b").alias("group"))
-    apart = grouped.groupBy("a").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-    rest = grouped.join(apart, "a", "left_semi").select(F.col("b").alias("node"), "group").distinct()
-    rare = _rarest(picked.join(saved(rest), "node"), k, percent)
+    by_shingle = Window.partitionBy("shingle")
+    rare = _rarest(texts, k, percent).withColumns({"low": F.min("node").over(by_shingle), "high": F.max("node").over(by_shingle)})
+    rare = saved(rare.where("low != high").drop("low", "high").distinct())
+    nodes = saved(nodes.join(rare.select("node").distinct(), "node"))
     # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
     common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
-    pairs = (
-        rare.alias("x")
-        .join(rare.alias("y"), "shingle")
-        .where(early & (F.col("x.node") < F.col("y.node")) & (F.col("x.group") != F.col("y.group")))
-        .select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = saved(_similar(_may_be_similar(pairs, nodes, percent), picked, k, percent))
-    groups = components(links.union(more))
+    links = tried = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
+    groups = links.toDF("node", "component")
+    picked = docs.sparkSession.createDataFrame([], "node bigint, text string")
+    for most in CENTRES:
+        # What is left: sets with a common shingle in different components.
+        grouped = rare.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+        apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+        rest = saved(grouped.join(apart, "shingle", "left_semi"))
+        centres = rest
+        if most:
+            nth = F.row_number().over(by_shingle.orderBy(F.xxhash64("node"), "node"))
+            centres = rest.withColumn("nth", nth).where(F.col("nth") <= most)
+        pairs = (
+            centres.alias("x")
+            .join(rest.alias("y"), "shingle")
+            .where(early & (F.col("x.group") != F.col("y.group")))
+            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+            .distinct()
+        )
+        pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"))
+        tried = tried.union(pairs)
+        near = saved(_may_be_similar(pairs, nodes, percent))
+        picks = near.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(picked, "node", "left_anti")
+        picked = picked.union(saved(_texts_of(picks, nodes, texts)))
+        links = links.union(saved(_similar(near, picked, k, percent)))
+        groups = components(links)
     grouped = found.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     smallest = grouped.where("component IS NOT NULL OR n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("component_id"))
     component = F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
