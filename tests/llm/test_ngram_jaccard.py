@@ -81,6 +81,28 @@ def test_near_copies_link_where_one_id_is_null(spark):
     assert {r["component_id"] for r in similar_groups(df).collect()} == {1}
 
 
+def test_texts_just_too_different_to_link_are_hardly_ever_paired(spark, monkeypatch):
+    r = random.Random(8)
+    docs = []
+    for i in range(300):  # each has three words of its own
+        text = [f"w{j}" for j in range(200)]
+        for at in r.sample(range(200), 3):
+            text[at] = f"other{i}"
+        docs.append((i, " ".join(text)))
+    pairs_formed = []
+    compare = ngram_jaccard._may_be_similar
+
+    def counted(pairs, *rest):
+        pairs_formed.append(pairs.count())
+        return compare(pairs, *rest)
+
+    monkeypatch.setattr(ngram_jaccard, "_may_be_similar", counted)
+    found = similar_groups(spark.createDataFrame(docs, "doc_id long, text string"), 3, 90)
+    rows = sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()))
+    assert rows == compared(docs, 3, 90)
+    assert sum(pairs_formed) < 2 * len(docs)
+
+
 def test_few_pairs_are_compared_in_a_large_group_of_near_copies(spark, monkeypatch):
     r = random.Random(6)
     base = [f"w{i}" for i in range(200)]

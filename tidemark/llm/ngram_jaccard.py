@@ -13,6 +13,8 @@ grow with the square of its size.
 Before two sets are compared, their sketches are: how many of a set's shingles fall into each
 of a fixed number of cells.  If these numbers differ by more than similar sets may,
 so do the sets.  This rules out most pairs by a few bytes each, and never a similar one.
+Most pairs are not even formed: each shingle in just one of two sets changes one bit that tells
+whether a cell holds an odd number, so sets with too many different bits never meet.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ from tidemark.llm.wordscan import NOT_SPACE, U64, grams, mix, slices, text_bytes
 
 # Cells of a sketch, a byte each.
 SKETCH = 128
+# Numbers of 64 bits that tell which cells hold an odd number of a set's shingles.
+ODD = 8
 # Counters for how frequent shingles are.
 BUCKETS = 1 << 18
 # Places of texts sent to every task at most, of 24 bytes each.
@@ -84,11 +88,24 @@ def sketches(marks: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.minimum(np.bincount(cell, minlength=n * SKETCH), 255).astype(np.uint8)
 
 
+def odd_cells(marks: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """For each set, ``ODD`` numbers whose bits tell which cells hold an odd number of its shingles."""
+    cell = mix(marks) >> U64(32)
+    bit = U64(1) << (cell & U64(63))
+    found = np.zeros((len(first) - 1, ODD), U64)
+    for i in range(ODD):
+        flips = np.zeros(len(marks) + 1, U64)
+        np.bitwise_xor.accumulate(np.where((cell >> U64(6)) % U64(ODD) == i, bit, U64(0)), out=flips[1:])
+        found[:, i] = flips[first[1:]] ^ flips[first[:-1]]
+    return found.view(np.int64)
+
+
 def _nodes(k: int):
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, marks, first, nodes in _by_slice(batches, k):
             cells = pa.FixedSizeBinaryArray.from_buffers(pa.binary(SKETCH), len(nodes), [None, pa.py_buffer(sketches(marks, first))])
-            sizes = {"n_shingles": pa.array(np.diff(first), pa.int64()), "node": pa.array(nodes), "sketch": cells.cast(pa.binary())}
+            odd = pa.ListArray.from_arrays(np.arange(0, len(nodes) * ODD + 1, ODD, np.int32), odd_cells(marks, first).ravel())
+            sizes = {"n_shingles": pa.array(np.diff(first), pa.int64()), "node": pa.array(nodes), "sketch": cells.cast(pa.binary()), "odd": odd}
             yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "copy": part["copy"]} | sizes)
 
     return measure
@@ -197,9 +214,9 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     apart where ids repeat.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
-    found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint, sketch binary"))
+    found = saved(texts.mapInArrow(_nodes(k), "doc_id bigint, copy bigint, n_shingles bigint, node bigint, sketch binary, odd array<bigint>"))
     # Copies have the same size and sketch.
-    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "sketch")).alias("pick"))
+    nodes = found.where("n_shingles > 0").groupBy("node").agg(F.min(F.struct("doc_id", "copy", "n_shingles", "sketch", "odd")).alias("pick"))
     nodes = nodes.select("node", "pick.*")
     by_shingle = Window.partitionBy("shingle")
     rare = _rarest(texts, k, percent).withColumns({"low": F.min("node").over(by_shingle), "high": F.max("node").over(by_shingle)})
@@ -208,6 +225,8 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
     common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
     early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
+    flipped = sum((F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(ODD)), F.lit(0))
+    close = flipped <= F.col("x.size") + F.col("y.size") - 2 * common
     links = tried = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
     groups = links.toDF("node", "component")
     picked = docs.sparkSession.createDataFrame([], "node bigint, text string")
@@ -215,7 +234,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         # What is left: sets with a common shingle in different components.
         grouped = rare.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
         apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        rest = saved(grouped.join(apart, "shingle", "left_semi"))
+        rest = saved(grouped.join(apart, "shingle", "left_semi").join(nodes.select("node", "odd"), "node"))
         centres = rest
         if most:
             nth = F.row_number().over(by_shingle.orderBy(F.xxhash64("node"), "node"))
@@ -223,7 +242,7 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
         pairs = (
             centres.alias("x")
             .join(rest.alias("y"), "shingle")
-            .where(early & (F.col("x.group") != F.col("y.group")))
+            .where(early & (F.col("x.group") != F.col("y.group")) & close)
             .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
             .distinct()
         )
