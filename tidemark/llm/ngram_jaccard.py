@@ -40,7 +40,7 @@ BUCKETS = 1 << 18
 # Places of texts sent to every task at most, of 24 bytes each.
 MOST_BROADCAST = 1_000_000
 # With how many of the sets that share a shingle the others are compared in each round; None: with all.
-CENTRES = (64, None)
+CENTRES = (16, None)
 
 
 def most_different(size_a: int, size_b: int, percent: int) -> int:
