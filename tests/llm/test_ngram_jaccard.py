@@ -124,3 +124,17 @@ def test_few_pairs_are_compared_in_a_large_group_of_near_copies(spark, monkeypat
     rows = sorted(map(tuple, found.select("doc_id", "n_shingles", "component_id").collect()))
     assert rows == compared(docs, 3, 90)
     assert sum(compared_pairs) < len(docs) ** 2 / 4
+
+
+@pytest.mark.parametrize("most", [2, None])
+def test_sets_with_a_common_shingle_are_shuffled_once(spark, most):
+    rows = [(shingle, node, 9, 0, node, [0] * ngram_jaccard.ODD) for shingle in (1, 2) for node in range(shingle, 7)]
+    rest = spark.createDataFrame(rows, "shingle long, node long, size int, rank int, group long, odd array<long>")
+    pairs = ngram_jaccard._meeting(rest, most, 90)
+    found = {tuple(x) for x in pairs.collect()}
+    if most is None:
+        assert found == {(a, b) for b in range(1, 7) for a in range(1, b)}
+    else:
+        assert all(a < b for a, b in found) and 9 <= len(found) < 15
+    plan = pairs._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert len(re.findall(r"- Exchange hashpartitioning\(shingle", plan)) == 1

@@ -152,6 +152,36 @@ def _rarest(texts: DataFrame, k: int, percent: int) -> DataFrame:
     return texts.select("text").mapInArrow(choose, "shingle bigint, node bigint, size int, rank int")
 
 
+def _apart(rare: DataFrame, groups: DataFrame) -> DataFrame:
+    """Those rows of ``rare`` whose shingle is also in a set of another component, with their own as ``group``."""
+    grouped = rare.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
+    return grouped.join(apart, "shingle", "left_semi")
+
+
+def _meeting(rest: DataFrame, most: int | None, percent: int) -> DataFrame:
+    """a, b: sets of different groups that share a shingle of ``rest``, unless their sizes or odd cells differ too much.
+
+    Each set meets ``most`` of those that share a shingle, or all.  ``rest`` has shingle, node, size, rank, group and odd.
+    """
+    # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
+    common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
+    early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
+    flipped = sum((F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(ODD)), F.lit(0))
+    close = flipped <= F.col("x.size") + F.col("y.size") - 2 * common
+    # Both sides of the join number the rows, so that they read the same shuffled rows.
+    nth = F.row_number().over(Window.partitionBy("shingle").orderBy(F.xxhash64("node"), "node"))
+    rest = rest.repartition("shingle").withColumn("nth", nth)
+    centres = rest.where(F.col("nth") <= most) if most else rest
+    return (
+        centres.alias("x")
+        .join(rest.alias("y"), "shingle")
+        .where((F.col("x.nth") < F.col("y.nth")) & early & (F.col("x.group") != F.col("y.group")) & close)
+        .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+        .distinct()
+    )
+
+
 def _may_be_similar(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose sketches don't rule out that their sets are similar enough."""
 
@@ -222,30 +252,12 @@ def similar_groups(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     rare = _rarest(texts, k, percent).withColumns({"low": F.min("node").over(by_shingle), "high": F.max("node").over(by_shingle)})
     rare = saved(rare.where("low != high").drop("low", "high").distinct())
     nodes = saved(nodes.join(rare.select("node").distinct(), "node"))
-    # Similar sets have at least this many shingles in common, so one of them is among the rest of each.
-    common = F.ceil((F.col("x.size") + F.col("y.size")) * percent / (100 + percent))
-    early = (F.col("x.rank") <= F.col("x.size") - common) & (F.col("y.rank") <= F.col("y.size") - common)
-    flipped = sum((F.bit_count(F.col("x.odd")[i].bitwiseXOR(F.col("y.odd")[i])) for i in range(ODD)), F.lit(0))
-    close = flipped <= F.col("x.size") + F.col("y.size") - 2 * common
     links = tried = docs.sparkSession.createDataFrame([], "a bigint, b bigint")
-    groups = links.toDF("node", "component")
+    groups = None
     picked = docs.sparkSession.createDataFrame([], "node bigint, text string")
     for most in CENTRES:
-        # What is left: sets with a common shingle in different components.
-        grouped = rare.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-        apart = grouped.groupBy("shingle").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low != high")
-        rest = saved(grouped.join(apart, "shingle", "left_semi").join(nodes.select("node", "odd"), "node"))
-        centres = rest
-        if most:
-            nth = F.row_number().over(by_shingle.orderBy(F.xxhash64("node"), "node"))
-            centres = rest.withColumn("nth", nth).where(F.col("nth") <= most)
-        pairs = (
-            centres.alias("x")
-            .join(rest.alias("y"), "shingle")
-            .where(early & (F.col("x.group") != F.col("y.group")) & close)
-            .select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
-            .distinct()
-        )
+        rest = _apart(rare, groups) if groups is not None else rare.withColumn("group", F.col("node"))
+        pairs = _meeting(rest.join(nodes.select("node", "odd"), "node"), most, percent)
         pairs = saved(pairs.join(tried, ["a", "b"], "left_anti"))
         tried = tried.union(pairs)
         near = saved(_may_be_similar(pairs, nodes, percent))
